@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,12 +19,26 @@ def band(banding: Banding) -> Column:
 
     The first level includes its lower edge too.
     """
-    feature = banding.feature
-    branches = " ".join(
-        f"WHEN {feature} <= {edge} THEN {literal(level)}"
-        for level, edge in zip(banding.levels, banding.edges[1:])
-    )
-    return F.expr(f"CASE WHEN {feature} < {banding.edges[0]} THEN NULL {branches} END")
+    return F.expr(_by_interval(banding, banding.levels))
+
+
+def level_index(variable: RatingVariable) -> str:
+    """SQL for the index, from 0, of a model point's level; null if it has none.
+
+    A band's index comes from its raw feature. Comparing labels instead would make the code that
+    Spark generates for scoring too long for the JVM to compile, and ten times slower.
+    """
+    if isinstance(variable, Banding):
+        return _by_interval(variable, range(len(variable.levels)))
+    return f"array(NULL, {literal_list(range(len(variable.levels)))})[{_position(variable)}]"
+
+
+def has_level(variable: RatingVariable) -> str:
+    """SQL for whether a model point has a level, in a form that a Parquet scan can push down."""
+    if isinstance(variable, Banding):
+        feature, edges = variable.feature, variable.edges
+        return f"{feature} >= {edges[0]} AND {feature} <= {edges[-1]}"
+    return f"{variable.name} IS NOT NULL"
 
 
 def database_band(banding: Banding) -> Column:
@@ -45,8 +61,7 @@ def database_band(banding: Banding) -> Column:
 
 def listed_level(variable: RatingVariable) -> Column:
     """The column's text if it is exactly one of the variable's levels, else null."""
-    name = variable.name
-    return F.expr(f"IF({name} IN ({literal_list(variable.levels)}), {name}, NULL)")
+    return F.expr(f"IF({_position(variable)} > 0, {variable.name}, NULL)")
 
 
 def log_density() -> Column:
@@ -57,3 +72,17 @@ def log_density() -> Column:
 def database_log_density() -> Column:
     """The base-10 logarithm of 1 + density, null for a negative density."""
     return F.expr("IF(density >= 0, log10(1 + density), NULL)")
+
+
+def _position(variable: RatingVariable) -> str:
+    """SQL for the place of the column's text among the levels, from 1; 0 for any other text."""
+    return f"find_in_set({variable.name}, {literal(','.join(variable.levels))})"
+
+
+def _by_interval(banding: Banding, results: Sequence[str | int]) -> str:
+    feature = banding.feature
+    branches = " ".join(
+        f"WHEN {feature} <= {edge} THEN {literal(result)}"
+        for result, edge in zip(results, banding.edges[1:])
+    )
+    return f"CASE WHEN {feature} < {banding.edges[0]} THEN NULL {branches} END"

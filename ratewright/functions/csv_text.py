@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from ratewright.functions.literals import literal, literal_list
+from ratewright.functions.literals import literal
 
 # The ways in which a file may say that a value is missing.
 MISSING_MARKS = ("", "NA", "NaN")
@@ -35,34 +35,34 @@ def unquote(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def is_missing(text: str) -> Column:
-    """Whether a field is absent or holds one of the marks for a missing value."""
-    return F.expr(f"{text} IS NULL OR {text} IN ({literal_list(MISSING_MARKS)})")
+def unless_missing(text: str) -> Column:
+    """``text``, or null if it is one of the marks for a missing value."""
+    return F.expr(f"IF(find_in_set({text}, {literal(','.join(MISSING_MARKS))}) > 0, NULL, {text})")
 
 
 def parse_value(text: str, data_type: DataType) -> Column:
     """``text`` as a value of ``data_type``; null if it is missing, no number or too large."""
     if isinstance(data_type, StringType):
-        return F.expr(f"IF({text} IN ({literal_list(MISSING_MARKS)}), NULL, {text})")
+        return unless_missing(text)
+    is_decimal = f"{text} RLIKE {literal(_DECIMAL)}"
     if isinstance(data_type, DoubleType):
-        number = f"try_cast({text} AS DOUBLE)"
-        value = f"IF(abs({number}) < double('inf'), {number}, NULL)"
+        is_finite = f"abs(try_cast({text} AS DOUBLE)) < double('inf')"
+        number = f"IF({is_decimal} AND {is_finite}, {text}, NULL)"
     else:
-        value = f"try_cast({_whole_part(f'trim({text})')} AS {data_type.simpleString()})"
-    return F.expr(f"IF({text} RLIKE {literal(_DECIMAL)}, {value}, NULL)")
+        number = f"IF({is_decimal}, {_whole_part(text)}, NULL)"
+    return F.expr(f"try_cast({number} AS {data_type.simpleString()})")
 
 
-def _whole_part(number: str) -> str:
+def _whole_part(text: str) -> str:
     """SQL for the sign and the digits before the point of a decimal such as ``1.275e+01``.
 
     The point is moved in the text, because a double would round a 64-bit id.
     """
-    mantissa = f"trim(LEADING '+-' FROM substring_index(lower({number}), 'e', 1))"
-    exponent = f"double(substring_index(lower({number}), 'e', -1))"
+    mantissa = "trim(LEADING '+-' FROM substring_index(number, 'e', 1))"
+    exponent = "double(substring_index(number, 'e', -1))"
     digits = f"trim(LEADING '0' FROM replace({mantissa}, '.'))"
-    fraction_length = f"length(split_part({mantissa}, '.', 2))"
-    length = f"length({digits}) - {fraction_length} + {exponent}"
-    whole = f"rpad({digits}, int(least(greatest({length}, 0), {_OVERFLOW_DIGITS})), '0')"
-    plain = f"substring_index(trim(LEADING '+-' FROM {number}), '.', 1)"
-    sign = f"IF(startswith({number}, '-'), '-0', '0')"
-    return f"concat({sign}, IF(contains(lower({number}), 'e'), {whole}, {plain}))"
+    length = f"length({digits}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
+    shifted = f"rpad({digits}, int(least(greatest({length}, 0), {_OVERFLOW_DIGITS})), '0')"
+    whole = f"IF(contains(number, 'e'), {shifted}, substring_index({mantissa}, '.', 1))"
+    signed = f"concat(IF(startswith(number, '-'), '-0', '0'), {whole})"
+    return f"transform(array(lower(trim({text}))), number -> {signed})[0]"

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.bands import level_index
 from ratewright.functions.hashing import is_train
 from ratewright.functions.literals import literal
 from ratewright.models.batches import Batch, sum_batches
@@ -141,10 +142,11 @@ def challenge_tariff(points: DataFrame) -> DataFrame:
 
 
 def _band_bins() -> dict[Axis, Column]:
-    return {
-        Axis(f"{v.name}_bin", v.feature, len(v.levels) + 1): _position(v.name, v.levels)
-        for v in RATING_VARIABLES
-    }
+    bins = {}
+    for variable in RATING_VARIABLES:
+        axis = Axis(f"{variable.name}_bin", variable.feature, len(variable.levels) + 1)
+        bins[axis] = F.expr(f"coalesce({level_index(variable)}, {len(variable.levels)})")
+    return bins
 
 
 def _text_bins(training: DataFrame) -> dict[Axis, Column]:

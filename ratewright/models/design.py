@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.literals import literal, literal_list
+from ratewright.functions.bands import has_level, level_index
+from ratewright.functions.literals import literal
 from ratewright.settings import MODEL_FACTORS, RatingVariable
 
 INTERCEPT = "intercept"
@@ -46,16 +47,15 @@ class Design:
         return [i for i, term in enumerate(self.terms) if term.partition("=")[0] == predictor]
 
     def covers(self) -> Column:
-        """Whether a row has a listed level of every factor and a value of every numeric."""
-        listed = [f"{factor.name} IN ({literal_list(factor.levels)})" for factor in self.factors]
+        """A filter for the rows with a level of every factor and a value of every numeric."""
         present = [f"{name} IS NOT NULL" for name in self.numerics]
-        return F.expr(" AND ".join(["true", *listed, *present]))
+        return F.expr(" AND ".join(["true", *map(has_level, self.factors), *present]))
 
     def cell(self) -> Column:
         """The levels of a covered row packed into one number, which is cheap to group by."""
         code = "0L"
         for factor in self.factors:
-            code = f"({code}) * {len(factor.levels)} + {_level_index(factor)}"
+            code = f"({code}) * {len(factor.levels)} + {level_index(factor)}"
         return F.expr(code)
 
     def matrix(self, batch: Mapping[str, np.ndarray]) -> np.ndarray:
@@ -84,7 +84,7 @@ class Design:
         parts = [
             f"{effects([INTERCEPT])}[0]",
             *(f"{effects([name])}[0] * {name}" for name in self.numerics),
-            *(f"get({effects(level_terms(f))}, {_level_index(f)})" for f in self.factors),
+            *(f"get({effects(level_terms(f))}, {level_index(f)})" for f in self.factors),
         ]
         return F.expr(f"exp({' + '.join(parts)})")
 
@@ -94,19 +94,15 @@ TARIFF_DESIGN = Design(MODEL_FACTORS, ("log_density",))
 
 def encode(points: DataFrame, design: Design = TARIFF_DESIGN) -> DataFrame:
     """The design matrix for use in other tools; each factor's first level has no column."""
+    indexes = {factor.name: F.expr(level_index(factor)) for factor in design.factors}
     indicators = [
-        f"double({factor.name} = {literal(level)}) AS {_column_name(factor, level)}"
+        f"double({factor.name} = {index}) AS {_column_name(factor, level)}"
         for factor in design.factors
-        for level in factor.levels[1:]
+        for index, level in enumerate(factor.levels[1:], start=1)
     ]
-    covered = points.where(design.covers())
+    covered = points.where(design.covers()).withColumns(indexes)
     return covered.selectExpr("policy_id", f"1D AS {INTERCEPT}", *indicators, *design.numerics)
 
 
-def _level_index(factor: RatingVariable) -> str:
-    """The index of the row's level from 0; -1 for an unlisted level and null for null."""
-    return f"int(array_position({literal(factor.levels)}, {factor.name}) - 1)"
-
-
 def _column_name(factor: RatingVariable, level: str) -> str:
     return re.sub(r"\W+", "_", f"{factor.feature} {level.replace('+', ' plus')}").lower()

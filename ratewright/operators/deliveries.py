@@ -52,17 +52,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
                 WHEN size(fields) <> field_count THEN 'field_count' END"""
     )
     number_faults = [
-        F.when(F.isnull(name) & ~csv_text.is_missing(f"raw_{name}"), f"bad_number:{name}")
+        F.when(F.isnull(name) & csv_text.unless_missing(f"raw_{name}").isNotNull(), name)
         for name in schema.names
         if not isinstance(schema[name].dataType, StringType)
     ]
+    number_fault = F.concat(F.lit("bad_number:"), F.coalesce(*number_faults))
     return (
         look_up(lines.where(_IS_DATA_LINE), read_headers(lines, schema), key="file_id")
         .withColumn("fields", csv_text.split_record("line_text"))
         .withColumns(quoted)
         .withColumns({name: F.expr(csv_text.unquote(name)) for name in quoted})
         .withColumns(values)
-        .withColumn("reason", F.coalesce(layout_fault, *number_faults))
+        .withColumn("reason", F.coalesce(layout_fault, number_fault))
         .select(*lines.columns, "reason", *schema.names)
     )
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ratewright.functions import bands
 from ratewright.functions.numeric import clip, is_positive
+from ratewright.models.design import TARIFF_DESIGN
 from ratewright.operators.claims import roll_up_capped_claims, roll_up_claims
 from ratewright.operators.joins import look_up
 from ratewright.operators.reshaping import without_nan
-from ratewright.settings import BANDINGS, CAPS, LISTED_VARIABLES, MODEL_FACTORS, Caps
+from ratewright.settings import BANDINGS, CAPS, LISTED_VARIABLES, Caps
 from ratewright.sources.schemas import POLICIES
 
 BAND_COLUMNS = tuple(banding.name for banding in BANDINGS)
@@ -89,9 +90,8 @@ def exposed(policies: DataFrame) -> DataFrame:
 
 
 def is_ratable() -> Column:
-    """Whether a model point has every predictor that the models need."""
-    predictors = [*(factor.name for factor in MODEL_FACTORS), "log_density"]
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in predictors))
+    """A filter for the model points that have every predictor of the models."""
+    return TARIFF_DESIGN.covers()
 
 
 def modelling_levels() -> dict[str, Column]:

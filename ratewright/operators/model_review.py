@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.bands import has_level, level_index
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import ratio, sums, weighted_mean
 from ratewright.models.tariff_models import ModelSet
 from ratewright.operators.indications import one_way_relativities
 from ratewright.operators.model_points import is_ratable
 from ratewright.operators.scoring import score
-from ratewright.settings import ADEQUACY_TOLERANCE, RATING_VARIABLES
+from ratewright.settings import ADEQUACY_TOLERANCE, DENSITY, RATING_VARIABLES
 
 CHANGE_STEPS_PER_UNIT = 20
 
@@ -71,14 +72,13 @@ def calculator_against_models(
     relativities = {(row.rating_variable, row.rating_level): row.relativity for row in levels}
     book_premium = levels[0].selected_pure_premium / levels[0].relativity if levels else 0.0
     factors = [
-        f"element_at({literal(relativities.get((v.name, level), 0.0) for level in v.levels)},"
-        f" int(array_position({literal(v.levels)}, {v.name})))"
+        f"{literal(relativities.get((v.name, level), 0.0) for level in v.levels)}[{level_index(v)}]"
         for v in RATING_VARIABLES
     ]
     upper, lower = literal(1 + tolerance), literal(1 - tolerance)
     return (
         scored.where(is_ratable())
-        .where("density_band IS NOT NULL")
+        .where(has_level(DENSITY))
         .withColumnRenamed("selected_pure_premium", "modelled")
         .withColumn("calculated", F.expr(" * ".join([literal(book_premium), *factors])))
         .groupBy(*keys)

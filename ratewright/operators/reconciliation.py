@@ -8,19 +8,14 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.bands import UNKNOWN_LEVEL
+from ratewright.functions.bands import UNKNOWN_LEVEL, has_level
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import total
 from ratewright.operators.claims import capped_amounts, net_amount, totals_per_policy
 from ratewright.operators.joins import look_up
-from ratewright.operators.model_points import (
-    BAND_COLUMNS,
-    database_rules,
-    exposed,
-    modelling_rules,
-)
+from ratewright.operators.model_points import database_rules, exposed, modelling_rules
 from ratewright.operators.quality import IS_ORPHAN, policy_ledger
-from ratewright.settings import CAPS, LISTED_VARIABLES, Caps
+from ratewright.settings import BANDINGS, CAPS, LISTED_VARIABLES, Caps
 
 AMOUNT_TOLERANCE = 0.005
 FREQUENCY_TOLERANCE = 1e-6
@@ -32,9 +27,10 @@ def compare_rules(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) ->
     Records have no unique key to join on, so both sets of rules are applied to the same row.
     """
     model, database = modelling_rules(caps), database_rules(caps)
-    same_levels = [
-        *(model[variable.name].eqNullSafe(F.col(variable.name)) for variable in LISTED_VARIABLES),
-        *(F.coalesce(model[name], F.lit(UNKNOWN_LEVEL)) == database[name] for name in BAND_COLUMNS),
+    # Where both sets of rules give a level at all, it is the same one.
+    same_levels = [model[v.name].isNull() == F.isnull(v.name) for v in LISTED_VARIABLES] + [
+        F.expr(has_level(banding)).eqNullSafe(True) == (database[banding.name] != UNKNOWN_LEVEL)
+        for banding in BANDINGS
     ]
     gaps = {name: F.abs(model[name] - database[name]) for name in ("claim_amount", "frequency")}
     amounts = {"amount_model": model["claim_amount"], "amount_sql": database["claim_amount"]}
@@ -45,12 +41,10 @@ def compare_rules(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) ->
         "levels_differ": ~reduce(and_, same_levels),
     }
     losses = totals_per_policy(claims, net_amount(), *capped_amounts(caps))
-    return (
-        look_up(exposed(policies), losses)
-        .withColumns({**amounts, **flags})
-        .where(" OR ".join(flags))
-        .select("policy_id", *amounts, *flags)
-    )
+    compared = look_up(exposed(policies), losses).withColumns({**amounts, **flags})
+    # A filter would be pushed below the flags, and apply both sets of rules a second time.
+    finding = f"array(struct({', '.join([*amounts, *flags])}))"
+    return compared.selectExpr("policy_id", f"inline(IF({' OR '.join(flags)}, {finding}, NULL))")
 
 
 def reconcile_losses(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) -> DataFrame:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratewright.functions.literals import literal
 from ratewright.models.design import TARIFF_DESIGN
 from ratewright.models.tariff_models import ModelSet
 from ratewright.settings import FREQ_SEV_WEIGHT, TWEEDIE_WEIGHT
@@ -28,14 +26,9 @@ def score(points: DataFrame, models: ModelSet, multiplier: float | None = None)
     frequency = TARIFF_DESIGN.predict(models["frequency"])
     severity = TARIFF_DESIGN.predict(models["severity"])
     tweedie = TARIFF_DESIGN.predict(models["pure_premium"])
-    product = F.expr("pred_frequency * pred_severity")
-    blend = f"{literal(FREQ_SEV_WEIGHT)} * pred_freq_sev + {literal(TWEEDIE_WEIGHT)} * pred_tweedie"
-    scored = (
-        points.withColumns({"pred_frequency": frequency, "pred_severity": severity})
-        .withColumns({"pred_freq_sev": product, "pred_tweedie": tweedie})
-        .withColumn("selected_pure_premium", F.expr(blend))
-    )
-    if multiplier is None:
-        return scored
-    technical = F.expr(f"selected_pure_premium * {literal(multiplier)}")
-    return scored.withColumn("technical_premium", technical)
+    product = frequency * severity
+    selected = FREQ_SEV_WEIGHT * product + TWEEDIE_WEIGHT * tweedie
+    columns = [frequency, severity, product, tweedie, selected]
+    if multiplier is not None:
+        columns.append(selected * multiplier)
+    return points.withColumns(dict(zip(PREDICTIONS, columns)))

@@ -22,6 +22,10 @@ class RatingVariable:
     name: str
     levels: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if any("," in level for level in self.levels):
+            raise ValueError(f"the levels of {self.name} must not contain commas")
+
     @property
     def feature(self) -> str:
         """The raw policy column that the variable comes from."""

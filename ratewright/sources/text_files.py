@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from ratewright.functions.csv_text import is_missing
-from ratewright.functions.literals import literal
+from ratewright.functions.csv_text import unless_missing
 
 # Other spellings of the input columns, as used by the public motor liability data sets.
 HEADER_ALIASES = {
@@ -86,9 +85,6 @@ def _spans_lines(spark: SparkSession, path: str) -> bool:
 def _typed(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.col(name)
-    sql_type = data_type.simpleString()
-    attempts = [f"try_cast({name} AS {sql_type})"]
-    if not isinstance(data_type, DoubleType):
-        attempts.append(f"try_cast(try_cast({name} AS DECIMAL(38, 18)) AS {sql_type})")
-    failure = f"raise_error(concat({literal(f'{name} is no {sql_type}: ')}, {name}))"
-    return F.when(~is_missing(name), F.expr(f"coalesce({', '.join(attempts)}, {failure})"))
+    if isinstance(data_type, DoubleType):
+        return unless_missing(name).cast(data_type)
+    return unless_missing(name).cast("decimal(38, 18)").cast(data_type)
