@@ -30,8 +30,6 @@ POWER_PROFILE = schema_of(
 _FINAL_STEP = 1e-7
 _FLATTEST_SLOPE = 0.02
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def profile_powers(points: DataFrame, tenths: Sequence[int] = (13, 14, 15, 16, 17)) -> DataFrame:
     """Refit the pure premium model at each power and maximise its likelihood in the dispersion."""
@@ -68,7 +66,8 @@ def claim_count_series(
     first = np.maximum(centres - reach, 1)
     steps = np.arange(math.ceil(((centres + reach - first) / stride).max()) + 1)
     counts = first[:, None] + stride[:, None] * steps
-    divisors = _log_gamma(counts + 1) + _log_gamma(counts * shape) - np.log(stride)[:, None]
+    log_gamma = np.vectorize(math.lgamma)
+    divisors = log_gamma(counts + 1) + log_gamma(counts * shape) - np.log(stride)[:, None]
 
     counts, divisors = counts[centre_of_row], divisors[centre_of_row]
     log_base = shape * np.log(response / (power - 1)) - (1 + shape) * np.log(scale)

@@ -15,12 +15,11 @@ def look_up(
 
     Spark broadcasts the summary if its size allows. Otherwise adaptive execution splits a hot
     key of ``rows`` over many tasks, but only if both sides come straight from a shuffle, and an
-    aggregate on the key would be joined in place. The ``coalesce`` changes no value; it hides
+    aggregate on the key would be joined in place. The ``greatest`` changes no value; it hides
     that partitioning, so that the narrow summary gets a shuffle of its own.
     """
-    filler = f"CAST(0 AS {summary.schema[key].dataType.simpleString()})"
-    keyed = summary.where(f"{key} IS NOT NULL")
-    return rows.join(keyed.withColumn(key, F.expr(f"coalesce({key}, {filler})")), key, how)
+    keyed = summary.withColumn(key, F.expr(f"greatest({key}, {key})"))
+    return rows.join(keyed, key, how)
 
 
 def join_groups(

@@ -4,9 +4,9 @@ SELECT *, NULL::BIGINT AS amendment_id
 FROM known_policies ANTI JOIN policy_amendments USING (policy_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (changed_at, cancelled) REPLACE (
-    nullif(claim_nb, 'NaN'::DOUBLE) AS claim_nb,
-    nullif(exposure, 'NaN'::DOUBLE) AS exposure,
-    nullif(density, 'NaN'::DOUBLE) AS density
+    if(isnan(claim_nb), NULL, claim_nb) AS claim_nb,
+    if(isnan(exposure), NULL, exposure) AS exposure,
+    if(isnan(density), NULL, density) AS density
 )
 FROM policy_amendments
 WHERE policy_id IS NOT NULL

@@ -1,2 +1,2 @@
 -- The claims with NaN as null.
-SELECT policy_id, nullif(claim_amount, 'NaN'::DOUBLE) AS claim_amount FROM claims
+SELECT policy_id, if(isnan(claim_amount), NULL, claim_amount) AS claim_amount FROM claims

@@ -1,7 +1,7 @@
 -- The policy records with NaN as null.
 SELECT * REPLACE (
-    nullif(claim_nb, 'NaN'::DOUBLE) AS claim_nb,
-    nullif(exposure, 'NaN'::DOUBLE) AS exposure,
-    nullif(density, 'NaN'::DOUBLE) AS density
+    if(isnan(claim_nb), NULL, claim_nb) AS claim_nb,
+    if(isnan(exposure), NULL, exposure) AS exposure,
+    if(isnan(density), NULL, density) AS density
 )
 FROM policies

@@ -14,8 +14,9 @@ terms AS (
     FROM risks
 ),
 effects AS (
-    SELECT *, nullif(coefficient, 'NaN'::DOUBLE) * if(term = 'log_density', log_density, 1) AS effect
+    SELECT *, coefficient * if(term = 'log_density', log_density, 1) AS effect
     FROM terms JOIN stored_models USING (term)
+    WHERE NOT isnan(coefficient)
 )
 SELECT *,
        pred_frequency * pred_severity AS pred_freq_sev,

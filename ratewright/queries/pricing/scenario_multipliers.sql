@@ -3,6 +3,6 @@ SELECT *,
            * (1 + profit_load) AS multiplier
 FROM (
     SELECT scenario, coalesce(description, '') AS description,
-           nullif(COLUMNS(* EXCLUDE (scenario, description)), 'NaN'::DOUBLE)
+           if(isnan(COLUMNS('loss|load')), NULL, COLUMNS('loss|load'))
     FROM scenarios
 )

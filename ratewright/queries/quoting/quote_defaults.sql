@@ -14,6 +14,6 @@ SELECT quote_id,
        (13 - list_count([UNPACK(COLUMNS(*)::TEXT)]))::INT AS defaults_used
 FROM (
     SELECT DISTINCT quote_id, COLUMNS('_band$|area|veh_gas'),
-                    nullif(COLUMNS('loss|load|premium'), 'NaN'::DOUBLE)
+                    if(isnan(COLUMNS('loss|load|premium')), NULL, COLUMNS('loss|load|premium'))
     FROM quote_requests
 ) q

@@ -98,6 +98,8 @@ def write_odd_book(source: Path, target: Path) -> str:
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
+        if (key := table.column_names[0]) in _NEVER_MISSING:
+            rows = list({row[key]: row for row in rows}.values())
         if name in _RECORD_TABLES:
             hot = [dict(rows[0], claim_nb=0.0)] * (len(rows) // 2) if name == "policies" else []
             for column in table.schema:

@@ -20,7 +20,7 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(

@@ -179,7 +179,7 @@ def test_statistics_and_standard_errors_match_their_definitions(odd_book, traini
         deviance, null_deviance = (w @ unit_deviances[power](y, m) for m in (mu, null_mu))
         pearson = w @ ((y - mu) ** 2 / mu**power)
         dispersion = 1 if name == "frequency" else pearson / (w.sum() - len(beta))
-        likelihood = None
+        likelihood = np.nan
         if name == "frequency":
             likelihood = (y * np.log(mu) - mu - log_gamma(y + 1)).sum()
         elif name == "severity":
@@ -188,7 +188,7 @@ def test_statistics_and_standard_errors_match_their_definitions(odd_book, traini
         pseudo_r2 = 1 - math.exp((deviance - null_deviance) / (dispersion * len(rows)))
         expected = (len(rows), len(beta) - 1, w.sum() - len(beta), deviance, null_deviance, pearson)
         expected += (dispersion, likelihood, pseudo_r2)
-        assert statistics[name][1:-1] == pytest.approx(expected, rel=1e-8)
+        np.testing.assert_allclose(np.array(statistics[name][1:-1], float), expected, rtol=1e-8)
 
         x = dense_design(rows).to_numpy()
         information = (x.T * np.asarray(w * mu ** (2 - power))) @ x

@@ -106,7 +106,7 @@ def test_daily_claim_checks(odd_book, feed):
 
 
 def test_experience_when_claims_come_before_and_after_their_policies(odd_book, feed):
-    destination = feed(experience.start_area_experience, "claims", "policies")
+    destination = feed(experience.start_area_experience, "policies", "claims")
     expected = run_duckdb(duckdb_sql("experience_by_area"), odd_book.data_dir)
     result = experience.read_area_experience(odd_book.spark, destination)
     assert_same_rows(result, expected.drop_columns("sort_position"))
