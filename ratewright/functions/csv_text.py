@@ -14,6 +14,7 @@ MISSING_MARKS = ("", "NA", "NaN")
 # Possessive quantifiers keep a long field from exhausting the regex engine's stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_PLAIN = r"\A\d++\.?\d*+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 # No 64-bit integer has this many digits.
@@ -49,7 +50,8 @@ def parse_value(text: str, data_type: DataType) -> Column:
         is_finite = f"abs(try_cast({text} AS DOUBLE)) < double('inf')"
         number = f"IF({is_decimal} AND {is_finite}, {text}, NULL)"
     else:
-        number = f"IF({is_decimal}, {_whole_part(text)}, NULL)"
+        number = f"""CASE WHEN {text} RLIKE {literal(_PLAIN)} THEN substring_index({text}, '.', 1)
+                          WHEN {is_decimal} THEN {_whole_part(text)} END"""
     return F.expr(f"try_cast({number} AS {data_type.simpleString()})")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -67,8 +67,7 @@ class FittedGlm:
     ``null_mean`` is the weighted mean response. ``loss`` is the part of the negative
     log-likelihood that depends on the means, at dispersion 1. ``level_weights`` has the total
     weight of each level with rows, and ``unbounded`` lists those of them that have no response and
-    so no finite estimate. ``variances`` holds the diagonal of the inverse information matrix, if
-    it was asked for.
+    so no finite estimate.
     """
 
     glm: Glm
@@ -79,7 +78,6 @@ class FittedGlm:
     loss: float
     level_weights: dict[str, float]
     unbounded: tuple[str, ...]
-    variances: dict[str, float] | None = None
 
 
 def fit_glms(
@@ -87,38 +85,50 @@ def fit_glms(
     glms: Sequence[Glm],
     design: Design = TARIFF_DESIGN,
     group: Column | None = None,
-    with_variances: bool = False,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> list[FittedGlm]:
     """Fit ``glms`` on the rows of ``points`` that ``design`` covers.
 
     ``group`` gives each row its index into ``Glm.group_weights``. A factor's base is its first
     level that has rows in the model; base and empty levels get no term.
     """
-    rows = materialize(_compress(points, glms, design, group), "fit")
-    totals = _term_totals(rows, glms, design)
-    searches = [_start(glm, design, *sums) for glm, sums in zip(glms, totals)]
-    minimise(searches, lambda trials: _evaluate(rows, glms, design, trials), max_iterations)
-    fits = [_result(glm, design, s, *sums) for glm, s, sums in zip(glms, searches, totals)]
-    for fit in fits:
-        if not fit.converged:
-            log.warning("%s did not converge in %d iterations", fit.glm.target.name, fit.iterations)
-        if fit.unbounded:
-            log.warning("%s has no finite estimate for %s", fit.glm.target.name, fit.unbounded)
-    return _add_variances(rows, fits, design) if with_variances else fits
+    return fit_compressed(compress(points, glms, design, group), glms, design)
 
 
-def _compress(
-    points: DataFrame, glms: Sequence[Glm], design: Design, group: Column | None
+def compress(
+    points: DataFrame,
+    glms: Sequence[Glm],
+    design: Design = TARIFF_DESIGN,
+    group: Column | None = None,
+    more_sums: Sequence[Column] = (),
 ) -> DataFrame:
-    measures = []
+    """Store the weight and weighted response of each distinct set of predictors and group."""
+    measures = list(more_sums)
     for target in dict.fromkeys(glm.target for glm in glms):
         weighted_response = f"({target.weight}) * ({target.response})"
         measures.append(F.expr(f"double(sum({target.weight})) AS {target.name}_weight"))
         measures.append(F.expr(f"double(sum({weighted_response})) AS {target.name}_response"))
     keys = {"cell": design.cell(), "group": F.lit(0) if group is None else group}
     covered = points.where(design.covers()).withColumns(keys)
-    return covered.groupBy(*keys, *design.numerics).agg(*measures)
+    return materialize(covered.groupBy(*keys, *design.numerics).agg(*measures), "fit")
+
+
+def fit_compressed(
+    rows: DataFrame,
+    glms: Sequence[Glm],
+    design: Design = TARIFF_DESIGN,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[FittedGlm]:
+    """Fit ``glms`` on what ``compress`` stored for them."""
+    totals = _term_totals(rows, glms, design)
+    searches = [_start(glm, design, *sums) for glm, sums in zip(glms, totals)]
+    minimise(searches, lambda trials: _evaluate(rows, glms, design, trials), max_iterations)
+    fits = [_result(glm, design, s, *sums) for glm, s, sums in zip(glms, searches, totals)]
+    for fit in fits:
+        if not fit.converged:
+            log.warning("%s did not converge in %d iterations", fit.glm.target.name, fit.iterations)
+        if fit.unbounded:
+            log.warning("%s has no finite estimate for %s", fit.glm.target.name, fit.unbounded)
+    return fits
 
 
 def _term_totals(rows: DataFrame, glms: Sequence[Glm], design: Design) -> np.ndarray:
@@ -202,25 +212,3 @@ def _result(
         level_weights={terms[i]: float(weights[i]) for i in levels},
         unbounded=tuple(terms[i] for i in levels if responses[i] == 0),
     )
-
-
-def _add_variances(rows: DataFrame, fits: list[FittedGlm], design: Design) -> list[FittedGlm]:
-    """One more pass, for the expected information at the optimum."""
-    terms = design.terms
-
-    def summarise(batch: Batch) -> np.ndarray:
-        x = design.matrix(batch)
-        results = []
-        for fit in fits:
-            eta = x @ [fit.coefficients.get(term, 0.0) for term in terms]
-            weight, _ = fit.glm.observations(batch)
-            results.append((x.T * (weight * np.exp((2 - fit.glm.power) * eta))) @ x)
-        return np.array(results)
-
-    matrices = sum_batches(rows, summarise, (len(fits), len(terms), len(terms)))
-    completed = []
-    for fit, information in zip(fits, matrices):
-        own = [terms.index(term) for term in fit.coefficients]
-        diagonal = np.diag(invert(information[np.ix_(own, own)])).tolist()
-        completed.append(replace(fit, variances=dict(zip(fit.coefficients, diagonal))))
-    return completed

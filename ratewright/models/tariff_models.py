@@ -32,11 +32,9 @@ MODEL_NAMES = tuple(glm.target.name for glm in TARIFF_MODELS)
 ModelSet = Mapping[str, Coefficients]
 
 
-def fit_on_training_rows(
-    points: DataFrame, glms: Sequence[Glm] = TARIFF_MODELS, with_variances: bool = False
-) -> list[FittedGlm]:
+def fit_on_training_rows(points: DataFrame, glms: Sequence[Glm] = TARIFF_MODELS) -> list[FittedGlm]:
     """Fit ``glms`` on the ratable training rows of the model points."""
-    return fit_glms(points.where(is_train()), glms, with_variances=with_variances)
+    return fit_glms(points.where(is_train()), glms)
 
 
 def model_set(fits: Iterable[FittedGlm]) -> ModelSet:

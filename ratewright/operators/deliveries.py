@@ -21,14 +21,14 @@ _IS_DATA_LINE = "line_no <> 1 AND line_text <> ''"
 
 
 def read_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The field count and the ``positions`` of the columns, for the files that name them all."""
+    """Each header's field count and column ``positions``; it is ``usable`` if none is missing."""
     positions = ", ".join(f"int(array_position(names, {literal(n)})) - 1" for n in schema.names)
     return (
         lines.where("line_no = 1")
         .withColumn("fields", csv_text.split_record("line_text"))
         .withColumn("names", F.expr(f"transform(fields, field -> {csv_text.unquote('field')})"))
         .selectExpr("file_id", "size(names) AS field_count", f"array({positions}) AS positions")
-        .where("array_min(positions) >= 0")
+        .withColumn("usable", F.expr("coalesce(array_min(positions) >= 0, false)"))
     )
 
 
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         for column in schema
     }
     layout_fault = F.expr(
-        """CASE WHEN positions IS NULL THEN 'bad_header'
+        """CASE WHEN usable IS NOT TRUE THEN 'bad_header'
                 WHEN fields IS NULL THEN 'broken_quoting'
                 WHEN size(fields) <> field_count THEN 'field_count' END"""
     )
@@ -73,14 +73,14 @@ def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
     verdicts = parse_lines(lines, schema).selectExpr(
         "file_id", "1 AS data_lines", "int(reason IS NULL) AS accepted_lines"
     )
-    usable_headers = read_headers(lines, schema).selectExpr("file_id", "1 AS usable_headers")
+    headers = read_headers(lines, schema).selectExpr("file_id", "int(usable) AS usable_headers")
     other_lines = lines.where(f"NOT ({_IS_DATA_LINE})").select("file_id")
     status = """CASE WHEN usable_headers = 0 THEN 'bad_header'
                      WHEN data_lines = 0 THEN 'empty'
                      WHEN accepted_lines < data_lines THEN 'has_rejects'
                      ELSE 'ok' END"""
     return (
-        verdicts.unionByName(usable_headers, allowMissingColumns=True)
+        verdicts.unionByName(headers, allowMissingColumns=True)
         .unionByName(other_lines, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(*sums("data_lines", "accepted_lines", "usable_headers"))

@@ -40,13 +40,13 @@ _OBSERVED_MEASURES = {
     "observed_frequency": "sum(claim_nb) / sum(exposure)",
     "observed_pure_premium": "sum(claim_amount) / sum(exposure)",
 }
-_PREDICTED_MEASURES = {
+PREDICTED_MEASURES = {
     "predicted_frequency": "pred_frequency",
     "predicted_severity": "pred_severity",
     "selected_pure_premium": "selected_pure_premium",
     "technical_premium": "technical_premium",
 }
-SEGMENT_MEASURES = ("policies", *_OBSERVED_MEASURES, *_PREDICTED_MEASURES)
+SEGMENT_MEASURES = ("policies", *_OBSERVED_MEASURES, *PREDICTED_MEASURES)
 FACTOR_MEASURES = (
     "policies",
     "exposure",
@@ -82,8 +82,8 @@ def summarise_segments(
             return _policy_count(scored)
         if name == "rated_exposure":
             return total("IF(selected_pure_premium IS NULL, 0, exposure)")
-        if name in _PREDICTED_MEASURES:
-            return weighted_mean(_PREDICTED_MEASURES[name], "exposure")
+        if name in PREDICTED_MEASURES:
+            return weighted_mean(PREDICTED_MEASURES[name], "exposure")
         return F.expr(_OBSERVED_MEASURES[name])
 
     return scored.groupBy(*keys).agg(*(measure(name).alias(name) for name in measures))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.settings import RATING_COLUMNS
+from ratewright.functions.bands import level_index
+from ratewright.settings import RATING_VARIABLES
 
 # 2^14 registers give a standard error of 0.8% from a sketch of at most 16 kB.
 _REGISTER_BITS = 14
@@ -17,7 +18,7 @@ def estimate_distinct_risks(points: DataFrame, key: str = "region_code") -> Data
     The book is read once; the whole-book row is the union of the sketches of the groups.
     """
     # The hash skips null arguments, which would let a level slide into its neighbour's place.
-    levels = ", ".join(f"coalesce({name}, '')" for name in RATING_COLUMNS)
+    levels = ", ".join(f"coalesce({level_index(variable)}, -1)" for variable in RATING_VARIABLES)
     sketches = points.groupBy(key).agg(
         F.expr("count(*) AS policy_rows"),
         F.expr(f"hll_sketch_agg(policy_id, {_REGISTER_BITS}) AS policies"),

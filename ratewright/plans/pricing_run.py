@@ -20,8 +20,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.hashing import is_train
-from ratewright.models.inference import convergence_report, summarise_fits
-from ratewright.models.tariff_models import fit_on_training_rows
+from ratewright.models.inference import (
+    coefficient_table,
+    convergence_report,
+    fit_with_summaries,
+    statistics_table,
+)
+from ratewright.models.tariff_models import TARIFF_MODELS
 from ratewright.models.validation import holdout_errors
 from ratewright.operators import indications
 from ratewright.operators.lift import lift
@@ -107,12 +112,13 @@ def _prepare(layout: Layout, size: int | None, draft: Draft) -> None:
 
 
 def _fit(prepared: Version, draft: Draft) -> None:
-    points = prepared.read("model_points")
-    fits = fit_on_training_rows(points, with_variances=True)
-    summaries = summarise_fits(points.where(is_train()), fits)
-    draft.replace("glm_coefficients", summaries.coefficients.coalesce(1))
-    draft.replace("glm_fit_statistics", summaries.statistics.coalesce(1))
-    draft.replace("convergence", convergence_report(draft.spark, fits).coalesce(1))
+    summaries = fit_with_summaries(prepared.read("model_points").where(is_train()), TARIFF_MODELS)
+    tables = {
+        "glm_coefficients": coefficient_table(draft.spark, summaries),
+        "glm_fit_statistics": statistics_table(draft.spark, summaries),
+        "convergence": convergence_report(draft.spark, [summary.fit for summary in summaries]),
+    }
+    run_together(draft.spark, *(partial(draft.replace, *table) for table in tables.items()))
 
 
 def _report(prepared: Version, fitted: Version, scenarios: DataFrame, draft: Draft) -> None:

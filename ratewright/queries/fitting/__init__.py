@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.hashing import is_train
-from ratewright.models import validation
+from ratewright.models import inference, validation
 from ratewright.models.band_edges import search_band_edges
 from ratewright.models.bootstrap import factor_intervals
 from ratewright.models.challenger import challenge_tariff
 from ratewright.models.glm import Glm
-from ratewright.models.inference import convergence_report, summarise_fits
 from ratewright.models.regional import fit_by_region
 from ratewright.models.tariff_models import (
     FREQUENCY,
     PURE_PREMIUM,
     SEVERITY,
+    TARIFF_MODELS,
     fit_on_training_rows,
     model_set,
 )
@@ -48,17 +48,14 @@ def fit_pure_premium(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def glm_coefficients(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the three models' coefficients with standard errors, p-values and intervals."""
-    points = Book(spark, data_dir).model_points()
-    fits = fit_on_training_rows(points, with_variances=True)
-    summaries = summarise_fits(points.where(is_train()), fits)
-    return result_store(spark, out).replace("glm_coefficients", summaries.coefficients)
+    table = inference.coefficient_table(spark, _summaries(Book(spark, data_dir)))
+    return result_store(spark, out).replace("glm_coefficients", table)
 
 
 def glm_fit_statistics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save how well each of the three models fits its training rows."""
-    points = Book(spark, data_dir).model_points()
-    summaries = summarise_fits(points.where(is_train()), fit_on_training_rows(points))
-    return result_store(spark, out).replace("glm_fit_statistics", summaries.statistics)
+    table = inference.statistics_table(spark, _summaries(Book(spark, data_dir)))
+    return result_store(spark, out).replace("glm_fit_statistics", table)
 
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +118,14 @@ def rating_factor_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_intervals(Book(spark, data_dir).model_points())
 
 
+def _summaries(book: Book) -> list[inference.Summary]:
+    return inference.fit_with_summaries(book.model_points().where(is_train()), TARIFF_MODELS)
+
+
 def _fit_and_save(points: DataFrame, glm: Glm, store: Store) -> DataFrame:
     """Save the model in the layout of the model store, with a record of its convergence."""
     fits, name = fit_on_training_rows(points, [glm]), glm.target.name
     with store.commit() as draft:
-        draft.replace(f"{name}_convergence", convergence_report(store.spark, fits))
+        draft.replace(f"{name}_convergence", inference.convergence_report(store.spark, fits))
         saved = draft.replace(name, model_rows(store.spark, REFIT_VERSION, model_set(fits)))
     return saved.selectExpr("term", "coefficient", "exp(coefficient) AS multiplier")

@@ -12,6 +12,10 @@ _EVERYWHERE = {
     # Hot policy ids are split by adaptive execution; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a partition of claim totals proves this small, hash it and leave the policies unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer generated method, so Spark should split such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,7 @@ from ratewright.functions.hashing import is_train
 from ratewright.functions.numeric import log_factorial
 from ratewright.models import batches
 from ratewright.models.design import TARIFF_DESIGN, Design
-from ratewright.models.glm import Glm, fit_glms
+from ratewright.models.glm import Glm, compress, fit_compressed, fit_glms
 from ratewright.models.tariff_models import (
     FREQUENCY,
     MODEL_NAMES,
@@ -142,7 +142,7 @@ def test_huge_rates_from_tiny_exposures_do_not_break_the_fit(spark):
 
 
 def test_a_fit_that_is_cut_short_says_so(plain_book):
-    (fit,) = fit_glms(plain_book.risks(), [FREQUENCY], max_iterations=1)
+    (fit,) = fit_compressed(compress(plain_book.risks(), [FREQUENCY]), [FREQUENCY], max_iterations=1)
     assert (fit.iterations, fit.converged) == (1, False)
 
 

@@ -95,7 +95,7 @@ def test_a_run_that_dies_while_reporting_resumes_without_fitting(
     assert list(tmp_path.glob("results/scored_policies/*/*.csv"))
     assert [layout.store(name).latest().number for name in ("results", "quotes")] == [0, 0]
 
-    monkeypatch.setattr(pricing_run, "fit_on_training_rows", fail)
+    monkeypatch.setattr(pricing_run, "fit_with_summaries", fail)
     monkeypatch.setattr(pricing_run, "build_model_points", fail)
     for _ in range(2):
         results = run_pricing(odd_book.spark, layout.root, "FULL", resume=True)
