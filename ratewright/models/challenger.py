@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import accumulate, combinations, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.bands import level_index
@@ -25,6 +25,8 @@ from ratewright.models.design import TARIFF_DESIGN
 from ratewright.models.glm import FittedGlm, fit_glms
 from ratewright.models.tariff_models import FREQUENCY
 from ratewright.settings import RATING_VARIABLES
+from ratewright.sources.schemas import DOUBLE, INT, STRING, schema_of
+from ratewright.sources.tables import small_table
 from ratewright.sources.workspace import materialize
 
 MAX_PASSES = 6
@@ -43,24 +45,29 @@ _PRIOR_STRENGTHS = 2.0 ** np.arange(3, 14)
 _LOWEST_START = 0.1
 
 _TEXT_FEATURES = ("veh_brand", "region_code")
+_OTHERS = "(others)"
 
-# Finer steps of the numeric features than the tariff has: the step's number, and how many.
+# Finer steps than the tariff has: the column, its lowest value, the width and number of steps.
 _FINE_STEPS = {
-    "driv_age": ("(driv_age - 17) div 2", 40),
-    "veh_age": ("(veh_age + 1) div 2", 20),
-    "bonus_malus": ("bonus_malus div 5", 45),
-    "veh_power": ("veh_power", 20),
-    "density": ("floor(least(log_density, 12) * 2)", 25),
+    "driv_age": ("driv_age", 17, 2, 40),
+    "veh_age": ("veh_age", -1, 2, 20),
+    "bonus_malus": ("bonus_malus", 0, 5, 45),
+    "veh_power": ("veh_power", 0, 1, 20),
+    "density": ("log_density", 0, 0.5, 25),
 }
 
+FINDINGS = schema_of(
+    correction=INT, features=STRING, levels=STRING, multiplier=DOUBLE, evidence=DOUBLE
+)
+
 
 @dataclass(frozen=True)
 class Axis:
-    """A policy feature cut into ``size`` bins, whose number from 0 is in the column ``name``."""
+    """A policy feature cut into labelled bins, whose number from 0 is in the column ``name``."""
 
     name: str
     feature: str
-    size: int
+    labels: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,7 @@ class Table:
 
     @property
     def shape(self) -> tuple[int, ...]:
-        return tuple(axis.size for axis in self.axes)
+        return tuple(len(axis.labels) for axis in self.axes)
 
     @property
     def size(self) -> int:
@@ -113,6 +120,18 @@ class Challenger:
             .withColumn("challenger_frequency", F.expr(corrected))
         )
 
+    def findings(self, spark: SparkSession) -> DataFrame:
+        """The multiplier of every cell of every correction, in the order they were learned."""
+        rows = []
+        for number, correction in enumerate(self.corrections, start=1):
+            features = " x ".join(axis.feature for axis in correction.table.axes)
+            cells = product(*(axis.labels for axis in correction.table.axes))
+            rows += [
+                (number, features, " x ".join(labels), multiplier, correction.evidence)
+                for labels, multiplier in zip(cells, correction.multipliers, strict=True)
+            ]
+        return small_table(spark, rows, FINDINGS)
+
 
 def train_challenger(training: DataFrame) -> Challenger:
     """Learn the challenger from the ratable rows of ``training``."""
@@ -144,7 +163,7 @@ def challenge_tariff(points: DataFrame) -> DataFrame:
 def _band_bins() -> dict[Axis, Column]:
     bins = {}
     for variable in RATING_VARIABLES:
-        axis = Axis(f"{variable.name}_bin", variable.feature, len(variable.levels) + 1)
+        axis = Axis(f"{variable.name}_bin", variable.feature, (*variable.levels, _OTHERS))
         bins[axis] = F.expr(f"coalesce({level_index(variable)}, {len(variable.levels)})")
     return bins
 
@@ -154,15 +173,17 @@ def _text_bins(training: DataFrame) -> dict[Axis, Column]:
     for feature in _TEXT_FEATURES:
         counts = training.where(TARIFF_DESIGN.covers()).groupBy(feature).count().dropna()
         common = [row[0] for row in counts.orderBy(F.desc("count"), feature).take(OWN_LEVELS)]
-        bins[Axis(f"{feature}_bin", feature, len(common) + 1)] = _position(feature, common)
+        bins[Axis(f"{feature}_bin", feature, (_OTHERS, *common))] = _position(feature, common)
     return bins
 
 
 def _fine_bins() -> dict[Axis, Column]:
-    return {
-        Axis(f"{feature}_step", feature, size): F.expr(f"least({step}, {size - 1})")
-        for feature, (step, size) in _FINE_STEPS.items()
-    }
+    bins = {}
+    for feature, (column, lowest, width, steps) in _FINE_STEPS.items():
+        labels = tuple(f"{column} from {lowest + width * step:g}" for step in range(steps))
+        number = F.expr(f"floor(least(({column} - {literal(lowest)}) / {width}, {steps - 1}))")
+        bins[Axis(f"{feature}_step", feature, labels)] = number
+    return bins
 
 
 def _position(column: str, values: Sequence[str]) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewright.models.batches import Batch, sum_batches
 from ratewright.models.design import INTERCEPT, TARIFF_DESIGN, Design
-from ratewright.models.newton import MAX_ITERATIONS, Search, derivatives, invert, minimise
+from ratewright.models.newton import MAX_ITERATIONS, Search, derivatives, minimise
 from ratewright.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -119,6 +119,8 @@ def fit_compressed(
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[FittedGlm]:
     """Fit ``glms`` on what ``compress`` stored for them."""
+    measures = {f"{glm.target.name}_{part}" for glm in glms for part in ("weight", "response")}
+    rows = rows.select("cell", "group", *design.numerics, *sorted(measures))
     totals = _term_totals(rows, glms, design)
     searches = [_start(glm, design, *sums) for glm, sums in zip(glms, totals)]
     minimise(searches, lambda trials: _evaluate(rows, glms, design, trials), max_iterations)

@@ -31,6 +31,11 @@ def apply_amendments(policies: DataFrame, amendments: DataFrame) -> DataFrame:
     return untouched.unionByName(amended.select(*POLICIES.names))
 
 
+def distinct_notices(notices: DataFrame) -> DataFrame:
+    """Each late claim once, however often its notice was delivered."""
+    return notices.dropDuplicates(["notice_id"])
+
+
 def add_late_claims(claims: DataFrame, notices: DataFrame) -> DataFrame:
     """``claims`` and one more claim for each distinct notice."""
-    return claims.unionByName(notices.dropDuplicates(["notice_id"]).select(*CLAIMS.names))
+    return claims.unionByName(distinct_notices(notices).select(*CLAIMS.names))

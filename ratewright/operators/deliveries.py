@@ -14,6 +14,7 @@ from ratewright.functions import csv_text
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import sums
 from ratewright.operators.joins import look_up
+from ratewright.operators.reshaping import stack
 
 LINE_KEYS = ("file_id", "line_no")
 
@@ -80,8 +81,7 @@ def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
                      WHEN accepted_lines < data_lines THEN 'has_rejects'
                      ELSE 'ok' END"""
     return (
-        verdicts.unionByName(headers, allowMissingColumns=True)
-        .unionByName(other_lines, allowMissingColumns=True)
+        stack(verdicts, headers, other_lines)
         .groupBy("file_id")
         .agg(*sums("data_lines", "accepted_lines", "usable_headers"))
         .selectExpr(

@@ -13,13 +13,12 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to a summary that has few rows per key. A null key matches nothing.
 
-    Spark broadcasts the summary if its size allows. Otherwise adaptive execution splits a hot
-    key of ``rows`` over many tasks, but only if both sides come straight from a shuffle, and an
-    aggregate on the key would be joined in place. The ``greatest`` changes no value; it hides
-    that partitioning, so that the narrow summary gets a shuffle of its own.
+    Spark broadcasts the summary if its size allows. Otherwise adaptive execution splits a hot key
+    of ``rows`` over many tasks, but only if no aggregate or join just before or after this one
+    shares its partitioning. So neither the summary nor the result reveals how it is partitioned.
     """
-    keyed = summary.withColumn(key, F.expr(f"greatest({key}, {key})"))
-    return rows.join(keyed, key, how)
+    same_value = F.expr(f"greatest({key}, {key})")
+    return rows.join(summary.withColumn(key, same_value), key, how).withColumn(key, same_value)
 
 
 def join_groups(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,11 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in doubles})
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts``; a column that a part lacks is null in its rows."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+
+
 def by_level(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Each row once per variable, with ``rating_variable`` and ``rating_level`` in their place."""
     pairs = ", ".join(f"{literal(name)}, {name}" for name in variables)

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import sums
-from ratewright.operators.amendments import add_late_claims, apply_amendments, latest_amendments
+from ratewright.operators.amendments import (
+    add_late_claims,
+    apply_amendments,
+    distinct_notices,
+    latest_amendments,
+)
 from ratewright.operators.claims import roll_up_claims
 from ratewright.operators.joins import look_up
 from ratewright.operators.model_points import build_model_points
@@ -57,7 +62,7 @@ class ClaimTotals(MaintainedTable):
     def merge(self, notices: DataFrame) -> None:
         """Add the late claims whose ``notice_id`` has not been merged before."""
         with self.store.commit() as draft:
-            fresh = notices.dropDuplicates(["notice_id"])
+            fresh = distinct_notices(notices)
             if self._MERGED in draft:
                 fresh = fresh.join(draft.read(self._MERGED), "notice_id", "left_anti")
             late = roll_up_claims(draft.append(self._MERGED, fresh))
@@ -123,8 +128,8 @@ class ModelPointTable(MaintainedTable):
         named = amendments.select("policy_id").union(notices.select("policy_id"))
         affected = materialize(named.dropna().distinct(), "affected")
         points = build_model_points(
-            apply_amendments(policies.join(affected, "policy_id", "left_semi"), amendments),
-            add_late_claims(claims.join(affected, "policy_id", "left_semi"), notices),
+            apply_amendments(look_up(policies, affected, "left_semi"), amendments),
+            add_late_claims(look_up(claims, affected, "left_semi"), notices),
         )
         with self.store.commit() as draft:
             self.table.update(draft, points, clear=affected)

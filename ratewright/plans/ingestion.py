@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ratewright.operators.deliveries import LINE_KEYS, parse_lines
+from ratewright.operators.joins import look_up
 from ratewright.operators.model_points import build_database_points
 from ratewright.operators.quality import database_checks
 from ratewright.plans.concurrency import run_together
@@ -33,7 +34,7 @@ def load_new_claim_files(store: Store, lines: DataFrame) -> DataFrame:
     """
     with store.commit() as draft:
         if LOADED_FILES in draft:
-            lines = lines.join(draft.read(LOADED_FILES), "file_id", "left_anti")
+            lines = look_up(lines, draft.read(LOADED_FILES), "left_anti", key="file_id")
         new_files = draft.append(LOADED_FILES, lines.select("file_id").distinct())
         if "claims" not in draft or not new_files.isEmpty():
             _load(lines, CLAIMS, "claims", draft.append)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators import experience, large_losses
+from ratewright.operators import experience, large_losses, monitoring
 from ratewright.queries.book import Book
 from ratewright.settings import SEGMENT_KEYS
 
@@ -30,6 +30,12 @@ def one_way_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return experience.one_way_tables(Book(spark, data_dir).model_points())
 
 
+def late_claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each area's loss has grown through claims reported after the extract."""
+    book = Book(spark, data_dir)
+    return monitoring.loss_development(book.risks(), book["claims"], book["late_claims"], ["area"])
+
+
 def large_loss_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much loss each of six caps would remove, applied per claim and per policy."""
     return large_losses.cap_effects(Book(spark, data_dir)["claims"])

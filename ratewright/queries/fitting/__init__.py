@@ -8,7 +8,7 @@ from ratewright.functions.hashing import is_train
 from ratewright.models import inference, validation
 from ratewright.models.band_edges import search_band_edges
 from ratewright.models.bootstrap import factor_intervals
-from ratewright.models.challenger import challenge_tariff
+from ratewright.models.challenger import challenge_tariff, train_challenger
 from ratewright.models.glm import Glm
 from ratewright.models.regional import fit_by_region
 from ratewright.models.tariff_models import (
@@ -108,6 +108,11 @@ def frequency_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenge_tariff(Book(spark, data_dir).risks())
 
 
+def challenger_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tariff's frequency model misses: the challenger's corrections, cell by cell."""
+    return train_challenger(Book(spark, data_dir).risks().where(is_train())).findings(spark)
+
+
 def band_edge_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band edges learned from claims experience, with their gain on the held-out rows."""
     return search_band_edges(Book(spark, data_dir).model_points())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.models.balancing import balance_relativities
-from ratewright.models.credibility import group_territories
-from ratewright.operators import indications, lift, model_review, scenarios
+from ratewright.models.credibility import credible_relativities, group_territories
+from ratewright.operators import indications, lift, model_review, monitoring, scenarios
 from ratewright.plans import results
 from ratewright.queries.book import Book, result_store
 from ratewright.settings import BONUS_MALUS, DRIV_AGE, SEGMENT_KEYS
@@ -120,3 +120,16 @@ def balanced_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions grouped into a few rating territories of similar residual loss cost."""
     return group_territories(Book(spark, data_dir).scored())
+
+
+def make_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A factor for each make, which trusts its losses only as far as their volume warrants."""
+    return credible_relativities(Book(spark, data_dir).scored(), "veh_brand")
+
+
+def amendment_premium_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The technical premium that amendments have added to the book, changed and removed."""
+    book = Book(spark, data_dir)
+    multiplier = scenarios.base_multiplier(book["scenarios"])
+    amendments = book["policy_amendments"]
+    return monitoring.premium_movement(book["policies"], amendments, book.models(), multiplier)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators import quotes
+from ratewright.operators.monitoring import mix_drift
 from ratewright.operators.rebalancing import rebalance_capped_rates
 from ratewright.queries.book import Book, result_store
 from ratewright.settings import QUOTE_DEFAULTS
@@ -47,5 +48,11 @@ def capped_rate_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalance_capped_rates(_priced(Book(spark, data_dir)))
 
 
+def quote_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the risks that ask for quotes differ from the book that the rates were made on."""
+    book = Book(spark, data_dir)
+    return mix_drift(book.risks(), quotes.complete_quotes(book["quote_requests"]))
+
+
 def _priced(book: Book) -> DataFrame:
     return quotes.price_quotes(book["quote_requests"], book["tariff_factors"])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import clip, sums
+from ratewright.operators.amendments import distinct_notices
 from ratewright.operators.claims import roll_up_claims
 from ratewright.operators.joins import look_up
 from ratewright.operators.reshaping import without_nan
@@ -53,7 +54,7 @@ def start_claim_checks(
     A stream-static join would shuffle the whole book for every batch. Instead the batch is
     written down, which tells Spark its size, and the book is only scanned for the batch's ids.
     """
-    findings = without_nan(notices.dropDuplicates(["notice_id"])).selectExpr(
+    findings = without_nan(distinct_notices(notices)).selectExpr(
         "policy_id",
         "date(reported_at) AS report_day",
         "1L AS notices",

@@ -9,8 +9,6 @@ policy. An area's loss is the sum of records times loss, so a batch adds
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +17,7 @@ from ratewright.functions.numeric import clip, is_positive, sums
 from ratewright.operators.experience import EXPERIENCE_TOTALS, with_experience_rates
 from ratewright.operators.joins import look_up
 from ratewright.operators.model_points import database_rules, exposed
+from ratewright.operators.reshaping import stack
 from ratewright.settings import CAPS, Caps
 from ratewright.sources.store import Draft
 from ratewright.streaming.plumbing import Destination
@@ -42,7 +41,7 @@ def start_area_experience(
     losses = claims.where(is_positive("claim_amount")).select(
         "policy_id", clip("claim_amount", high=caps.max_loss).alias("loss")
     )
-    return to.commit_batches(_stack(records, losses), "append", _add_batch)
+    return to.commit_batches(stack(records, losses), "append", _add_batch)
 
 
 def read_area_experience(spark: SparkSession, destination: Destination) -> DataFrame:
@@ -56,7 +55,7 @@ def _add_batch(draft: Draft, batch: DataFrame) -> None:
     parts = [new.where("policy_count > 0"), _losses_of(new, draft.read(_ARRIVALS))]
     if earlier is not None:
         parts += [draft.read(_AREAS), _losses_of(earlier, new)]
-    draft.replace(_AREAS, _stack(*parts).groupBy("area").agg(*sums(*EXPERIENCE_TOTALS)))
+    draft.replace(_AREAS, stack(*parts).groupBy("area").agg(*sums(*EXPERIENCE_TOTALS)))
 
 
 def _condense(arrivals: DataFrame) -> DataFrame:
@@ -69,7 +68,3 @@ def _losses_of(records: DataFrame, losses: DataFrame) -> DataFrame:
     per_policy = losses.where("loss > 0").groupBy("policy_id").agg(*sums("loss"))
     matched = look_up(records.where("policy_count > 0").drop("loss"), per_policy, "inner")
     return matched.selectExpr("area", "policy_count * loss AS total_claim_amount")
-
-
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)

@@ -135,8 +135,8 @@ def test_whole_numbers_are_truncated_exactly(spark):
 def test_reasons_for_rejection(spark):
     texts = ['1,"2', '1,"2"x', "1", "1,2,3", "1,pending", "1,1e999", "1,Infinity", CLAIM_HEADER]
     lines = delivery(spark, f1=[CLAIM_HEADER, *texts], f2=["policy_id,amount", "1,2"])
-    reasons = [row.reason for row in parse_lines(lines, CLAIMS).sort("file_id", "line_no").collect()]
-    assert reasons == [
+    rows = parse_lines(lines, CLAIMS).sort("file_id", "line_no").collect()
+    assert [row.reason for row in rows] == [
         *["broken_quoting"] * 2,
         *["field_count"] * 2,
         *["bad_number:claim_amount"] * 3,

@@ -142,7 +142,8 @@ def test_huge_rates_from_tiny_exposures_do_not_break_the_fit(spark):
 
 
 def test_a_fit_that_is_cut_short_says_so(plain_book):
-    (fit,) = fit_compressed(compress(plain_book.risks(), [FREQUENCY]), [FREQUENCY], max_iterations=1)
+    rows = compress(plain_book.risks(), [FREQUENCY])
+    (fit,) = fit_compressed(rows, [FREQUENCY], max_iterations=1)
     assert (fit.iterations, fit.converged) == (1, False)
 
 

@@ -1,14 +1,20 @@
 """Merged tables equal a fresh build, whatever the batches, their order, replays and crashes."""
 
+import math
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewright.operators.model_points import build_model_points
+from ratewright.operators.model_points import build_model_points, clean_policies
+from ratewright.operators.monitoring import premium_movement
+from ratewright.operators.reshaping import stack
+from ratewright.operators.scenarios import base_multiplier
+from ratewright.operators.scoring import score
 from ratewright.plans.incremental import ClaimTotals, ModelPointTable, PolicyTable
 from ratewright.queries.duckdb_sql import duckdb_sql
 from ratewright.queries.preparation import model_points_refresh
+from ratewright.queries.pricing import amendment_premium_movement
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.schemas import CLAIMS, LATE_CLAIMS, POLICY_AMENDMENTS
 from ratewright.sources.store import Store
@@ -75,6 +81,30 @@ def test_batches_of_amendments_in_any_order(odd_book, store):
     assert store.spark.read.parquet(store.latest().paths("policy_records_changes")[-1]).isEmpty()
 
 
+def test_premium_movement_by_hand(spark):
+    book = policies(spark, policy(1), policy(1), policy(2), policy(3), policy(5, exposure=0))
+    feed = amendments(spark, (1, 1, 1, 20), (2, 1, 2, None), (3, 1, 4, 35), (4, 1, 5, 999))
+    young = {"driv_age_band=18-24": math.log(11)}
+    models = {"frequency": {}, "severity": {}, "pure_premium": young}
+    assert {row[0]: row[1:] for row in premium_movement(book, feed, models, 2.0).collect()} == {
+        "changed": pytest.approx((1, 1, 0.5, 2, 4, 2)),
+        "removed": pytest.approx((1, 0.5, 0, 1, 0, -1)),
+        "added": pytest.approx((2, 0, 1, 0, 1, 1)),
+    }
+
+
+def test_premium_movements_add_up_to_the_change_of_the_whole_book(odd_book):
+    def book_premium(records):
+        multiplier = base_multiplier(odd_book["scenarios"])
+        scored = score(clean_policies(records), odd_book.models(), multiplier)
+        return scored.selectExpr("sum(exposure * technical_premium)").first()[0]
+
+    spark, data_dir = odd_book.spark, odd_book.data_dir
+    amended = spark.createDataFrame(run_duckdb(duckdb_sql("amended_policies"), data_dir))
+    moved = sum(row.premium_change for row in amendment_premium_movement(spark, data_dir).collect())
+    assert moved == pytest.approx(book_premium(amended) - book_premium(odd_book["policies"]))
+
+
 def test_refreshed_model_points_equal_fresh_ones(odd_book, store):
     spark, book = odd_book.spark, odd_book
     amended = spark.createDataFrame(run_duckdb(duckdb_sql("amended_policies"), book.data_dir))
@@ -85,5 +115,5 @@ def test_refreshed_model_points_equal_fresh_ones(odd_book, store):
     table = ModelPointTable(store)
     table.refresh(book["policies"], book["claims"], book["policy_amendments"], book["late_claims"])
     assert_same_rows(table.read(), expected)
-    named = book["policy_amendments"].select("policy_id").union(book["late_claims"].select("policy_id"))
+    named = stack(book["policy_amendments"], book["late_claims"]).select("policy_id")
     assert store.read("model_points_changes").select("policy_id").subtract(named).isEmpty()

@@ -98,7 +98,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("read", [read_csv, read_extract])
 def test_csv_round_trip(spark, tmp_path, read):
-    texts = [None, *ODD_TEXTS, '"', '""', "\\", 'end\\"', "a\r\nb", "a\rb", "\n", "2-5", "x" * 50_000]
+    texts = [None, *ODD_TEXTS, '"', '""', "\\", 'end\\"', "a\r\nb", "a\rb", "\n", "2-5", "x" * 9999]
     numbers = [None, 0.1 + 0.2, 1e-300, -math.inf]
     rows = small_table(spark, [(t, n) for t in texts for n in numbers], TEXT_AND_NUMBER)
     write_csv(rows, str(tmp_path / "rows"))

@@ -125,9 +125,9 @@ def test_regional_fits_inside_and_across_tasks(odd_book, rows, cells_per_task):
     for region, own in regions:
         claiming = (own["claim_nb"] > 0).sum()
         x = pd.DataFrame({"one": 1.0, "score": own["bonus_malus"] / 100, "log": own["log_density"]})
-        fitted = dense_fit(x, own["frequency"], own["exposure"], 1) if claiming >= 20 else [None] * 3
+        beta = dense_fit(x, own["frequency"], own["exposure"], 1) if claiming >= 20 else [None] * 3
         figures = result[None if pd.isna(region) else region][1:]
-        assert figures == pytest.approx((len(own), claiming, *fitted), abs=1e-9)
+        assert figures == pytest.approx((len(own), claiming, *beta), abs=1e-9)
 
 
 @pytest.mark.parametrize("power", [1.1, 1.3, 1.7, 1.9])
