@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.hashing import is_train
 from ratewright.models.batches import Batch, sum_batches
 from ratewright.models.design import TARIFF_DESIGN, Design, level_terms
-from ratewright.models.glm import FittedGlm, fit_glms
+from ratewright.models.glm import FittedGlm, compress, fit_compressed
 from ratewright.models.inference import NORMAL_95
 from ratewright.models.tariff_models import TARIFF_MODELS
 from ratewright.settings import (
@@ -29,6 +29,9 @@ from ratewright.sources.tables import small_table
 REPLICATES = 40
 RANDOM_GROUPS = 512
 
+# Coefficients to about 1e-7 are ample beside a sampling error of several percent.
+_FINAL_STEP = 1e-3
+
 FACTOR_INTERVALS = schema_of(
     rating_variable=STRING,
     rating_level=STRING,
@@ -61,7 +64,8 @@ def factor_intervals(
     books = np.vstack([np.ones(RANDOM_GROUPS), draws])
     glms = [replace(glm, group_weights=tuple(b)) for glm in TARIFF_MODELS for b in books.tolist()]
     group = F.expr(f"pmod(xxhash64('bootstrap', {seed}, policy_id), {RANDOM_GROUPS})")
-    fits = fit_glms(points.where(is_train()), glms, group=group)
+    training = compress(points.where(is_train()), glms, group=group)
+    fits = fit_compressed(training, glms, final_step=_FINAL_STEP)
     relativities = _relativities(points.withColumn("group", group), fits, books)
     by_term = dict(zip(_REPORT_DESIGN.terms, relativities))
     rows = [

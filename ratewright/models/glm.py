@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratewright.models.batches import Batch, sum_batches
 from ratewright.models.design import INTERCEPT, TARIFF_DESIGN, Design
-from ratewright.models.newton import MAX_ITERATIONS, Search, derivatives, minimise
+from ratewright.models.newton import FINAL_STEP, MAX_ITERATIONS, Search, derivatives, minimise
 from ratewright.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -117,13 +118,14 @@ def fit_compressed(
     glms: Sequence[Glm],
     design: Design = TARIFF_DESIGN,
     max_iterations: int = MAX_ITERATIONS,
+    final_step: float = FINAL_STEP,
 ) -> list[FittedGlm]:
     """Fit ``glms`` on what ``compress`` stored for them."""
     measures = {f"{glm.target.name}_{part}" for glm in glms for part in ("weight", "response")}
     rows = rows.select("cell", "group", *design.numerics, *sorted(measures))
     totals = _term_totals(rows, glms, design)
     searches = [_start(glm, design, *sums) for glm, sums in zip(glms, totals)]
-    minimise(searches, lambda trials: _evaluate(rows, glms, design, trials), max_iterations)
+    minimise(searches, partial(_evaluate, rows, glms, design), max_iterations, final_step)
     fits = [_result(glm, design, s, *sums) for glm, s, sums in zip(glms, searches, totals)]
     for fit in fits:
         if not fit.converged:

@@ -15,8 +15,8 @@ import numpy as np
 
 MAX_ITERATIONS = 100
 
-# The error after a Newton step is of the order of the step's square.
-_FINAL_STEP = 1e-6
+# A search ends with a step this short. The error that is left is of the order of its square.
+FINAL_STEP = 1e-6
 # Without a finite optimum the steps never shrink, but the loss that is left to gain does.
 _FINAL_GAIN = 1e-12
 _LONGEST_STEP = 5.0
@@ -67,7 +67,7 @@ class Search:
     iterations: int = 0
     converged: bool = False
 
-    def advance(self, evaluation: np.ndarray) -> None:
+    def advance(self, evaluation: np.ndarray, final_step: float) -> None:
         """Move on, given the ``derivatives`` of all rows at ``coefficients``."""
         self.iterations += 1
         loss = evaluation[-1, -1]
@@ -82,13 +82,14 @@ class Search:
         self.loss = float(loss)
         self.step = step * _LONGEST_STEP / max(length, _LONGEST_STEP)
         self.coefficients[self.free] += self.step
-        self.converged = bool(length < _FINAL_STEP or -gradient @ step < _FINAL_GAIN)
+        self.converged = bool(length < final_step or -gradient @ step < _FINAL_GAIN)
 
 
 def minimise(
     searches: Sequence[Search],
     evaluate: Callable[[dict[int, np.ndarray]], Sequence[np.ndarray]],
     max_iterations: int = MAX_ITERATIONS,
+    final_step: float = FINAL_STEP,
 ) -> None:
     """Run the searches in lockstep, so that they share each pass over the data.
 
@@ -100,4 +101,4 @@ def minimise(
         if not trials:
             return
         for index, evaluation in zip(trials, evaluate(trials), strict=True):
-            searches[index].advance(evaluation)
+            searches[index].advance(evaluation, final_step)

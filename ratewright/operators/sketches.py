@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.bands import level_index
+from ratewright.functions.numeric import total
+from ratewright.operators.reshaping import stack
 from ratewright.settings import RATING_VARIABLES
 
 # 2^14 registers give a standard error of 0.8% from a sketch of at most 16 kB.
@@ -24,13 +26,15 @@ def estimate_distinct_risks(points: DataFrame, key: str = "region_code") -> Data
         F.expr(f"hll_sketch_agg(policy_id, {_REGISTER_BITS}) AS policies"),
         F.expr(f"hll_sketch_agg(xxhash64({levels}), {_REGISTER_BITS}) AS cells"),
     )
-    estimates = sketches.rollup(key).agg(
-        F.expr(f"grouping({key}) = 1 AS whole_book"),
-        F.expr("sum(policy_rows) AS policy_rows"),
+    figures = [
+        total("policy_rows").alias("policy_rows"),
         _estimate("policies").alias("distinct_policies"),
         _estimate("cells").alias("distinct_cells"),
+    ]
+    return stack(
+        sketches.groupBy(F.lit(False).alias("whole_book"), key).agg(*figures),
+        sketches.agg(F.lit(True).alias("whole_book"), *figures),
     )
-    return estimates.select("whole_book", key, "policy_rows", "distinct_policies", "distinct_cells")
 
 
 def _estimate(sketch: str) -> Column:

@@ -64,7 +64,8 @@ class ClaimTotals(MaintainedTable):
         with self.store.commit() as draft:
             fresh = distinct_notices(notices)
             if self._MERGED in draft:
-                fresh = fresh.join(draft.read(self._MERGED), "notice_id", "left_anti")
+                repeats = draft.read(self._MERGED).join(notices, "notice_id", "left_semi")
+                fresh = fresh.join(repeats, "notice_id", "left_anti")
             late = roll_up_claims(draft.append(self._MERGED, fresh))
             stored = look_up(self.table.read(draft), late.select("policy_id"), "left_semi")
             both = stored.unionByName(late.withColumn("late_rows", F.col("claim_rows")))

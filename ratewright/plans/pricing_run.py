@@ -106,8 +106,8 @@ def parse_sample_size(size: int | str) -> int | None:
 
 def _prepare(layout: Layout, size: int | None, draft: Draft) -> None:
     policies, claims = layout.read_book()
-    book = build_model_points(policies, claims)
-    points = draft.replace("model_points", book if size is None else draw_sample(book, size))
+    rows = draw_sample(policies, claims, size) if size else build_model_points(policies, claims)
+    points = draft.replace("model_points", rows)
     draft.replace("qa_report", modelling_checks(policies, claims, points))
 
 

@@ -55,7 +55,8 @@ def model_points_refresh(spark: SparkSession, data_dir: str, out: str | None = N
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable, claim-enriched development sample, in shuffled order."""
-    sample = draw_sample(Book(spark, data_dir).model_points())
+    book = Book(spark, data_dir)
+    sample = draw_sample(book["policies"], book["claims"])
     columns = ("policy_id", "claim_nb", "exposure", "claim_amount")
     shuffled = shuffle_rows(sample.select(*columns), "sample_position")
     return shuffled.select("sample_position", *columns)

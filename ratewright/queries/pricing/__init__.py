@@ -73,7 +73,8 @@ def lift_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick lift table from approximate cut points of the premium."""
-    return lift.approximate_lift(Book(spark, data_dir).scored())
+    book = Book(spark, data_dir)
+    return lift.lift_between(book.scored(), lift.premium_cut_points(book.scored_risks()))
 
 
 def model_gini(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the development sample overstates frequency and pure premium in each area."""
-    points = Book(spark, data_dir).model_points()
-    return compare_sample(points, draw_sample(points), ["area"])
+    book = Book(spark, data_dir)
+    sample = draw_sample(book["policies"], book["claims"])
+    return compare_sample(book.model_points(), sample, ["area"])
 
 
 def approx_distinct_risks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _EVERYWHERE = {
 }
 
 # The streams remember every quote, notice and policy, which is too much state for the heap.
-_ON_A_CLUSTER = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,7 +31,7 @@ _ON_A_CLUSTER = {
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for ``spark-submit``, which supplies the master and the resources."""
-    return _session({**_ON_A_CLUSTER, **(settings or {})})
+    return _session({**STATE_ON_DISK, **(settings or {})})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

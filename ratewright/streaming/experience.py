@@ -64,7 +64,10 @@ def _condense(arrivals: DataFrame) -> DataFrame:
 
 
 def _losses_of(records: DataFrame, losses: DataFrame) -> DataFrame:
-    """What the losses among some arrivals cost the areas of the records among others."""
-    per_policy = losses.where("loss > 0").groupBy("policy_id").agg(*sums("loss"))
-    matched = look_up(records.where("policy_count > 0").drop("loss"), per_policy, "inner")
+    """What the losses among some arrivals cost the areas of the records among others.
+
+    One side is a single batch, so the history is scanned but need not be shuffled.
+    """
+    amounts = losses.where("loss > 0").select("policy_id", "loss")
+    matched = look_up(records.where("policy_count > 0").drop("loss"), amounts, "inner")
     return matched.selectExpr("area", "policy_count * loss AS total_claim_amount")

@@ -58,14 +58,17 @@ def by_key(rows: DataFrame, key: str) -> dict:
 
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def with_folds(points: DataFrame) -> pd.DataFrame:

@@ -15,6 +15,7 @@ from ratewright.operators.sampling import draw_sample
 from ratewright.operators.scenarios import base_multiplier, portfolio_by_scenario
 from ratewright.operators.scoring import score
 from ratewright.plans import calculator, pricing_run
+from ratewright.plans.layout import Layout
 from ratewright.plans.pricing_run import parse_sample_size, run_pricing
 from ratewright.plans.results import read_report, read_summary
 from ratewright.sources.text_files import read_csv
@@ -96,7 +97,7 @@ def test_a_run_that_dies_while_reporting_resumes_without_fitting(
     assert [layout.store(name).latest().number for name in ("results", "quotes")] == [0, 0]
 
     monkeypatch.setattr(pricing_run, "fit_with_summaries", fail)
-    monkeypatch.setattr(pricing_run, "build_model_points", fail)
+    monkeypatch.setattr(Layout, "read_book", fail)
     for _ in range(2):
         results = run_pricing(odd_book.spark, layout.root, "FULL", resume=True)
         assert results.number == 1
@@ -112,7 +113,7 @@ def test_a_sampled_run_replaces_the_full_one_and_still_checks_the_whole_input(pl
     spark, layout = plain_book.spark, write_inputs(plain_book, tmp_path)
     run_pricing(spark, layout.root, "full", stop_after="prepared")
     results = run_pricing(spark, layout.root, "2000")
-    sample = draw_sample(plain_book.model_points(), 2000)
+    sample = draw_sample(plain_book["policies"], plain_book["claims"], 2000)
     assert_same_rows(read_csv(spark, results.path("model_points"), sample.schema), sample)
     assert read_summary(results).first().rows_modelled == 2000
     checks = by_key(read_report(results, "qa_report"), "check_name")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ratewright.operators.quotes import daily_quotes, price_quotes
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.queries.duckdb_sql import duckdb_sql
+from ratewright.session import STATE_ON_DISK
 from ratewright.sources.filesystem import FileSystem
 from ratewright.streaming import claims, experience, policies, quotes
 from ratewright.streaming.plumbing import Destination, read_stream
@@ -81,8 +82,10 @@ def test_policies_are_scored_as_in_the_batch(odd_book, feed):
     assert_same_rows(scored, odd_book.priced().select(scored.columns))
 
 
-def test_running_losses(odd_book, feed):
-    totals = claims.read_claim_rollup(odd_book.spark, feed(claims.start_claim_rollup, "claims"))
+@pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["heap", "disk"])
+def test_running_losses(odd_book, feed, state_store):
+    with settings(odd_book.spark, state_store):
+        totals = claims.read_claim_rollup(odd_book.spark, feed(claims.start_claim_rollup, "claims"))
     rollup = totals.selectExpr("policy_id", "claim_rows", "net_amount AS claim_amount")
     assert_same_rows(rollup, run_duckdb(duckdb_sql("claim_rollup"), odd_book.data_dir))
     rows = to_pandas(totals)
