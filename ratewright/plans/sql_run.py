@@ -74,10 +74,13 @@ def _store_tables(layout: Layout) -> Version:
     policies, claims = layout.read_book()
     store = layout.store("database")
     with store.commit() as draft:
-        policies = draft.replace("raw_policies", without_nan(policies))
-        claims = draft.replace("raw_claims", without_nan(claims))
-        rollup = draft.replace("claim_rollup_sql", roll_up_capped_claims(claims))
-        draft.replace("model_points_sql", join_capped_claims(policies, rollup))
+        run_together(
+            layout.spark,
+            partial(draft.replace, "raw_claims", without_nan(claims)),
+            partial(draft.replace, "raw_policies", without_nan(policies)),
+        )
+        rollup = draft.replace("claim_rollup_sql", roll_up_capped_claims(draft.read("raw_claims")))
+        draft.replace("model_points_sql", join_capped_claims(draft.read("raw_policies"), rollup))
     return store.latest()
 
 

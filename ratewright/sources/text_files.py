@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from ratewright.functions.csv_text import unless_missing
+from ratewright.sources.filesystem import FileSystem
 
 # Other spellings of the input columns, as used by the public motor liability data sets.
 HEADER_ALIASES = {
@@ -35,6 +36,8 @@ _DIALECT = {
 # An empty field always reads as null. Naming a mark that never occurs keeps "" as empty text.
 _READ_OPTIONS = {**_DIALECT, "nullValue": "\0null\0", "enforceSchema": False, "mode": "FAILFAST"}
 
+_SMALL_FILE_BYTES = 512 * 1024**2
+
 
 def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write a new folder of CSV files, with a subfolder for each value of ``split_by``."""
@@ -55,7 +58,7 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
     column, a malformed line or a word in place of a number is an error; files of unknown quality
     go through the ingestion jobs instead, which quarantine such lines.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=_spans_lines(spark, path))
+    text = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=_read_unsplit(spark, path))
     text = text.toDF(*(HEADER_ALIASES.get(name, name) for name in text.columns))
     if missing := [name for name in schema.names if name not in text.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
@@ -72,14 +75,18 @@ def read_json_object(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether any record has a line break inside quotes.
+def _read_unsplit(spark: SparkSession, path: str) -> bool:
+    """Whether to give each file to one task, as a line break inside quotes requires.
 
-    Spark reads such a file in one task, however large it is. A scan for an open quote costs a
-    fraction of the parse, and lets all other files be split.
+    With many small files that costs nothing. Otherwise a scan for an open quote, at a fraction of
+    the cost of parsing, shows whether the files can be split.
     """
+    lines = spark.read.text(path)
+    many = FileSystem(spark, path).count_entries(path) > spark.sparkContext.defaultParallelism
+    if many and lines.where(f"_metadata.file_size > {_SMALL_FILE_BYTES}").isEmpty():
+        return True
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
 
 
 def _typed(name: str, data_type: DataType) -> Column:
