@@ -110,7 +110,11 @@ def compress(
         measures.append(F.expr(f"double(sum({weighted_response})) AS {target.name}_response"))
     keys = {"cell": design.cell(), "group": F.lit(0) if group is None else group}
     covered = points.where(design.covers()).withColumns(keys)
-    return materialize(covered.groupBy(*keys, *design.numerics).agg(*measures), "fit")
+    rows = materialize(covered.groupBy(*keys, *design.numerics).agg(*measures), "fit")
+    # No finite coefficient can fit an infinite predictor.
+    for name in design.numerics:
+        rows = rows.where(F.abs(name) < math.inf)
+    return rows
 
 
 def fit_compressed(

@@ -19,6 +19,7 @@ MAX_ITERATIONS = 100
 FINAL_STEP = 1e-6
 # Without a finite optimum the steps never shrink, but the loss that is left to gain does.
 _FINAL_GAIN = 1e-12
+# A step may be longer than this only if one of half its length has just succeeded.
 _LONGEST_STEP = 5.0
 _ROUNDING_NOISE = 1e-12
 # A direction with less than this share of the greatest curvature counts as confounded.
@@ -40,7 +41,7 @@ def derivatives(
     eta = x @ coefficients
     with np.errstate(over="ignore", invalid="ignore"):
         expected = weight * np.exp((2 - power) * eta)
-        observed = weighted_response * np.exp((1 - power) * eta)
+        observed = np.where(weighted_response > 0, weighted_response * np.exp((1 - power) * eta), 0)
         cost = weight @ eta if power == 2 else expected.sum() / (2 - power)
         reward = weighted_response @ eta if power == 1 else observed.sum() / (1 - power)
         root = x * np.sqrt((2 - power) * expected + (power - 1) * observed)[:, None]
@@ -80,7 +81,8 @@ class Search:
         step = -invert(evaluation[np.ix_(self.free, self.free)]) @ gradient
         length = np.abs(step).max(initial=0)
         self.loss = float(loss)
-        self.step = step * _LONGEST_STEP / max(length, _LONGEST_STEP)
+        limit = max(_LONGEST_STEP, 2 * np.abs(self.step).max(initial=0))
+        self.step = step * limit / max(length, limit)
         self.coefficients[self.free] += self.step
         self.converged = bool(length < final_step or -gradient @ step < _FINAL_GAIN)
 

@@ -15,13 +15,12 @@ from tests.books import write_empty_book, write_odd_book
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        4,
+        2,
         {
             "spark.driver.memory": "3g",
-            # On tables this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": (
-                "-Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-            ),
+            "spark.driver.extraJavaOptions": "-Xmn384m",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
