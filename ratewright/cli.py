@@ -27,7 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else cluster_session()
-    result = options.job(spark, options)
+    try:
+        result = options.job(spark, options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"ratewright: {error}") from error
     if result is not None:
         result.show(_SHOWN_ROWS, truncate=40)
 

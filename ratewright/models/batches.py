@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import ratewright
+from ratewright.session import overridden
 
 # Send task functions along with their code, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(ratewright)
@@ -19,6 +20,10 @@ cloudpickle.register_pickle_by_value(ratewright)
 # Up to this many partial sums (48 MB) are collected directly; more are first added up in Spark.
 MAX_COLLECTED_VALUES = 4_000_000
 
+# Measuring a batch after every row takes three quarters of a pass. These rows hold a few numbers
+# each, so the limit on their count is enough.
+_NO_BYTE_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 Batch = dict[str, np.ndarray]
 
 
@@ -30,7 +35,7 @@ def to_numpy(rows: pa.RecordBatch | pa.Table) -> Batch:
 def sum_batches(
     rows: DataFrame, summarise: Callable[[Batch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up ``summarise(batch)``, an array of ``shape``, over all Arrow batches of ``rows``."""
+    """Add up ``summarise(batch)``, an array of ``shape``, over the batches of numeric ``rows``."""
     size = math.prod(shape)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +48,8 @@ def sum_batches(
     partials = rows.mapInArrow(sum_partition, "slot int, value double")
     if size * rows.rdd.getNumPartitions() > MAX_COLLECTED_VALUES:
         partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    collected = to_numpy(partials.toArrow())
+    with overridden(rows.sparkSession, _NO_BYTE_LIMIT):
+        collected = to_numpy(partials.toArrow())
     result = np.zeros(size)
     np.add.at(result, collected["slot"], collected["value"])
     return result.reshape(shape)

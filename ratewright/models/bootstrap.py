@@ -79,8 +79,7 @@ def factor_intervals(
 
 def _relativities(points: DataFrame, fits: Sequence[FittedGlm], books: np.ndarray) -> np.ndarray:
     """The one-way relativity of each level in each resampled book, NaN where it has no rows."""
-    terms = _REPORT_DESIGN.terms
-    coefficients = np.array([[fit.coefficients.get(term, 0.0) for fit in fits] for term in terms])
+    coefficients = np.column_stack([_REPORT_DESIGN.vector(fit.coefficients) for fit in fits])
 
     def summarise(batch: Batch) -> np.ndarray:
         x = _REPORT_DESIGN.matrix(batch)
@@ -94,7 +93,7 @@ def _relativities(points: DataFrame, fits: Sequence[FittedGlm], books: np.ndarra
         .fillna(_NO_BAND, [DENSITY.name])
         .select(_REPORT_DESIGN.cell().alias("cell"), "log_density", "exposure", "group")
     )
-    premium, exposure = sum_batches(rows, summarise, (2, len(terms), len(books)))
+    premium, exposure = sum_batches(rows, summarise, (2, len(_REPORT_DESIGN.terms), len(books)))
     means = premium / np.where(exposure > 0, exposure, np.nan)
     return means / means[0]
 

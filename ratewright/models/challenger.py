@@ -85,7 +85,11 @@ class Table:
         return math.prod(self.shape)
 
     def cells(self, batch: Batch) -> np.ndarray:
-        return np.ravel_multi_index([batch[axis.name] for axis in self.axes], self.shape)
+        """The number of each row's cell, in row-major order."""
+        number = np.int64(0)
+        for axis in self.axes:
+            number = number * len(axis.labels) + batch[axis.name]
+        return number
 
 
 @dataclass(frozen=True)
@@ -112,7 +116,9 @@ class Challenger:
     def predict(self, points: DataFrame) -> DataFrame:
         """The ratable rows with their bins, ``glm_frequency`` and ``challenger_frequency``."""
         start = f"greatest(glm_frequency, {literal(_LOWEST_START * self.tariff.null_mean)})"
-        corrected = " * ".join([start, *(c.expression() for c in self.corrections)])
+        factors = ", ".join([start, *(correction.expression() for correction in self.corrections)])
+        # Unlike a written-out product, a fold can't grow into a method too long to compile.
+        corrected = f"reduce(array({factors}), 1D, (product, factor) -> product * factor)"
         return (
             points.where(TARIFF_DESIGN.covers())
             .withColumns({axis.name: number.cast("int") for axis, number in self.bins.items()})

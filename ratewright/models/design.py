@@ -46,6 +46,10 @@ class Design:
         """Where the terms of one predictor stand in ``terms``."""
         return [i for i, term in enumerate(self.terms) if term.partition("=")[0] == predictor]
 
+    def vector(self, coefficients: Coefficients) -> np.ndarray:
+        """The coefficients in the order of ``terms``."""
+        return np.array([coefficients.get(term, 0.0) for term in self.terms])
+
     def covers(self) -> Column:
         """A filter for the rows with a level of every factor and a value of every numeric."""
         present = [f"{name} IS NOT NULL" for name in self.numerics]

@@ -143,7 +143,8 @@ def _term_totals(rows: DataFrame, glms: Sequence[Glm], design: Design) -> np.nda
     """For each model, the total weight and weighted response of the book and of each level."""
 
     def summarise(batch: Batch) -> np.ndarray:
-        return np.array([glm.observations(batch) for glm in glms]) @ design.matrix(batch)
+        x = design.matrix(batch)
+        return np.array([glm.observations(batch) @ x for glm in glms])
 
     return sum_batches(rows, summarise, (len(glms), 2, len(design.terms)))
 

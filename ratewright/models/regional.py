@@ -62,8 +62,8 @@ def fit_by_region(points: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> Da
     )
     small_cells = join_groups(cells, slots, ["region_code"], "left_anti")
     small_fits = small_cells.groupBy("region_code").applyInArrow(_fit_in_task, REGIONAL_FITS)
-    large_fits = _fit_across_tasks(join_groups(cells, slots, ["region_code"]), large)
-    return small_fits.unionByName(large_fits)
+    large_cells = join_groups(cells, slots, ["region_code"]).drop("region_code")
+    return small_fits.unionByName(_fit_across_tasks(large_cells, large))
 
 
 def _fit_in_task(cells: pa.Table) -> pa.Table:

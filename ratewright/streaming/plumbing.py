@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratewright.session import overridden
 from ratewright.sources.schemas import TABLES
 from ratewright.sources.store import Draft, Store
 
@@ -27,14 +28,18 @@ class Destination:
     """The folder for a stream's results and its checkpoint, and how often the stream runs.
 
     Without an ``interval`` such as ``"1 minute"``, it works off what has arrived and stops.
+    ``state_partitions`` replaces the session's number of shuffle partitions, which is usually sized
+    for batch jobs on the whole book. The first start fixes it for the life of the checkpoint.
     """
 
     root: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append ``rows`` to Parquet files. Spark's file log hides those of a failed batch."""
-        return self._start(rows.writeStream.format("parquet").option("path", f"{self.root}/rows"))
+        writer = rows.writeStream.format("parquet").option("path", f"{self.root}/rows")
+        return self._start(rows.sparkSession, writer)
 
     def appended(self, spark: SparkSession) -> DataFrame:
         """All that ``append`` has committed."""
@@ -61,12 +66,16 @@ class Destination:
             with store.commit(batch_id=batch_id) as draft:
                 apply(draft, batch)
 
-        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(commit))
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
+        return self._start(rows.sparkSession, writer)
 
     def store(self, spark: SparkSession) -> Store:
         """The store that ``commit_batches`` writes to."""
         return Store(spark, f"{self.root}/tables")
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        # A query keeps the settings that it was started with.
+        with overridden(spark, partitions if self.state_partitions else {}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")

@@ -16,6 +16,7 @@ from ratewright.plans.ingestion import (
     load_policy_files,
 )
 from ratewright.queries import deliveries
+from ratewright.session import overridden
 from ratewright.sources.delivered_files import read_delivered_lines
 from ratewright.sources.schemas import (
     BIGINT,
@@ -29,7 +30,7 @@ from ratewright.sources.schemas import (
 )
 from ratewright.sources.store import Store
 from ratewright.sources.tables import small_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 CLAIM_HEADER = "policy_id,claim_amount"
 EVERY_TYPE = schema_of(id=BIGINT, age=INT, amount=DOUBLE, name=STRING)
@@ -215,7 +216,7 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
     files = {"a.csv": [f"line {n}" * (n % 7) for n in range(1, 500)], "b.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_delivered_lines(spark, str(tmp_path)).collect()
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted((row.file_name, row.line_no, row.line_text) for row in rows) == expected

@@ -6,7 +6,8 @@ from ratewright.operators.lift import gini, lift
 from ratewright.operators.scoring import score
 from ratewright.queries import pricing
 from ratewright.queries.duckdb_sql import duckdb_sql
-from tests.support import assert_same_rows, run_duckdb, settings
+from ratewright.session import overridden
+from tests.support import assert_same_rows, run_duckdb
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 FLAT_MODELS = {"frequency": {}, "severity": {}, "pure_premium": {}}
@@ -22,7 +23,7 @@ def test_deciles(spark, expected):
 
 def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):
     rows = spark.range(0, 9000, numPartitions=12).selectExpr("IF(id % 10 = 0, id, 4444) AS value")
-    with settings(spark, MANY_RANGES):
+    with overridden(spark, MANY_RANGES):
         numbered = ranking.number_rows(rows, ["value"], "place")
     values = sorted(row.value for row in rows.collect())
     assert sorted((r.place, r.value) for r in numbered.collect()) == list(enumerate(values, 1))
@@ -33,14 +34,14 @@ def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):
 @pytest.mark.parametrize("query", [pricing.lift_table, pricing.lift_by_region])
 def test_lift_is_the_same_when_ties_are_ranked_across_tasks(odd_book, monkeypatch, query):
     monkeypatch.setattr(ranking, "ROWS_PER_TASK", 5)
-    with settings(odd_book.spark, MANY_RANGES):
+    with overridden(odd_book.spark, MANY_RANGES):
         result = query(odd_book.spark, odd_book.data_dir)
         assert_same_rows(result, run_duckdb(duckdb_sql(query.__name__), odd_book.data_dir))
 
 
 @pytest.mark.parametrize("query", [pricing.risk_deciles, pricing.model_gini])
 def test_ranges_join_up_seamlessly(odd_book, query):
-    with settings(odd_book.spark, MANY_RANGES | {"spark.sql.shuffle.partitions": "13"}):
+    with overridden(odd_book.spark, MANY_RANGES | {"spark.sql.shuffle.partitions": "13"}):
         result = query(odd_book.spark, odd_book.data_dir)
         assert_same_rows(result, run_duckdb(duckdb_sql(query.__name__), odd_book.data_dir))
 

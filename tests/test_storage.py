@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from ratewright.functions.literals import literal
+from ratewright.session import overridden
 from ratewright.sources import store as store_module
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.model_store import load_models
@@ -23,7 +24,7 @@ from ratewright.sources.text_files import (
 )
 from ratewright.sources.workspace import materialize, shared_folder
 from tests.books import ODD_TEXTS, claims
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 TEXT_AND_NUMBER = schema_of(text=STRING, number=DOUBLE)
 
@@ -116,7 +117,7 @@ def test_an_extract_is_read_by_column_name(spark, tmp_path):
 def test_a_large_extract_is_split_between_tasks(spark, tmp_path):
     path = tmp_path / "claims.csv"
     path.write_text("policy_id,claim_amount\n" + '"1","2.5"\n' * 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_extract(spark, str(path), CLAIMS)
         assert rows.rdd.getNumPartitions() > 1 and rows.collect() == [(1, 2.5)] * 1000
 

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from ratewright.operators.quotes import daily_quotes, price_quotes
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.queries.duckdb_sql import duckdb_sql
-from ratewright.session import STATE_ON_DISK
+from ratewright.session import STATE_ON_DISK, overridden
 from ratewright.sources.filesystem import FileSystem
 from ratewright.streaming import claims, experience, policies, quotes
 from ratewright.streaming.plumbing import Destination, read_stream
-from tests.support import assert_same_rows, run_duckdb, settings, to_pandas
+from tests.support import assert_same_rows, run_duckdb, to_pandas
 
 
 @pytest.fixture
@@ -67,7 +67,7 @@ def test_daily_quotes_do_not_depend_on_the_time_zone(odd_book, feed):
     def start(requests, to):
         return quotes.start_daily_quotes(requests, odd_book["tariff_factors"], to)
 
-    with settings(odd_book.spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with overridden(odd_book.spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         days = quotes.read_daily_quotes(odd_book.spark, feed(start, "quote_requests"))
     priced = price_quotes(odd_book["quote_requests"], odd_book["tariff_factors"])
     assert_same_rows(days, daily_quotes(priced))
@@ -84,7 +84,7 @@ def test_policies_are_scored_as_in_the_batch(odd_book, feed):
 
 @pytest.mark.parametrize("state_store", [{}, STATE_ON_DISK], ids=["heap", "disk"])
 def test_running_losses(odd_book, feed, state_store):
-    with settings(odd_book.spark, state_store):
+    with overridden(odd_book.spark, state_store):
         totals = claims.read_claim_rollup(odd_book.spark, feed(claims.start_claim_rollup, "claims"))
     rollup = totals.selectExpr("policy_id", "claim_rows", "net_amount AS claim_amount")
     assert_same_rows(rollup, run_duckdb(duckdb_sql("claim_rollup"), odd_book.data_dir))
