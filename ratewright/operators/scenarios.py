@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from ratewright.functions.literals import literal
 from ratewright.functions.numeric import ratio, sums, weighted_mean
 from ratewright.functions.premiums import loaded, trended
 from ratewright.operators.model_points import is_ratable
+from ratewright.operators.ranking import number_rows
 from ratewright.operators.reshaping import without_nan
 from ratewright.settings import BASE_SCENARIO, SEGMENT_KEYS
 
-# Scenarios are written by hand. Their multipliers become constants of the plan, up to this many.
-MAX_SCENARIOS = 10_000
+# Up to this many scenarios become constants of a plan; more are joined.
+MAX_INLINE_SCENARIOS = 1_000
 
 
 def with_multipliers(scenarios: DataFrame) -> DataFrame:
@@ -25,27 +26,24 @@ def with_multipliers(scenarios: DataFrame) -> DataFrame:
     )
 
 
-def scenario_multipliers(scenarios: DataFrame) -> dict[str, float]:
-    """The multipliers of the usable scenarios by name. The base scenario must be among them."""
-    usable = with_multipliers(scenarios).where("multiplier IS NOT NULL")
-    rows = usable.select("scenario", "multiplier").take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios; run them in several sets")
-    multipliers = dict(rows)
-    if BASE_SCENARIO not in multipliers:
-        raise ValueError(f"there is no scenario '{BASE_SCENARIO}' with usable loadings")
-    return multipliers
-
-
 def base_multiplier(scenarios: DataFrame) -> float:
     """The multiplier behind every policy's technical premium. Fails if there is none."""
-    return scenario_multipliers(scenarios.where(F.col("scenario") == BASE_SCENARIO))[BASE_SCENARIO]
+    base = _usable(scenarios).where(F.col("scenario") == BASE_SCENARIO).first()
+    if base is None:
+        raise ValueError(f"there is no scenario '{BASE_SCENARIO}' with usable loadings")
+    return base.multiplier
 
 
-def under_each_scenario(rows: DataFrame, multipliers: Mapping[str, float]) -> DataFrame:
-    """Each row once per scenario, with ``scenario`` and ``multiplier``; there is no join."""
-    constants = F.create_map(*(F.lit(value) for pair in multipliers.items() for value in pair))
-    return rows.select("*", F.explode(constants).alias("scenario", "multiplier"))
+def under_each_scenario(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each row once for each usable scenario, with its ``scenario`` and ``multiplier``."""
+    usable = _usable(scenarios)
+    listed = usable.take(MAX_INLINE_SCENARIOS + 1)
+    if len(listed) <= MAX_INLINE_SCENARIOS:
+        constants = F.create_map(*(F.lit(value) for pair in listed for value in pair))
+        return rows.select("*", F.explode(constants).alias("scenario", "multiplier"))
+    numbered = number_rows(usable, ["scenario"], "_number")
+    copies = rows.withColumn("_number", F.expr(f"explode(sequence(1L, {numbered.count()}))"))
+    return copies.join(numbered, "_number").drop("_number")
 
 
 def portfolio_by_scenario(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -72,12 +70,12 @@ def segments_by_scenario(
     scored: DataFrame, scenarios: DataFrame, keys: Sequence[str] = SEGMENT_KEYS
 ) -> DataFrame:
     """The premium need and implied loss ratio of each segment under each usable scenario."""
-    multipliers = scenario_multipliers(scenarios)
+    base = literal(base_multiplier(scenarios))
     expected_loss = F.expr("sum(exposure * selected_pure_premium) AS expected_loss")
     ratable = scored.where(is_ratable())
     segments = ratable.groupBy(*keys).agg(*sums("exposure", "claim_amount"), expected_loss)
     return (
-        under_each_scenario(segments, multipliers)
+        under_each_scenario(segments, scenarios)
         .withColumn("premium_total", F.expr("expected_loss * multiplier"))
         .select(
             "scenario",
@@ -85,7 +83,11 @@ def segments_by_scenario(
             "exposure",
             "premium_total",
             ratio("premium_total", "exposure").alias("technical_premium"),
-            ratio("multiplier", literal(multipliers[BASE_SCENARIO])).alias("ratio_to_base"),
+            ratio("multiplier", base).alias("ratio_to_base"),
             ratio("claim_amount", "premium_total").alias("loss_ratio"),
         )
     )
+
+
+def _usable(scenarios: DataFrame) -> DataFrame:
+    return with_multipliers(scenarios).select("scenario", "multiplier").dropna()

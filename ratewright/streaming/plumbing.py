@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratewright.session import overridden
+from ratewright.sources.filesystem import FileSystem
 from ratewright.sources.schemas import TABLES
 from ratewright.sources.store import Draft, Store
 
@@ -56,14 +57,16 @@ class Destination:
         store = self.store(rows.sparkSession)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            applied = store.latest().notes.get("batch_id", -1)
-            if batch_id < applied:
-                raise RuntimeError(f"the checkpoint in {self.root} is older than the results")
+            stream = FileSystem(store.spark, self.root).read_text(f"{self._checkpoint}/metadata")
+            notes = store.latest().notes
+            applied = notes.get("batch_id", -1)
+            if batch_id < applied or notes.get("stream", stream) != stream:
+                raise RuntimeError(f"the results in {self.root} come from another checkpoint")
             if batch_id == applied:
                 # The batch still has to run, or its operators would not save their state.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.commit(batch_id=batch_id) as draft:
+            with store.commit(stream=stream, batch_id=batch_id) as draft:
                 apply(draft, batch)
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
@@ -73,9 +76,13 @@ class Destination:
         """The store that ``commit_batches`` writes to."""
         return Store(spark, f"{self.root}/tables")
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
         # A query keeps the settings that it was started with.
         with overridden(spark, partitions if self.state_partitions else {}):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)

@@ -2,6 +2,7 @@ import pytest
 import yaml
 
 from ratewright.operators.scenarios import base_multiplier
+from ratewright.queries.catalog import QUERIES
 from ratewright.queries.duckdb_sql import duckdb_sql
 from ratewright.sources.scenario_file import read_scenario_file
 from tests.support import assert_same_rows, by_key, run_duckdb
@@ -55,3 +56,10 @@ def test_a_faulty_file_is_an_error(read, text, message):
 def test_scoring_needs_the_base_scenario(plain_book):
     with pytest.raises(ValueError, match="no scenario 'base'"):
         base_multiplier(plain_book["scenarios"].where("scenario <> 'base'"))
+
+
+@pytest.mark.parametrize("name", ["scenario_segment_premiums", "quote_scenario_sensitivity"])
+def test_a_long_list_of_scenarios_is_joined_with_the_same_result(plain_book, monkeypatch, name):
+    monkeypatch.setattr("ratewright.operators.scenarios.MAX_INLINE_SCENARIOS", 3)
+    result = QUERIES[name](plain_book.spark, plain_book.data_dir)
+    assert_same_rows(result, run_duckdb(duckdb_sql(name), plain_book.data_dir))

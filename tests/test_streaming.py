@@ -1,5 +1,6 @@
 """Each stream ends up with the batch result, across restarts and replayed batches."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,41 +11,34 @@ from ratewright.operators.quotes import daily_quotes, price_quotes
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.queries.duckdb_sql import duckdb_sql
 from ratewright.session import STATE_ON_DISK, overridden
-from ratewright.sources.filesystem import FileSystem
 from ratewright.streaming import claims, experience, policies, quotes
 from ratewright.streaming.plumbing import Destination, read_stream
 from tests.support import assert_same_rows, run_duckdb, to_pandas
 
 
 @pytest.fixture
-def feed(odd_book, tmp_path, monkeypatch):
+def feed(odd_book, tmp_path):
     """Run a job over tables that arrive in three parts, the last two after a restart.
 
-    With ``crash``, the job also dies once between committing a batch and telling Spark so.
+    The first batch is replayed, as if the job had died between writing it and telling Spark so.
     """
-    destination = Destination(str(tmp_path / "out"))
-    rename = FileSystem.rename_if_free
-
-    def commit_and_die(*arguments):
-        rename(*arguments)
-        raise InterruptedError("made to fail by the test")
+    destination = Destination(str(tmp_path / "out"), state_partitions=2)
 
     def deliver(name, part):
         table = pq.read_table(Path(odd_book.data_dir) / f"{name}.parquet")
         (tmp_path / name).mkdir(exist_ok=True)
         pq.write_table(table[part::3], tmp_path / name / f"{part}.parquet")
 
-    def run(start, *tables, crash=True):
+    def run(start, *tables):
         def work_off():
             streams = [read_stream(odd_book.spark, str(tmp_path / t), t, 1) for t in tables]
             start(*streams, destination).awaitTermination()
 
         for name in tables:
             deliver(name, 0)
-        if crash:
-            with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-                broken.setattr(FileSystem, "rename_if_free", commit_and_die)
-                work_off()
+        work_off()
+        for acknowledgement in (tmp_path / "out/checkpoint/commits").iterdir():
+            acknowledgement.unlink()
         work_off()
         for name in tables:
             deliver(name, 1)
@@ -59,7 +53,7 @@ def test_quotes_are_priced_once(odd_book, feed):
     def start(requests, to):
         return quotes.start_quote_pricing(requests, odd_book["tariff_factors"], to)
 
-    priced = feed(start, "quote_requests", crash=False).appended(odd_book.spark)
+    priced = feed(start, "quote_requests").appended(odd_book.spark)
     assert_same_rows(priced, run_duckdb(duckdb_sql("quote_premiums"), odd_book.data_dir))
 
 
@@ -78,7 +72,7 @@ def test_policies_are_scored_as_in_the_batch(odd_book, feed):
         multiplier = base_multiplier(odd_book["scenarios"])
         return policies.start_policy_scoring(records, odd_book.models(), multiplier, to)
 
-    scored = feed(start, "policies", crash=False).appended(odd_book.spark)
+    scored = feed(start, "policies").appended(odd_book.spark)
     assert_same_rows(scored, odd_book.priced().select(scored.columns))
 
 
@@ -93,6 +87,14 @@ def test_running_losses(odd_book, feed, state_store):
     assert rows["at_cap"].equals(rows["net_amount"] >= 200_000) and rows["at_cap"].any()
 
 
+def test_results_are_not_continued_from_a_new_checkpoint(spark, feed, tmp_path):
+    destination = feed(claims.start_claim_rollup, "claims")
+    shutil.copytree(f"{destination.root}/tables", tmp_path / "copy/tables")
+    stream = read_stream(spark, str(tmp_path / "claims"), "claims")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        claims.start_claim_rollup(stream, Destination(str(tmp_path / "copy"))).awaitTermination()
+
+
 def test_daily_claim_checks(odd_book, feed):
     def start(notices, to):
         return claims.start_claim_checks(notices, odd_book["policies"], to)
