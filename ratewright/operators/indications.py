@@ -7,7 +7,6 @@ of them, so a job that writes many reports scans the book once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,17 +14,10 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import ratio, sums, total, weighted_mean
-from ratewright.operators.ranking import largest_first, top_rows
+from ratewright.operators.ranking import largest_first, number_short_report
 from ratewright.operators.reshaping import LEVEL_KEYS, by_level
 from ratewright.operators.scoring import PREDICTIONS
-from ratewright.settings import (
-    AREA,
-    DRIV_AGE,
-    RATING_COLUMNS,
-    SEGMENT_KEYS,
-    VEH_POWER,
-    RatingVariable,
-)
+from ratewright.settings import AREA, DRIV_AGE, RATING_COLUMNS, SEGMENT_KEYS, RatingVariable
 
 SUMMARY_NOTE = (
     "The book holds no charged premiums. The technical premium comes from the models"
@@ -93,12 +85,14 @@ def largest_segments(
     scored: DataFrame, keys: Sequence[str], count: int = TOP_SEGMENTS
 ) -> DataFrame:
     """The ``count`` segments with the most exposure, numbered in ``sort_position``."""
-    return top_rows(summarise_segments(scored, keys), largest_first("exposure", keys), count)
+    order = largest_first("exposure", keys)
+    return number_short_report(summarise_segments(scored, keys).orderBy(*order).limit(count), order)
 
 
 def indicate_segments(scored: DataFrame) -> DataFrame:
-    """All segments by driver age band, area and power band, largest first."""
-    return largest_segments(scored, SEGMENT_KEYS, _possible_groups(DRIV_AGE, AREA, VEH_POWER))
+    """All segments by age band, area and power band, largest first; there are at most 336."""
+    segments = summarise_segments(scored, SEGMENT_KEYS)
+    return number_short_report(segments, largest_first("exposure", SEGMENT_KEYS))
 
 
 def one_way_relativities(scored: DataFrame, measures: Sequence[str] = FACTOR_MEASURES) -> DataFrame:
@@ -142,12 +136,7 @@ def age_chart(scored: DataFrame) -> DataFrame:
 def _chart(scored: DataFrame, variable: RatingVariable, measures: Sequence[str]) -> DataFrame:
     levels = summarise_segments(scored, [variable.name], measures)
     natural_order = F.expr(f"array_position({literal(variable.levels)}, {variable.name})")
-    return top_rows(levels, [natural_order.asc_nulls_last()], _possible_groups(variable))
-
-
-def _possible_groups(*variables: RatingVariable) -> int:
-    """Each variable is one of its levels or null."""
-    return math.prod(len(variable.levels) + 1 for variable in variables)
+    return number_short_report(levels, [natural_order.asc_nulls_last()])
 
 
 def _policy_count(scored: DataFrame) -> Column:

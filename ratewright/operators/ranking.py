@@ -89,7 +89,6 @@ def with_sort_position(report: DataFrame, order: Order) -> DataFrame:
     return numbered.withColumn("sort_position", F.expr("int(sort_position)"))
 
 
-def top_rows(report: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows, numbered in ``sort_position``. The window sees only those."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return report.orderBy(*order).limit(count).withColumn("sort_position", position)
+def number_short_report(report: DataFrame, order: Order) -> DataFrame:
+    """The same in one task, for a report whose length the tariff or a limit bounds."""
+    return report.withColumn("sort_position", F.row_number().over(Window.orderBy(*order)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +27,13 @@ def compare_rules(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) ->
     Records have no unique key to join on, so both sets of rules are applied to the same row.
     """
     model, database = modelling_rules(caps), database_rules(caps)
-    # Where both sets of rules give a level at all, it is the same one.
-    same_levels = [model[v.name].isNull() == F.isnull(v.name) for v in LISTED_VARIABLES] + [
-        F.expr(has_level(banding)).eqNullSafe(True) == (database[banding.name] != UNKNOWN_LEVEL)
-        for banding in BANDINGS
-    ]
     gaps = {name: F.abs(model[name] - database[name]) for name in ("claim_amount", "frequency")}
     amounts = {"amount_model": model["claim_amount"], "amount_sql": database["claim_amount"]}
     flags = {
         "amount_differs": gaps["claim_amount"] > AMOUNT_TOLERANCE,
         "exposure_differs": model["exposure"] != database["exposure"],
         "frequency_differs": gaps["frequency"] > FREQUENCY_TOLERANCE,
-        "levels_differ": ~reduce(and_, same_levels),
+        "levels_differ": _levels_differ(model, database),
     }
     losses = totals_per_policy(claims, net_amount(), *capped_amounts(caps))
     compared = look_up(exposed(policies), losses).withColumns({**amounts, **flags})
@@ -64,3 +59,12 @@ def reconcile_losses(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS)
         .withColumn("points", F.expr("IF(policy_id IS NULL, 0, exposed_rows)"))
         .agg(*(total(amount).alias(name) for name, amount in steps.items()))
     )
+
+
+def _levels_differ(model: dict[str, Column], database: dict[str, Column]) -> Column:
+    """Whether only one set of rules gives a variable a level; if both do, it is the same one."""
+    differences = [model[v.name].isNull() != F.isnull(v.name) for v in LISTED_VARIABLES]
+    for banding in BANDINGS:
+        banded = F.expr(f"({has_level(banding)}) IS TRUE")
+        differences.append(banded == (database[banding.name] == UNKNOWN_LEVEL))
+    return reduce(or_, differences)
