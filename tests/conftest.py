@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     session = local_session(
         2,
         {
+            # Two threads, and a second attempt for each task.
+            "spark.master": "local[2,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-Xmn384m",
             "spark.sql.shuffle.partitions": "4",
