@@ -57,6 +57,11 @@ class FileSystem:
         self._files.mkdirs(self._path(path))
         self._files.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder of ``create_temporary_folder`` early. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path(path)):
+            self._files.delete(self._path(path), True)
+
 
 def require_paths(spark: SparkSession, paths: list[str]) -> None:
     """Fail, naming every one of ``paths`` that does not exist."""

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.session import overridden
 from ratewright.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step's table is written, nothing reads the shuffle files of that step again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -39,7 +47,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage: after losing an executor, Spark rereads the table and not the book.
     """
-    spark = frame.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
+    return _written(frame, f"{work_folder(frame.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a function like ``materialize`` whose tables last only until the block ends.
+
+    They lie in a new folder that is made here, and that folder alone is removed.
+    """
+    folder = work_folder(spark, purpose)
+    try:
+        with overridden(spark, _FREE_SHUFFLE_FILES):
+            yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        FileSystem(spark, folder).remove_temporary_folder(folder)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
