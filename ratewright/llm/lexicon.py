@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -58,7 +58,9 @@ _HOMOGLYPHS = {alike: letter for letter, alikes in _LOOK_ALIKES.items() for alik
 # so a text that has any of them is read in each way.
 _STAND_INS = "03457891@$!"
 _READINGS = [
-    str.maketrans(_STAND_INS, f"oeastbg{one}{signs}") for signs in ("   ", "asi") for one in "il"
+    bytes.maketrans(_STAND_INS.encode(), f"oeastbg{one}{signs}".encode())
+    for signs in ("   ", "asi")
+    for one in "il"
 ]
 _NUMBER_OR_EXCLAMATION = re.compile(r"(?<![^ ])[0-9@$!]++(?![^ ])|(?<!!)!++(?![^ ])")
 
@@ -74,25 +76,24 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
 
-class Folding(dict):
-    """Folds case, accents, widths, homoglyphs and stand-ins; it learns each character once."""
+class Folding:
+    """Folds case, widths, homoglyphs and stand-ins, and drops invisible characters."""
 
-    def __missing__(self, point: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(point))
-        seen = (part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Cf"))
-        self[point] = "".join(
-            _HOMOGLYPHS.get(part, part.casefold()) if part.isalnum() or part in _STAND_INS else " "
-            for part in seen
-        )
-        return self[point]
+    def __init__(self) -> None:
+        self._plain, self._unaccented = _CharacterTable(_plain), _CharacterTable(_unaccented)
 
     def readings(self, text: str) -> list[list[str]]:
-        """The folded words of each way to read the text, the plainest way first."""
-        folded = text.translate(self)
-        if not any(sign in folded for sign in _STAND_INS):
-            return [folded.split()]
-        spelled = _NUMBER_OR_EXCLAMATION.sub(" ", folded)
-        return [way.split() for way in dict.fromkeys(map(spelled.translate, _READINGS))]
+        """The folded words of each way to read the text, the most literal way first.
+
+        An accent may be a disguise or may make another word, so both are tried.
+        """
+        ways = [unicodedata.normalize("NFC", text).translate(self._plain)]
+        if not ways[0].isascii():
+            ways.append(ways[0].translate(self._unaccented))
+        if any(sign in ways[0] for sign in _STAND_INS):
+            spelled = (_NUMBER_OR_EXCLAMATION.sub(" ", way).encode() for way in ways)
+            ways = [way.translate(table).decode() for way in spelled for table in _READINGS]
+        return [way.split() for way in dict.fromkeys(ways)]
 
 
 class Matcher:
@@ -123,5 +124,30 @@ class Matcher:
     def _hits(self, text: str) -> Counter[str]:
         found = [(end + 1 - size, end, term) for end, (size, term) in self._automaton.iter(text)]
         # Matches come in order of their ends, so a later exception reaches at least as far.
-        excused = {at: end for start, end, term in found if term is None for at in range(start, end)}
+        exceptions = (range(start, end) for start, end, term in found if term is None)
+        excused = {at: exception.stop for exception in exceptions for at in exception}
         return Counter(term for start, end, term in found if excused.get(start, -1) < end)
+
+
+class _CharacterTable(dict):
+    """A table for ``str.translate`` that works out each character when it first meets it."""
+
+    def __init__(self, replace: Callable[[str], str]) -> None:
+        self._replace = replace
+
+    def __missing__(self, point: int) -> str:
+        return self.setdefault(point, self._replace(chr(point)))
+
+
+def _plain(char: str) -> str:
+    parts = unicodedata.normalize("NFKC", char)
+    visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Cf"))
+    return "".join(
+        _HOMOGLYPHS.get(part, part.casefold()) if part.isalnum() or part in _STAND_INS else " "
+        for part in visible
+    )
+
+
+def _unaccented(char: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", char)
+    return _plain(base) if all(map(unicodedata.combining, marks)) else char

@@ -7,7 +7,7 @@ words. The length is padded a little, so that one word can't make a tiny text in
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,10 @@ MAX_TERMS = 20_000
 _STEM_LENGTHS = (4, 5)
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_WEIGHT = 0.01
-_PENALTY = 0.1
+# The prior standard deviation of a weight, for each toxic example that has the term.
+_PRIOR_SPREAD = 0.5
+# The chance that a text is toxic for a reason that no word shows.
+_BACKGROUND = 0.01
 _FITTING_STEPS = 300
 
 _MATCHES = "struct<n_words:bigint,weight:double,hits:map<string,bigint>>"
@@ -118,8 +121,7 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> list[str]:
         folding, in_all, in_toxic = Folding(), Counter(), Counter()
         for text, toxic in zip(piece["text"].to_pylist(), piece["toxic"].to_pylist(), strict=True):
             terms = set(folding.readings(text)[0])
-            stems = {word[:n] for n in _STEM_LENGTHS for word in terms if len(word) >= n}
-            terms.update(f"{stem}*" for stem in stems)
+            terms |= _stems(terms)
             in_all.update(terms)
             in_toxic.update(terms if toxic else ())
         return {
@@ -135,25 +137,42 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .where(f"toxic >= {_MIN_TOXIC_EXAMPLES} AND toxic > clean")
         .orderBy(F.expr("toxic / (clean + 1)").desc(), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    return _without_idle_stems(dict(ranked.select("term", "toxic").limit(max_terms).collect()))
+
+
+def _stems(words: Collection[str]) -> set[str]:
+    stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n}
+    return {f"{stem}*" for stem in stems}
+
+
+def _without_idle_stems(examples: dict[str, int]) -> list[str]:
+    """Drop a stem that finds no more toxic examples than one narrower term: it only adds risk."""
+    idle = {
+        stem
+        for term, count in examples.items()
+        for stem in _stems([term.removesuffix("*")])
+        if stem != term and examples.get(stem) == count
+    }
+    return [term for term in examples if term not in idle]
 
 
 def _fit_weights(in_toxic: pd.DataFrame, in_clean: dict[str, float]) -> dict[str, float]:
     """The weights, none negative, under which the scores best explain the labels.
 
     The likelihood is concave, and clean examples enter it only by each term's total rate. A weight
-    grows while it explains more of the toxic examples than it costs in clean ones and penalty.
+    grows while it explains more of the toxic examples than it costs in clean ones and in its normal
+    prior. That prior spreads weight over insults that occur together, and distrusts rare terms.
     """
     ordered = in_toxic.sort_values(["term", "doc_id"])
     example = pd.factorize(ordered["doc_id"])[0]
     term, terms = pd.factorize(ordered["term"])
     rate = ordered["rate"].to_numpy()
-    # A stem must earn its wider reach: where it only repeats a word, the word takes the weight.
-    cost = np.array([in_clean.get(t, 0) + _PENALTY * (1 + t.endswith("*")) for t in terms])
+    cost = np.array([in_clean.get(name, 0) for name in terms])
+    variance = (_PRIOR_SPREAD * np.bincount(term)) ** 2
     weights = np.full(len(terms), _MIN_WEIGHT)
     for _ in range(_FITTING_STEPS):
-        density = np.bincount(example, rate * weights[term]).clip(1e-9, 50)
+        density = np.minimum(np.bincount(example, rate * weights[term]) + _BACKGROUND, 50)
         gain = np.bincount(term, rate / np.expm1(density)[example])
-        weights = (weights * (gain / cost) ** 0.1).clip(1e-9)
+        weights = (weights * (gain / (cost + weights / variance)) ** 0.1).clip(1e-9)
     learned = zip(terms, weights.round(4).tolist(), strict=True)
     return {term: weight for term, weight in learned if weight > _MIN_WEIGHT}
