@@ -57,11 +57,16 @@ def parse(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
             level = level[~is_root]
 
 
+def run_names(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The symbols that stand for runs of two or more equal ones."""
+    return scramble(~scramble(symbols) + lengths.astype(np.uint64))
+
+
 def _without_runs(level: Level) -> Level:
     heads = np.flatnonzero((level.name != np.roll(level.name, 1)) | level.opens_text)
     lengths = np.diff(heads, append=len(level.name))
     runs, shrunk = np.flatnonzero(lengths > 1), level[heads]
-    shrunk.name[runs] = scramble(~scramble(shrunk.name[runs]) + lengths[runs].astype(np.uint64))
+    shrunk.name[runs] = run_names(shrunk.name[runs], lengths[runs])
     return shrunk
 
 
