@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from ratewright.functions.csv_text import unless_missing
-from ratewright.sources.filesystem import FileSystem
+from ratewright.operators.extra_columns import EXTRAS
+from ratewright.sources.csv_records import field_text, read_records
 
 # Other spellings of the input columns, as used by the public motor liability data sets.
 HEADER_ALIASES = {
@@ -36,8 +37,6 @@ _DIALECT = {
 # An empty field always reads as null. Naming a mark that never occurs keeps "" as empty text.
 _READ_OPTIONS = {**_DIALECT, "nullValue": "\0null\0", "enforceSchema": False, "mode": "FAILFAST"}
 
-_SMALL_FILE_BYTES = 512 * 1024**2
-
 
 def write_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write a new folder of CSV files, with a subfolder for each value of ``split_by``."""
@@ -51,18 +50,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, recursiveFileLookup=True)
 
 
-def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, schema: StructType, keep_extras: bool = False
+) -> DataFrame:
     """Read an input file, or a folder of files with one header, by column name.
 
-    Other columns are ignored, and whole numbers may come as ``12.0`` or ``1.2e+01``. A missing
-    column, a malformed line or a word in place of a number is an error; files of unknown quality
-    go through the ingestion jobs instead, which quarantine such lines.
+    Other columns are ignored unless ``keep_extras`` asks for them, and whole numbers may come as
+    ``12.0`` or ``1.2e+01``. A missing column, a malformed record or a word in place of a number is
+    an error; files of unknown quality go through the ingestion jobs, which quarantine such lines.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=_read_unsplit(spark, path))
-    text = text.toDF(*(HEADER_ALIASES.get(name, name) for name in text.columns))
-    if missing := [name for name in schema.names if name not in text.columns]:
+    header, records = read_records(spark, path)
+    names = [HEADER_ALIASES.get(name, name) for name in header]
+    if missing := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return text.select(*(_typed(c.name, c.dataType).alias(c.name) for c in schema))
+    texts = {name: field_text(names.index(name)) for name in names}
+    columns = [_typed(column.name, column.dataType).alias(column.name) for column in schema]
+    pairs = [
+        F.struct(F.lit(name).alias("name"), text.alias("value"))
+        for name, text in texts.items()
+        if keep_extras and name not in schema.names
+    ]
+    declared = records.withColumns({name: texts[name] for name in schema.names})
+    return declared.select(*columns, *([F.array(*pairs).alias(EXTRAS)] if pairs else []))
 
 
 def write_json_object(row: DataFrame, path: str) -> None:
@@ -75,20 +84,6 @@ def read_json_object(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def _read_unsplit(spark: SparkSession, path: str) -> bool:
-    """Whether to give each file to one task, as a line break inside quotes requires.
-
-    With many small files that costs nothing. Otherwise a scan for an open quote, at a fraction of
-    the cost of parsing, shows whether the files can be split.
-    """
-    lines = spark.read.text(path)
-    many = FileSystem(spark, path).count_entries(path) > spark.sparkContext.defaultParallelism
-    if many and lines.where(f"_metadata.file_size > {_SMALL_FILE_BYTES}").isEmpty():
-        return True
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()
-
-
 def _typed(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.col(name)
