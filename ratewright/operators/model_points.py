@@ -15,6 +15,7 @@ from ratewright.functions import bands
 from ratewright.functions.numeric import clip, is_positive
 from ratewright.models.design import TARIFF_DESIGN
 from ratewright.operators.claims import roll_up_capped_claims, roll_up_claims
+from ratewright.operators.extra_columns import EXTRAS
 from ratewright.operators.joins import look_up
 from ratewright.operators.reshaping import without_nan
 from ratewright.settings import BANDINGS, CAPS, LISTED_VARIABLES, Caps
@@ -39,6 +40,8 @@ MODEL_POINT_COLUMNS = (
     "pure_premium",
 )
 
+CARRIED_COLUMNS = ("file_id", "line_no", EXTRAS)
+
 DATABASE_POINT_COLUMNS = (
     "policy_id",
     "exposure",
@@ -59,8 +62,14 @@ DATABASE_POINT_COLUMNS = (
 
 def build_model_points(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) -> DataFrame:
     """Model points by the modelling rules. Each record of a repeated id gets the whole loss."""
-    joined = look_up(exposed(policies), roll_up_claims(claims))
-    return joined.withColumns(modelling_rules(caps)).select(*MODEL_POINT_COLUMNS)
+    return join_net_claims(policies, roll_up_claims(claims), caps)
+
+
+def join_net_claims(policies: DataFrame, rollup: DataFrame, caps: Caps = CAPS) -> DataFrame:
+    """The same from claims that are rolled up already. A record's source line and extras stay."""
+    carried = [name for name in CARRIED_COLUMNS if name in policies.columns]
+    joined = look_up(exposed(policies), rollup)
+    return joined.withColumns(modelling_rules(caps)).select(*MODEL_POINT_COLUMNS, *carried)
 
 
 def build_database_points(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keep stored tables up to date as late claims and policy amendments come in.
 
 Every merge writes only the policies that it changes and publishes them in one commit, so a merge
-that stops leaves the last complete table readable. Merging a batch again changes nothing.
+that stops leaves the last complete table readable. Merging a batch again changes nothing. The
+stored tables are bucketed, so a merge shuffles its batch and the rows that match it, and no others.
 """
 
 from __future__ import annotations
@@ -10,15 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import sums
-from ratewright.operators.amendments import (
-    add_late_claims,
-    apply_amendments,
-    distinct_notices,
-    latest_amendments,
-)
+from ratewright.operators.amendments import apply_amendments, distinct_notices, latest_amendments
 from ratewright.operators.claims import roll_up_claims
-from ratewright.operators.joins import look_up
-from ratewright.operators.model_points import build_model_points
+from ratewright.operators.model_points import join_net_claims
 from ratewright.operators.reshaping import without_nan
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.schemas import POLICIES
@@ -64,10 +59,10 @@ class ClaimTotals(MaintainedTable):
         with self.store.commit() as draft:
             fresh = distinct_notices(notices)
             if self._MERGED in draft:
-                repeats = draft.read(self._MERGED).join(notices, "notice_id", "left_semi")
+                repeats = draft.joined(self._MERGED, fresh.select("notice_id"), "left_semi")
                 fresh = fresh.join(repeats, "notice_id", "left_anti")
-            late = roll_up_claims(draft.append(self._MERGED, fresh))
-            stored = look_up(self.table.read(draft), late.select("policy_id"), "left_semi")
+            added = draft.append(self._MERGED, fresh, key="notice_id")
+            late, stored = roll_up_claims(added), self.table.read(draft, added.select("policy_id"))
             both = stored.unionByName(late.withColumn("late_rows", F.col("claim_rows")))
             totals = both.groupBy("policy_id").agg(*sums("claim_rows", "late_rows", "claim_amount"))
             self.table.update(draft, totals)
@@ -95,16 +90,15 @@ class PolicyTable(MaintainedTable):
 
     def merge(self, amendments: DataFrame) -> None:
         """Insert, replace and cancel policies, unless a later change has been applied already."""
+        latest = materialize(latest_amendments(amendments), "amendments")
         with self.store.commit() as draft:
             applied = (
-                self.table.read(draft)
+                self.table.read(draft, latest.select("policy_id"))
                 .where("amendment_id IS NOT NULL")
                 .selectExpr("policy_id", "struct(changed_at, amendment_id) AS applied")
             )
-            newer = (
-                latest_amendments(amendments)
-                .join(applied, "policy_id", "left")
-                .where("applied IS NULL OR struct(changed_at, amendment_id) > applied")
+            newer = latest.join(applied, "policy_id", "left").where(
+                "applied IS NULL OR struct(changed_at, amendment_id) > applied"
             )
             self.table.update(draft, newer.drop("applied"))
 
@@ -116,21 +110,27 @@ class ModelPointTable(MaintainedTable):
     """Model points by the modelling rules."""
 
     table = KeyedTable("model_points")
+    _EXTRACT_CLAIMS = "extract_claim_totals"
 
     def open(self, policies: DataFrame, claims: DataFrame) -> None:
-        """Start from extracts of the book."""
+        """Start from extracts of the book, which no refresh reads again."""
         with self.store.commit() as draft:
-            self.table.create(draft, build_model_points(policies, claims))
+            totals = draft.replace(self._EXTRACT_CLAIMS, roll_up_claims(claims), key="policy_id")
+            self.table.create(draft, join_net_claims(policies, totals))
 
-    def refresh(
-        self, policies: DataFrame, claims: DataFrame, amendments: DataFrame, notices: DataFrame
-    ) -> None:
+    def refresh(self, amendments: DataFrame, notices: DataFrame) -> None:
         """Rebuild the policies named in the feeds, which hold all changes since the extracts."""
         named = amendments.select("policy_id").union(notices.select("policy_id"))
         affected = materialize(named.dropna().distinct(), "affected")
-        points = build_model_points(
-            apply_amendments(look_up(policies, affected, "left_semi"), amendments),
-            add_late_claims(look_up(claims, affected, "left_semi"), notices),
-        )
         with self.store.commit() as draft:
+            # Cleaning a cleaned record changes nothing, once its recorded count is put back.
+            stored = self.table.opening_rows(draft, affected)
+            records = stored.withColumn("claim_nb", stored.claim_nb_recorded).select(POLICIES.names)
+            totals = (
+                draft.joined(self._EXTRACT_CLAIMS, affected, "left_semi")
+                .unionByName(roll_up_claims(distinct_notices(notices)))
+                .groupBy("policy_id")
+                .agg(*sums("claim_rows", "claim_amount"))
+            )
+            points = join_net_claims(apply_amendments(records, amendments), totals)
             self.table.update(draft, points, clear=affected)

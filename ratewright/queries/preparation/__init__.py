@@ -49,7 +49,7 @@ def model_points_refresh(spark: SparkSession, data_dir: str, out: str | None = N
     book = Book(spark, data_dir)
     table = ModelPointTable(result_store(spark, out))
     table.open(book["policies"], book["claims"])
-    table.refresh(book["policies"], book["claims"], book["policy_amendments"], book["late_claims"])
+    table.refresh(book["policy_amendments"], book["late_claims"])
     return table.read()
 
 

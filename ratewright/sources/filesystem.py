@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -19,15 +22,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def count_entries(self, folder: str) -> int:
-        """The number of files and folders directly in ``folder``, 0 if it is absent."""
-        return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
+    def names_in(self, folder: str) -> list[str]:
+        """The files and folders directly in ``folder``, none if it is absent."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def fingerprint(self, path: str) -> str:
-        """A text that changes when files at ``path`` are added, removed, replaced or resized."""
-        content = self._files.getContentSummary(self._path(path))
-        modified = self._files.getFileStatus(self._path(path)).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+        """A digest of the path, length and modification time of every file at or below ``path``."""
+        described, statuses = [], [self._files.getFileStatus(self._path(path))]
+        while statuses:
+            status = statuses.pop()
+            if status.isDirectory():
+                statuses += self._files.listStatus(status.getPath())
+            else:
+                name = status.getPath().toString()
+                described.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(described)).encode()).hexdigest()
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -44,6 +54,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def copy_file(self, source: str, target: str) -> None:
+        """Copy a file from any store to a new one here, without a local disk's checksum file."""
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        origin = self._path(source)
+        ends = (origin.getFileSystem(files.getConf()), origin, files, self._path(target))
+        self._tools.copy(*ends, False, False, files.getConf())
+
     def rename_if_free(self, source: str, target: str) -> bool:
         """Move ``source`` to ``target`` unless that name is taken."""
         destination = self._path(target)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.joins import look_up
 from ratewright.sources.store import Draft, Version
+from ratewright.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,8 @@ class KeyedTable:
     """The table ``name`` of a store, kept as its opening rows and the changes since.
 
     An update writes only the changed policies, so its cost does not grow with the book. A reader
-    takes each policy's rows from the last commit that names it.
+    takes each policy's rows from the last commit that names it. All parts are bucketed by policy
+    id, so neither reading nor updating shuffles a stored row.
     """
 
     name: str
@@ -27,7 +29,7 @@ class KeyedTable:
 
     def create(self, draft: Draft, rows: DataFrame) -> None:
         """Start the table afresh from ``rows``."""
-        draft.replace(self.name, rows)
+        draft.replace(self.name, rows, key="policy_id")
         draft.forget(self._changes)
 
     def update(self, draft: Draft, rows: DataFrame, clear: DataFrame | None = None) -> None:
@@ -37,22 +39,35 @@ class KeyedTable:
             markers = clear.selectExpr("policy_id", "false AS _present")
             changes = changes.unionByName(markers, allowMissingColumns=True)
         stamped = changes.withColumn("_commit", F.lit(draft.number))
-        draft.append(self._changes, stamped, lambda earlier: _newest(earlier, earlier))
+        draft.append(self._changes, stamped, _without_superseded, key="policy_id")
 
-    def read(self, version: Version) -> DataFrame:
-        """The table's rows as of ``version``."""
-        opening = version.read(self.name)
+    def read(self, version: Version, ids: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of ``version``, or just those with one of the policy ``ids``."""
         if self._changes not in version:
-            return opening
-        changes = version.read(self._changes)
-        rows = opening.selectExpr("*", "true AS _present", "0 AS _commit").unionByName(changes)
-        return _newest(rows.where("_present"), changes).select(*opening.columns)
+            return version.read(self.name) if ids is None else self.opening_rows(version, ids)
+        if ids is None:
+            last = _last_commits(version.read(self._changes))
+            unchanged = version.joined(self.name, last, "left_anti")
+        else:
+            last = _last_commits(version.joined(self._changes, ids, "left_semi"))
+            unchanged = self.opening_rows(version, look_up(ids, last, "left_anti"))
+        # An equality would become a second join key, for which the buckets are of no use.
+        newest = version.joined(self._changes, last, "inner").where("_commit >= _last")
+        return unchanged.unionByName(newest.where("_present").select(*unchanged.columns))
+
+    def opening_rows(self, version: Version, ids: DataFrame) -> DataFrame:
+        """The rows that the policy ``ids`` had when the table was started or last compacted."""
+        return version.joined(self.name, ids, "left_semi")
 
     def compact(self, draft: Draft) -> None:
         """Fold the changes into the opening rows, which spares readers a join."""
         self.create(draft, self.read(draft))
 
 
-def _newest(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    last_changes = changes.groupBy("policy_id").agg(F.expr("max(_commit) AS _newest"))
-    return look_up(rows, last_changes).where("_commit = coalesce(_newest, 0)").drop("_newest")
+def _last_commits(changes: DataFrame) -> DataFrame:
+    """Each changed id with the last commit that names it, stored so that its size is known."""
+    return materialize(changes.groupBy("policy_id").agg(F.expr("max(_commit) AS _last")), "changed")
+
+
+def _without_superseded(changes: DataFrame) -> DataFrame:
+    return look_up(changes, _last_commits(changes)).where("_commit = _last").drop("_last")

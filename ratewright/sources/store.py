@@ -9,6 +9,7 @@ folder is in no record, so no reader sees it. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,11 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratewright.sources.buckets import Buckets
 from ratewright.sources.filesystem import FileSystem
 
 # A table that has grown to this many folders is rewritten as one by the next append.
 MAX_PARTS = 64
 
+_RECORD_NAME = re.compile(r"([0-9]{6,})\.json")
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the store while this one was writing."""
@@ -37,6 +41,7 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    buckets: dict[str, Buckets] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -57,6 +62,11 @@ class Version:
         paths = self.paths(name)
         return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
 
+    def joined(self, name: str, other: DataFrame, how: str) -> DataFrame:
+        """A table that was written with a ``key``, joined on it. Only ``other`` is shuffled."""
+        schema = StructType.fromJson(self.schemas[name])
+        return Buckets(*self.buckets[name]).join(self.paths(name), schema, other, how)
+
 
 class Draft(Version):
     """The next version while it is being written. It reads its own writes."""
@@ -66,26 +76,32 @@ class Draft(Version):
         self.folders[name] = [f"{name}/v{self.number:06d}-{uuid.uuid4().hex[:8]}"]
         return self.path(name)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the Parquet table ``name`` and return them as written."""
-        rows.write.parquet(self.new_path(name))
-        self.schemas[name] = rows.schema.jsonValue()
-        return self.read(name)
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Write ``rows`` as the Parquet table ``name`` and return them as written.
+
+        With a ``key``, the rows are bucketed by that column for ``joined``.
+        """
+        self.forget(name)
+        return self.append(name, rows, key=key)
 
     def append(
         self,
         name: str,
         rows: DataFrame,
         condense: Callable[[DataFrame], DataFrame] = lambda earlier: earlier,
+        key: str | None = None,
     ) -> DataFrame:
         """Add ``rows`` to the Parquet table ``name`` and return just them, as written.
 
-        ``condense`` may shrink the earlier rows on the occasions when they are rewritten.
+        ``condense`` may shrink the earlier rows on the occasions when they are rewritten. The first
+        rows of a table decide whether it has a ``key``.
         """
+        if key and name not in self:
+            self.buckets[name] = Buckets.for_session(self.spark, key)
         if len(self.folders.get(name, ())) >= MAX_PARTS:
-            self.replace(name, condense(self.read(name)))
+            self._write(name, condense(self.read(name)))
         earlier = self.folders.get(name, [])
-        added = self.replace(name, rows)
+        added = self._write(name, rows)
         self.folders[name] = earlier + self.folders[name]
         return added
 
@@ -93,6 +109,15 @@ class Draft(Version):
         """Leave a result out of this version."""
         self.folders.pop(name, None)
         self.schemas.pop(name, None)
+        self.buckets.pop(name, None)
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in self.buckets:
+            Buckets(*self.buckets[name]).write(rows, self.new_path(name))
+        else:
+            rows.write.parquet(self.new_path(name))
+        self.schemas[name] = rows.schema.jsonValue()
+        return self.read(name)
 
 
 class Store:
@@ -105,7 +130,11 @@ class Store:
 
     def latest(self) -> Version:
         """The last complete version."""
-        number = self._files.count_entries(f"{self.root}/_commits")
+        records = map(_RECORD_NAME.fullmatch, self._files.names_in(f"{self.root}/_commits"))
+        return self.version(max((int(record[1]) for record in records if record), default=0))
+
+    def version(self, number: int) -> Version:
+        """The version that the commit ``number`` made."""
         record = json.loads(self._files.read_text(self._record_path(number))) if number else {}
         return Version(self.spark, self.root, number, **record)
 
@@ -122,11 +151,9 @@ class Store:
     def commit(self, **notes: object) -> Iterator[Draft]:
         """Publish all that the block writes, with ``notes``, if it ends without an error."""
         last = self.latest()
-        draft = Draft(
-            self.spark, self.root, last.number + 1, last.folders, last.schemas, last.notes | notes
-        )
+        draft = Draft(**vars(last) | {"number": last.number + 1, "notes": last.notes | notes})
         yield draft
-        record = {"notes": draft.notes, "folders": draft.folders, "schemas": draft.schemas}
+        record = {part: vars(draft)[part] for part in ("notes", "folders", "schemas", "buckets")}
         pending = f"{self.root}/_pending-{uuid.uuid4().hex}.json"
         self._files.create_text(pending, json.dumps(record, indent=1))
         if not self._files.rename_if_free(pending, self._record_path(draft.number)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from ratewright.streaming.plumbing import Destination
 
 _RUNNING_LOSSES = KeyedTable("running_losses")
 _DAILY_CHECKS = "daily_checks"
+_BOOK_IDS = "book_ids"
 _CHECKS = ("notices", "without_policy", "missing_amount", "negative_amount", "above_cap")
 
 
@@ -51,9 +54,10 @@ def start_claim_checks(
 ) -> StreamingQuery:
     """Count, by reporting day, the distinct notices and those that fail each check.
 
-    A stream-static join would shuffle the whole book for every batch. Instead the batch is
-    written down, which tells Spark its size, and the book is only scanned for the batch's ids.
+    A stream-static join would shuffle the whole book for every batch. Instead the first batch after
+    a start stores the book's ids in buckets, and every batch is looked up in those.
     """
+    this_start = uuid.uuid4().hex
     findings = without_nan(distinct_notices(notices)).selectExpr(
         "policy_id",
         "date(reported_at) AS report_day",
@@ -65,8 +69,11 @@ def start_claim_checks(
 
     def add_batch(draft: Draft, batch: DataFrame) -> None:
         batch = draft.replace("last_batch", batch)
-        matches = look_up(policies, batch.select("policy_id").distinct(), "left_semi")
-        known = matches.selectExpr("policy_id", "0L AS without_policy").distinct()
+        if draft.notes.get(_BOOK_IDS) != this_start:
+            draft.replace(_BOOK_IDS, policies.select("policy_id").distinct(), key="policy_id")
+            draft.notes[_BOOK_IDS] = this_start
+        matches = draft.joined(_BOOK_IDS, batch.select("policy_id").distinct(), "left_semi")
+        known = matches.selectExpr("policy_id", "0L AS without_policy")
         counts = look_up(batch, known).fillna(1, ["without_policy"]).drop("policy_id")
         if _DAILY_CHECKS in draft:
             counts = counts.unionByName(draft.read(_DAILY_CHECKS))

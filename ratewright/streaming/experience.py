@@ -20,6 +20,7 @@ from ratewright.operators.model_points import database_rules, exposed
 from ratewright.operators.reshaping import stack
 from ratewright.settings import CAPS, Caps
 from ratewright.sources.store import Draft
+from ratewright.sources.workspace import materialize
 from ratewright.streaming.plumbing import Destination
 
 _ARRIVALS = "arrivals"
@@ -50,11 +51,14 @@ def read_area_experience(spark: SparkSession, destination: Destination) -> DataF
 
 
 def _add_batch(draft: Draft, batch: DataFrame) -> None:
-    earlier = draft.read(_ARRIVALS) if _ARRIVALS in draft else None
-    new = draft.append(_ARRIVALS, _condense(batch), _condense)
-    parts = [new.where("policy_count > 0"), _losses_of(new, draft.read(_ARRIVALS))]
-    if earlier is not None:
-        parts += [draft.read(_AREAS), _losses_of(earlier, new)]
+    """Only the stored sums of the batch's policies leave their buckets."""
+    new = draft.append(_ARRIVALS, _condense(batch), _condense, key="policy_id")
+    so_far = materialize(draft.joined(_ARRIVALS, new.select("policy_id"), "left_semi"), "arrivals")
+    taken_back = new.selectExpr("policy_id", "area", "-policy_count AS policy_count")
+    earlier = _condense(stack(so_far, taken_back))
+    parts = [new.where("policy_count > 0"), _losses_of(new, so_far), _losses_of(earlier, new)]
+    if _AREAS in draft:
+        parts.append(draft.read(_AREAS))
     draft.replace(_AREAS, stack(*parts).groupBy("area").agg(*sums(*EXPERIENCE_TOTALS)))
 
 
@@ -64,10 +68,7 @@ def _condense(arrivals: DataFrame) -> DataFrame:
 
 
 def _losses_of(records: DataFrame, losses: DataFrame) -> DataFrame:
-    """What the losses among some arrivals cost the areas of the records among others.
-
-    One side is a single batch, so the history is scanned but need not be shuffled.
-    """
+    """What the losses among some arrivals cost the areas of the records among others."""
     amounts = losses.where("loss > 0").select("policy_id", "loss")
     matched = look_up(records.where("policy_count > 0").drop("loss"), amounts, "inner")
     return matched.selectExpr("area", "policy_count * loss AS total_claim_amount")

@@ -113,7 +113,7 @@ def test_refreshed_model_points_equal_fresh_ones(odd_book, store):
     assert_same_rows(model_points_refresh(spark, book.data_dir, store.root), expected)
 
     table = ModelPointTable(store)
-    table.refresh(book["policies"], book["claims"], book["policy_amendments"], book["late_claims"])
+    table.refresh(book["policy_amendments"], book["late_claims"])
     assert_same_rows(table.read(), expected)
     named = stack(book["policy_amendments"], book["late_claims"]).select("policy_id")
     assert store.read("model_points_changes").select("policy_id").subtract(named).isEmpty()

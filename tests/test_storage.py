@@ -1,7 +1,9 @@
 """Publication of results, the keyed table, work folders and the file formats."""
 
+import csv
 import json
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,9 @@ import pytest
 
 from ratewright.functions.literals import literal
 from ratewright.session import overridden
+from ratewright.sources import csv_records
 from ratewright.sources import store as store_module
+from ratewright.sources.filesystem import FileSystem
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.model_store import load_models
 from ratewright.sources.schemas import CLAIMS, DOUBLE, STORED_MODELS, STRING, schema_of
@@ -22,7 +26,7 @@ from ratewright.sources.text_files import (
     write_csv,
     write_json_object,
 )
-from ratewright.sources.workspace import materialize, shared_folder
+from ratewright.sources.workspace import materialize, scratch_tables, shared_folder
 from tests.books import ODD_TEXTS, claims
 from tests.support import assert_same_rows
 
@@ -62,6 +66,15 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.read("claims").collect() == [(2, 20)]
 
 
+def test_a_stray_file_among_the_commits_does_no_harm(spark, store, tmp_path):
+    store.replace("claims", claims(spark, (1, 10)))
+    for name in (".DS_Store", "000009.json.bak"):
+        (tmp_path / "store with spaces/_commits" / name).write_text("stray")
+    assert store.read("claims").collect() == [(1, 10)]
+    store.replace("claims", claims(spark, (2, 20)))
+    assert (store.latest().number, store.read("claims").collect()) == (2, [(2, 20)])
+
+
 def test_an_absent_result_is_named(store):
     with pytest.raises(FileNotFoundError, match="'claims'"):
         store.read("claims")
@@ -91,6 +104,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_only_scratch_tables_are_freed(spark, tmp_path):
+    with scratch_tables(spark, "test") as keep:
+        (file,) = keep(claims(spark, (1, 10))).inputFiles()
+        assert FileSystem(spark, file).exists(file)
+    FileSystem(spark, file).remove_temporary_folder(str(tmp_path))
+    assert tmp_path.exists() and not FileSystem(spark, file).exists(file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_like("yarn", "hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -122,12 +143,54 @@ def test_a_large_extract_is_split_between_tasks(spark, tmp_path):
         assert rows.rdd.getNumPartitions() > 1 and rows.collect() == [(1, 2.5)] * 1000
 
 
+@pytest.mark.parametrize("files", [1, 2, 9])
+@pytest.mark.parametrize("text", ["\n1,A\r\n2,A\r\n", "\r\n1,A\n2,A\r\n", "\n1,A\n \n2,A"])
+def test_the_number_of_files_changes_no_value(spark, tmp_path, text, files):
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_bytes(f"number,text{text}".encode())
+    rows = read_extract(spark, str(tmp_path), TEXT_AND_NUMBER).collect()
+    assert sorted(rows) == [("A", 1)] * files + [("A", 2)] * files
+
+
+@pytest.mark.parametrize(
+    "field, text",
+    [('17" wheel', '17" wheel'), ('"two\nlines"', "two\nlines"), ('"unclosed', '"unclosed')],
+)
+def test_one_odd_quote_leaves_a_file_splittable(spark, tmp_path, monkeypatch, field, text):
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 100)
+    lines = [f"{n},{field if n == 500 else 'plain'}\n" for n in range(2000)]
+    (tmp_path / "rows.csv").write_text("number,text\n" + "".join(lines))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, small_tasks):
+        rows = read_extract(spark, str(tmp_path), TEXT_AND_NUMBER)
+        read = rows.selectExpr("number", "text", "spark_partition_id() AS task").collect()
+    expected = [(n, text if n == 500 else "plain") for n in range(2000)]
+    assert sorted(row[:2] for row in read) == expected
+    assert len({row.task for row in read}) >= 4
+
+
+def test_records_are_found_wherever_blocks_and_chunks_cut_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LINES_PER_CHUNK", 3)
+    draw = random.Random(1)
+    parts = ['"', ",", "\n", "\n", "\r\n", "a", " "]
+    rows = [("".join(draw.choices(parts, k=draw.randint(1, 15))), n) for n in range(1500)]
+    with (tmp_path / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([TEXT_AND_NUMBER.names, *rows])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        read = read_extract(spark, str(tmp_path), TEXT_AND_NUMBER).collect()
+    assert sorted(read) == sorted(rows)
+
+
 @pytest.mark.parametrize(
     "text, message",
     [
         ("policy_id\n1\n", "lacks the columns claim_amount"),
         ("policy_id,claim_amount\n1,pending\n", "pending"),
         ("policy_id,claim_amount\n1,2,3\n", "claims.csv"),
+        ("policy_id,claim_amount,note\r1,2,x\r", "LF or CRLF"),
     ],
 )
 def test_a_faulty_extract_is_an_error(spark, tmp_path, text, message):
