@@ -29,7 +29,7 @@ from ratewright.sources.tables import small_table
 REPLICATES = 40
 RANDOM_GROUPS = 512
 
-# Coefficients to about 1e-7 are ample beside a sampling error of several percent.
+# Coefficients to about 1e-4 are ample beside a sampling error of several percent.
 _FINAL_STEP = 1e-3
 
 FACTOR_INTERVALS = schema_of(
@@ -56,16 +56,18 @@ def factor_intervals(
     """Each rating factor of the fitted models with its bootstrap standard error and 95% interval.
 
     Policies are hashed into random groups, and a replicate draws the groups with replacement. A
-    replicate is thus a short list of weights and not a copy of the book, and all replicates of all
-    three models are fitted in the same passes. Intervals are normal on the log scale.
+    replicate is thus a short list of weights and not a copy of the book. The replicates start from
+    the real fits and all share the same passes. Intervals are normal on the log scale.
     """
     equal_chances = np.full(RANDOM_GROUPS, 1 / RANDOM_GROUPS)
     draws = np.random.default_rng(seed).multinomial(RANDOM_GROUPS, equal_chances, replicates)
     books = np.vstack([np.ones(RANDOM_GROUPS), draws])
-    glms = [replace(glm, group_weights=tuple(b)) for glm in TARIFF_MODELS for b in books.tolist()]
+    glms = [replace(glm, group_weights=tuple(b)) for b in draws.tolist() for glm in TARIFF_MODELS]
     group = F.expr(f"pmod(xxhash64('bootstrap', {seed}, policy_id), {RANDOM_GROUPS})")
     training = compress(points.where(is_train()), glms, group=group)
-    fits = fit_compressed(training, glms, final_step=_FINAL_STEP)
+    whole = [replace(glm, group_weights=tuple(books[0])) for glm in TARIFF_MODELS]
+    fits = fit_compressed(training, whole)
+    fits += fit_compressed(training, glms, final_step=_FINAL_STEP, near=fits)
     relativities = _relativities(points.withColumn("group", group), fits, books)
     by_term = dict(zip(_REPORT_DESIGN.terms, relativities))
     rows = [
@@ -83,7 +85,8 @@ def _relativities(points: DataFrame, fits: Sequence[FittedGlm], books: np.ndarra
 
     def summarise(batch: Batch) -> np.ndarray:
         x = _REPORT_DESIGN.matrix(batch)
-        frequency, severity, tweedie = np.hsplit(np.exp(x @ coefficients), len(TARIFF_MODELS))
+        means = np.exp(x @ coefficients).reshape(len(x), len(books), len(TARIFF_MODELS))
+        frequency, severity, tweedie = np.moveaxis(means, -1, 0)
         premium = FREQ_SEV_WEIGHT * frequency * severity + TWEEDIE_WEIGHT * tweedie
         exposure = batch["exposure"][:, None] * books.T[batch["group"]]
         return np.array([x.T @ (exposure * premium), x.T @ exposure])

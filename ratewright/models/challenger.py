@@ -4,56 +4,55 @@ Each pass tabulates actual against expected claims by make, by region, by finer
 numeric features, and by pairs of features. The tables with clear evidence of a real effect become
 corrections, shrunk towards 1 as far as their noise requires. So the model grows only as far as the
 data supports, and its tables say what the tariff misses.
+
+The corrections are Spark tables that are joined, so they may have any number of cells.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, combinations, product
+from itertools import combinations, product
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.functions.bands import level_index
 from ratewright.functions.hashing import is_train
 from ratewright.functions.literals import literal
-from ratewright.models.batches import Batch, sum_batches
+from ratewright.functions.numeric import ratio, sums
 from ratewright.models.design import TARIFF_DESIGN
 from ratewright.models.glm import FittedGlm, fit_glms
 from ratewright.models.tariff_models import FREQUENCY
+from ratewright.operators.joins import look_up
+from ratewright.operators.reshaping import stack
 from ratewright.settings import RATING_VARIABLES
 from ratewright.sources.schemas import DOUBLE, INT, STRING, schema_of
 from ratewright.sources.tables import small_table
 from ratewright.sources.workspace import materialize
 
-MAX_PASSES = 6
+log = logging.getLogger(__name__)
 
-# The most common makes and regions get an effect of their own; the others share one.
-OWN_LEVELS = 500
+# Boosting ends when no table has evidence left. This only guards against that never happening.
+MAX_PASSES = 50
 
 # The log of the likelihood ratio, against no effect, that a table needs to be used.
 MIN_EVIDENCE = 4.0
 
 # Candidates for the number of claims at which a cell's own experience gets half the weight.
-_PRIOR_STRENGTHS = 2.0 ** np.arange(3, 14)
+_PRIOR_STRENGTHS = [2.0**power for power in range(3, 14)]
 
 # A tariff level without training claims predicts about 0; boosting starts no lower than this
 # share of the mean frequency.
 _LOWEST_START = 0.1
 
-_TEXT_FEATURES = ("veh_brand", "region_code")
-_OTHERS = "(others)"
-
-# Finer steps than the tariff has: the column, its lowest value, the width and number of steps.
+# Finer steps than the tariff has: the column, a value at which a step starts, and their width.
 _FINE_STEPS = {
-    "driv_age": ("driv_age", 17, 2, 40),
-    "veh_age": ("veh_age", -1, 2, 20),
-    "bonus_malus": ("bonus_malus", 0, 5, 45),
-    "veh_power": ("veh_power", 0, 1, 20),
-    "density": ("log_density", 0, 0.5, 25),
+    "driv_age": ("driv_age", 17, 2),
+    "veh_age": ("veh_age", -1, 2),
+    "bonus_malus": ("bonus_malus", 0, 5),
+    "veh_power": ("veh_power", 0, 1),
+    "density": ("log_density", 0, 0.5),
 }
 
 FINDINGS = schema_of(
@@ -63,99 +62,86 @@ FINDINGS = schema_of(
 
 @dataclass(frozen=True)
 class Axis:
-    """A policy feature cut into labelled bins, whose number from 0 is in the column ``name``."""
+    """A policy feature cut into the bins that are the values of ``column``."""
 
-    name: str
     feature: str
-    labels: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class Table:
-    """The cells of one axis, or of the cross of two."""
-
-    axes: tuple[Axis, ...]
+    column: str
 
-    @property
-    def shape(self) -> tuple[int, ...]:
-        return tuple(len(axis.labels) for axis in self.axes)
 
-    @property
-    def size(self) -> int:
-        return math.prod(self.shape)
+# One axis, or the cross of two.
+Table = tuple[Axis, ...]
 
-    def cells(self, batch: Batch) -> np.ndarray:
-        """The number of each row's cell, in row-major order."""
-        number = np.int64(0)
-        for axis in self.axes:
-            number = number * len(axis.labels) + batch[axis.name]
-        return number
+_BANDS = [Axis(variable.feature, variable.name) for variable in RATING_VARIABLES]
+_TEXTS = [Axis(feature, feature) for feature in ("veh_brand", "region_code")]
+_AXES = [*_BANDS, *_TEXTS, *(Axis(feature, f"{feature}_step") for feature in _FINE_STEPS)]
+_TABLES: list[Table] = [*zip(_AXES), *combinations(_BANDS, 2), *product(_TEXTS, _BANDS)]
 
 
 @dataclass(frozen=True)
 class Correction:
-    """A multiplier for each cell of a table."""
+    """The (cell, multiplier) of each cell of a table that has training rows; others keep 1."""
 
     table: Table
-    multipliers: np.ndarray
+    multipliers: DataFrame
     evidence: float
 
-    def expression(self) -> str:
-        values = literal(self.multipliers.reshape(self.table.shape).tolist())
-        return values + "".join(f"[{axis.name}]" for axis in self.table.axes)
-
 
 @dataclass(frozen=True)
 class Challenger:
-    """The tariff's frequency model and the corrections learned on top of it."""
+    """The tariff's frequency model and the corrections learned on top of it.
+
+    ``converged`` is false if boosting was cut short while some table still had evidence.
+    """
 
     tariff: FittedGlm
-    bins: dict[Axis, Column]
+    training: DataFrame
     corrections: tuple[Correction, ...] = ()
+    converged: bool = True
 
     def predict(self, points: DataFrame) -> DataFrame:
         """The ratable rows with their bins, ``glm_frequency`` and ``challenger_frequency``."""
-        start = f"greatest(glm_frequency, {literal(_LOWEST_START * self.tariff.null_mean)})"
-        factors = ", ".join([start, *(correction.expression() for correction in self.corrections)])
-        # Unlike a written-out product, a fold can't grow into a method too long to compile.
-        corrected = f"reduce(array({factors}), 1D, (product, factor) -> product * factor)"
-        return (
-            points.where(TARIFF_DESIGN.covers())
-            .withColumns({axis.name: number.cast("int") for axis, number in self.bins.items()})
+        start = F.greatest("glm_frequency", F.lit(_LOWEST_START * self.tariff.null_mean))
+        uncorrected = (
+            _with_bins(points)
             .withColumn("glm_frequency", TARIFF_DESIGN.predict(self.tariff.coefficients))
-            .withColumn("challenger_frequency", F.expr(corrected))
+            .withColumn("challenger_frequency", start)
         )
+        return _corrected(uncorrected, "challenger_frequency", self.corrections)
 
     def findings(self, spark: SparkSession) -> DataFrame:
         """The multiplier of every cell of every correction, in the order they were learned."""
-        rows = []
-        for number, correction in enumerate(self.corrections, start=1):
-            features = " x ".join(axis.feature for axis in correction.table.axes)
-            cells = product(*(axis.labels for axis in correction.table.axes))
-            rows += [
-                (number, features, " x ".join(labels), multiplier, correction.evidence)
-                for labels, multiplier in zip(cells, correction.multipliers, strict=True)
-            ]
-        return small_table(spark, rows, FINDINGS)
-
-
-def train_challenger(training: DataFrame) -> Challenger:
+        if not self.corrections:
+            return small_table(spark, [], FINDINGS)
+        learned = [
+            correction.multipliers.selectExpr(
+                "*",
+                f"{number} AS correction",
+                f"'{' x '.join(axis.feature for axis in correction.table)}' AS features",
+                f"{literal(correction.evidence)} AS evidence",
+            )
+            for number, correction in enumerate(self.corrections, start=1)
+        ]
+        tables = dict.fromkeys(correction.table for correction in self.corrections)
+        named = F.array(*(F.struct(_cell(table), _levels(table)) for table in tables))
+        names = _with_bins(self.training).select(F.inline(named)).distinct()
+        return stack(*learned).join(names, "cell").select(*FINDINGS.names)
+
+
+def train_challenger(training: DataFrame, max_passes: int = MAX_PASSES) -> Challenger:
     """Learn the challenger from the ratable rows of ``training``."""
     (tariff,) = fit_glms(training, [FREQUENCY])
-    bands, texts, steps = _band_bins(), _text_bins(training), _fine_bins()
-    bins = {**bands, **texts, **steps}
-    pairs = [*combinations(bands, 2), *product(texts, bands)]
-    tables = [Table(axes) for axes in (*zip(bins), *pairs)]
-    binned = Challenger(tariff, bins).predict(training)
-    expected = "exposure * challenger_frequency AS expected"
-    rows = materialize(binned.selectExpr(*(a.name for a in bins), "claim_nb", expected), "bins")
+    binned = Challenger(tariff, training).predict(training)
+    measures = ("claim_nb AS actual", "exposure * challenger_frequency AS expected")
+    rows = materialize(binned.selectExpr(*map(_bin_of, _AXES), *measures), "bins")
     corrections: list[Correction] = []
-    for _ in range(MAX_PASSES):
-        chosen = _choose(_propose(rows, tables, corrections))
-        if not chosen:
+    passes = 0
+    while chosen := _choose(_propose(_corrected(rows, "expected", corrections))):
+        if passes == max_passes:
+            log.warning("boosting was cut short after %d passes with evidence left", passes)
             break
         corrections += chosen
-    return Challenger(tariff, bins, tuple(corrections))
+        passes += 1
+    return Challenger(tariff, training, tuple(corrections), converged=not chosen)
 
 
 def challenge_tariff(points: DataFrame) -> DataFrame:
@@ -166,77 +152,81 @@ def challenge_tariff(points: DataFrame) -> DataFrame:
     )
 
 
-def _band_bins() -> dict[Axis, Column]:
-    bins = {}
-    for variable in RATING_VARIABLES:
-        axis = Axis(f"{variable.name}_bin", variable.feature, (*variable.levels, _OTHERS))
-        bins[axis] = F.expr(f"coalesce({level_index(variable)}, {len(variable.levels)})")
-    return bins
-
-
-def _text_bins(training: DataFrame) -> dict[Axis, Column]:
-    bins = {}
-    for feature in _TEXT_FEATURES:
-        counts = training.where(TARIFF_DESIGN.covers()).groupBy(feature).count().dropna()
-        common = [row[0] for row in counts.orderBy(F.desc("count"), feature).take(OWN_LEVELS)]
-        bins[Axis(f"{feature}_bin", feature, (_OTHERS, *common))] = _position(feature, common)
-    return bins
-
-
-def _fine_bins() -> dict[Axis, Column]:
-    bins = {}
-    for feature, (column, lowest, width, steps) in _FINE_STEPS.items():
-        labels = tuple(f"{column} from {lowest + width * step:g}" for step in range(steps))
-        number = F.expr(f"floor(least(({column} - {literal(lowest)}) / {width}, {steps - 1}))")
-        bins[Axis(f"{feature}_step", feature, labels)] = number
-    return bins
-
-
-def _position(column: str, values: Sequence[str]) -> Column:
-    """The place of the text among ``values`` from 1; 0 for null and for any other text."""
-    listed = F.lit(list(values)).cast("array<string>")
-    return F.coalesce(F.array_position(listed, F.col(column)), F.lit(0))
-
-
-def _propose(
-    rows: DataFrame, tables: Sequence[Table], corrections: Sequence[Correction]
-) -> list[Correction]:
-    """The best further correction on each table, from one pass over the training rows."""
-    ends = list(accumulate(table.size for table in tables))
-
-    def summarise(batch: Batch) -> np.ndarray:
-        actual, expected = batch["claim_nb"], batch["expected"]
-        for correction in corrections:
-            expected = expected * correction.multipliers[correction.table.cells(batch)]
-        tallies = []
-        for table in tables:
-            cells = table.cells(batch)
-            tallies.append([np.bincount(cells, each, table.size) for each in (actual, expected)])
-        noise = [[np.square(actual - expected).sum()], [expected.sum()]]
-        return np.hstack([*tallies, noise])
-
-    *tallies, noise = np.hsplit(sum_batches(rows, summarise, (2, ends[-1] + 1)), ends)
-    squared_error, expected = noise.ravel()
+def _with_bins(points: DataFrame) -> DataFrame:
+    """The ratable rows with their fine steps, and with a 64-bit name for their bin on each axis."""
+    steps = {
+        f"{feature}_step": F.expr(
+            f"concat('{column} from ', floor(({column} - ({edge})) / {width}) * {width} + {edge})"
+        )
+        for feature, (column, edge, width) in _FINE_STEPS.items()
+    }
+    bins = {_bin_of(axis): F.xxhash64(axis.column) for axis in _AXES}
+    return points.where(TARIFF_DESIGN.covers()).withColumns(steps).withColumns(bins)
+
+
+def _bin_of(axis: Axis) -> str:
+    return f"{axis.column}_bin"
+
+
+def _cell(table: Table) -> Column:
+    return F.xxhash64(F.lit(_TABLES.index(table)), *map(_bin_of, table)).alias("cell")
+
+
+def _levels(table: Table) -> Column:
+    levels = (F.coalesce(axis.column, F.lit("(none)")) for axis in table)
+    return F.concat_ws(" x ", *levels).alias("levels")
+
+
+def _corrected(rows: DataFrame, column: str, corrections: Sequence[Correction]) -> DataFrame:
+    """Multiply ``column`` by all corrections, with one join for each table that has any."""
+    for table in dict.fromkeys(correction.table for correction in corrections):
+        own = stack(*(each.multipliers for each in corrections if each.table == table))
+        combined = own.groupBy("cell").agg(F.product("multiplier").alias("multiplier"))
+        rows = (
+            look_up(rows.withColumn("cell", _cell(table)), combined, key="cell")
+            .withColumn(column, F.expr(f"{column} * coalesce(multiplier, 1)"))
+            .drop("cell", "multiplier")
+        )
+    return rows
+
+
+def _propose(rows: DataFrame) -> list[Correction]:
+    """For each table, credibility multipliers with the prior strength that is most likely."""
+    cells = F.posexplode(F.array(*map(_cell, _TABLES))).alias("number", "cell")
+    errors = rows.withColumn("squared_error", F.expr("pow(actual - expected, 2)"))
+    measures = ("actual", "expected", "squared_error")
+    tallies = materialize(
+        errors.select(cells, *measures).groupBy("number", "cell").agg(*sums(*measures)), "tallies"
+    )
     # Claims that cluster on policies would otherwise pass for effects of small cells.
-    overdispersion = squared_error / expected if squared_error > expected else 1.0
-    return [_shrink(table, *tally / overdispersion) for table, tally in zip(tables, tallies)]
+    noise = max(tallies.agg(ratio("sum(squared_error)", "sum(expected)")).first()[0] or 0, 1)
+    scaled = tallies.withColumns({name: F.col(name) / noise for name in ("actual", "expected")})
+    gain = "pow(actual - expected, 2) / (expected + strength) - log1p(expected / strength)"
+    best = (
+        scaled.withColumn("strength", F.expr(f"explode({literal(_PRIOR_STRENGTHS)})"))
+        .groupBy("number", "strength")
+        .agg(F.expr(f"sum({gain}) / 2 AS evidence"))
+        .groupBy("number")
+        .agg(F.max_by("strength", "evidence"), F.max("evidence").alias("evidence"))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+    )
 
+    def shrunk(number: int, strength: float) -> DataFrame:
+        multiplier = (scaled.actual + strength) / (scaled.expected + strength)
+        return scaled.where(scaled.number == number).select("cell", multiplier.alias("multiplier"))
 
-def _shrink(table: Table, actual: np.ndarray, expected: np.ndarray) -> Correction:
-    """Credibility multipliers, with the prior strength under which the table is most likely."""
-    strengths = _PRIOR_STRENGTHS[:, None]
-    gains = (actual - expected) ** 2 / (expected + strengths) - np.log1p(expected / strengths)
-    evidence = gains.sum(axis=1) / 2
-    strength = _PRIOR_STRENGTHS[evidence.argmax()]
-    return Correction(table, (actual + strength) / (expected + strength), float(evidence.max()))
+    return [
+        Correction(_TABLES[number], shrunk(number, strength), evidence)
+        for number, strength, evidence in best.collect()
+    ]
 
 
 def _choose(proposals: Sequence[Correction]) -> list[Correction]:
     """The best-supported proposals that share no feature, and so don't correct the same error."""
     chosen, used = [], set()
     for proposal in sorted(proposals, key=lambda correction: -correction.evidence):
-        features = {axis.feature for axis in proposal.table.axes}
-        if proposal.evidence >= MIN_EVIDENCE and used.isdisjoint(features):
+        features = {axis.feature for axis in proposal.table}
+        if used.isdisjoint(features):
             chosen.append(proposal)
             used |= features
     return chosen

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from sys import float_info
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +19,16 @@ from ratewright.sources.workspace import materialize
 
 TERRITORIES = 5
 
-# Losses count up to this amount. Beyond it they are chance, and would drown the groups' signal.
-LOSS_LIMIT = 10_000.0
-
-# Relativities within 0.5% of each other share a bin; there are at most 1,201 bins.
-_RELATIVITY_BIN = "int(round(200 * least(greatest(ln(credible_relativity), -3), 3)))"
+# Relativities within 0.5% of each other share a bin; the range of a double bounds their number.
+_RELATIVITY_BIN = f"int(round(200 * ln(greatest(credible_relativity, {literal(float_info.min)}))))"
 
 
-def credible_relativities(scored: DataFrame, key: str, loss_limit: float = LOSS_LIMIT) -> DataFrame:
-    """Each group's limited loss over its modelled loss, relative to the book and shrunk towards 1.
+def credible_relativities(scored: DataFrame, key: str, loss_limit: float = math.inf) -> DataFrame:
+    """Each group's loss over its modelled loss, relative to the book and shrunk towards 1.
 
     The weight of its own experience is the Buhlmann-Straub credibility, which grows with the
     group's size and with how much groups truly differ. It is 0 if they differ only by chance.
+    A ``loss_limit`` counts each policy's loss only up to that amount, which tames chance further.
     """
     totals = (
         scored.where(is_ratable())
@@ -59,14 +60,18 @@ def credible_relativities(scored: DataFrame, key: str, loss_limit: float = LOSS_
 
 
 def group_territories(
-    scored: DataFrame, key: str = "region_code", territories: int = TERRITORIES
+    scored: DataFrame,
+    key: str = "region_code",
+    territories: int = TERRITORIES,
+    loss_limit: float = math.inf,
 ) -> DataFrame:
     """Assign each region to one of at most ``territories``, numbered from the cheapest.
 
     The territories minimise the spread of the credible relativities within them, weighted by
     modelled loss. The cuts are found on a histogram, so the number of regions does not matter.
     """
-    regions = credible_relativities(scored, key).withColumn("bin", F.expr(_RELATIVITY_BIN))
+    credible = credible_relativities(scored, key, loss_limit)
+    regions = credible.withColumn("bin", F.expr(_RELATIVITY_BIN))
     indicated = total("expected_loss * credible_relativity")
     histogram = regions.groupBy("bin").agg(total("expected_loss"), indicated).collect()
     bins, weight, weighted = np.array(sorted(histogram)).reshape(-1, 3).T

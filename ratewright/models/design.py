@@ -55,6 +55,11 @@ class Design:
         present = [f"{name} IS NOT NULL" for name in self.numerics]
         return F.expr(" AND ".join(["true", *map(has_level, self.factors), *present]))
 
+    def is_finite(self) -> Column:
+        """Whether no numeric of a covered row is infinite, which no coefficient could fit."""
+        tests = (f"abs({name}) < double('inf')" for name in self.numerics)
+        return F.expr(" AND ".join(["true", *tests]))
+
     def cell(self) -> Column:
         """The levels of a covered row packed into one number, which is cheap to group by."""
         code = "0L"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from ratewright.models.batches import Batch, sum_batches
 from ratewright.models.design import INTERCEPT, TARIFF_DESIGN, Design
-from ratewright.models.newton import FINAL_STEP, MAX_ITERATIONS, Search, derivatives, minimise
+from ratewright.models.newton import (
+    FINAL_STEP,
+    MAX_ITERATIONS,
+    Search,
+    derivatives,
+    loss_terms,
+    minimise,
+    with_rescaled_hessian,
+)
 from ratewright.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,6 +35,9 @@ log = logging.getLogger(__name__)
 # exp(-36) is below the resolution of a double.
 _VANISHING_EXPONENT = -36.0
 
+# A search that borrowed Hessians have not finished in so many passes goes on with its own.
+_BORROWING_ITERATIONS = 6
+
 
 @dataclass(frozen=True)
 class Target:
@@ -68,7 +79,7 @@ class FittedGlm:
     ``null_mean`` is the weighted mean response. ``loss`` is the part of the negative
     log-likelihood that depends on the means, at dispersion 1. ``level_weights`` has the total
     weight of each level with rows, and ``unbounded`` lists those of them that have no response and
-    so no finite estimate.
+    so no finite estimate. ``rows_left_out`` counts the rows with an infinite predictor.
     """
 
     glm: Glm
@@ -79,6 +90,7 @@ class FittedGlm:
     loss: float
     level_weights: dict[str, float]
     unbounded: tuple[str, ...]
+    rows_left_out: int
 
 
 def fit_glms(
@@ -102,7 +114,10 @@ def compress(
     group: Column | None = None,
     more_sums: Sequence[Column] = (),
 ) -> DataFrame:
-    """Store the weight and weighted response of each distinct set of predictors and group."""
+    """Store the weight and weighted response of each distinct set of predictors and group.
+
+    Rows with an infinite predictor are stored as zeros, and counted in ``left_out``.
+    """
     measures = list(more_sums)
     for target in dict.fromkeys(glm.target for glm in glms):
         weighted_response = f"({target.weight}) * ({target.response})"
@@ -110,11 +125,11 @@ def compress(
         measures.append(F.expr(f"double(sum({weighted_response})) AS {target.name}_response"))
     keys = {"cell": design.cell(), "group": F.lit(0) if group is None else group}
     covered = points.where(design.covers()).withColumns(keys)
-    rows = materialize(covered.groupBy(*keys, *design.numerics).agg(*measures), "fit")
-    # No finite coefficient can fit an infinite predictor.
-    for name in design.numerics:
-        rows = rows.where(F.abs(name) < math.inf)
-    return rows
+    left_out = F.count_if(~design.is_finite()).alias("left_out")
+    rows = covered.groupBy(*keys, *design.numerics).agg(*measures, left_out)
+    numbers = rows.drop(*keys, "left_out").columns
+    zeroed = {name: F.when(design.is_finite(), F.col(name)).otherwise(0) for name in numbers}
+    return materialize(rows.withColumns(zeroed), "fit")
 
 
 def fit_compressed(
@@ -123,14 +138,25 @@ def fit_compressed(
     design: Design = TARIFF_DESIGN,
     max_iterations: int = MAX_ITERATIONS,
     final_step: float = FINAL_STEP,
+    near: Sequence[FittedGlm] = (),
 ) -> list[FittedGlm]:
-    """Fit ``glms`` on what ``compress`` stored for them."""
+    """Fit ``glms`` on what ``compress`` stored for them.
+
+    ``near`` may hold a fit of each target on the same rows, under other group weights. The searches
+    then start from those fits and first try their Hessians, which leaves only gradients to compute.
+    """
     measures = {f"{glm.target.name}_{part}" for glm in glms for part in ("weight", "response")}
-    rows = rows.select("cell", "group", *design.numerics, *sorted(measures))
+    rows = rows.select("cell", "group", *design.numerics, *sorted(measures), "left_out")
     totals = _term_totals(rows, glms, design)
-    searches = [_start(glm, design, *sums) for glm, sums in zip(glms, totals)]
+    rows = rows.drop("left_out")
+    searches = [_start(glm, design, *sums[:2]) for glm, sums in zip(glms, totals)]
+    if near:
+        borrowing = _borrow(rows, glms, design, searches, near)
+        minimise(searches, borrowing, _BORROWING_ITERATIONS, final_step)
     minimise(searches, partial(_evaluate, rows, glms, design), max_iterations, final_step)
-    fits = [_result(glm, design, s, *sums) for glm, s, sums in zip(glms, searches, totals)]
+    fits = [_result(glm, design, s, sums) for glm, s, sums in zip(glms, searches, totals)]
+    if left_out := max((fit.rows_left_out for fit in fits), default=0):
+        log.warning("%d rows with an infinite predictor are left out of the fit", left_out)
     for fit in fits:
         if not fit.converged:
             log.warning("%s did not converge in %d iterations", fit.glm.target.name, fit.iterations)
@@ -140,13 +166,13 @@ def fit_compressed(
 
 
 def _term_totals(rows: DataFrame, glms: Sequence[Glm], design: Design) -> np.ndarray:
-    """For each model, the total weight and weighted response of the book and of each level."""
+    """For each model, the weight, weighted response and rows left out, of the book and by level."""
 
     def summarise(batch: Batch) -> np.ndarray:
         x = design.matrix(batch)
-        return np.array([glm.observations(batch) @ x for glm in glms])
+        return np.array([[*glm.observations(batch), batch["left_out"]] for glm in glms]) @ x
 
-    return sum_batches(rows, summarise, (len(glms), 2, len(design.terms)))
+    return sum_batches(rows, summarise, (len(glms), 3, len(design.terms)))
 
 
 def _occupied_levels(glm: Glm, design: Design, weights: np.ndarray) -> list[list[int]]:
@@ -156,13 +182,17 @@ def _occupied_levels(glm: Glm, design: Design, weights: np.ndarray) -> list[list
     return [levels for levels in occupied if levels]
 
 
+def _vanishing(glm: Glm) -> float:
+    return _VANISHING_EXPONENT / max(2 - glm.power, 0.25)
+
+
 def _start(glm: Glm, design: Design, weights: np.ndarray, responses: np.ndarray) -> Search:
     """Start from the one-way relativities, each factor anchored on its best-supported level.
 
     A level without any response would walk towards minus infinity by one step per pass. It is
     fixed right away where its share of the loss vanishes.
     """
-    vanishing = _VANISHING_EXPONENT / max(2 - glm.power, 0.25)
+    vanishing = _vanishing(glm)
     start = np.zeros(len(design.terms))
     if responses[0] == 0:
         start[0] = vanishing if weights[0] else 0.0
@@ -199,10 +229,44 @@ def _evaluate(
     return sum_batches(rows, summarise, (len(trials), size, size))
 
 
-def _result(
-    glm: Glm, design: Design, search: Search, weights: np.ndarray, responses: np.ndarray
-) -> FittedGlm:
+def _borrow(
+    rows: DataFrame,
+    glms: Sequence[Glm],
+    design: Design,
+    searches: Sequence[Search],
+    near: Sequence[FittedGlm],
+) -> Callable[[dict[int, np.ndarray]], list[np.ndarray]]:
+    """Move the searches to the ``near`` optima, and give an evaluation that uses their Hessians."""
+    optima = dict(enumerate(design.vector(fit.coefficients) for fit in near))
+    hessians = _evaluate(rows, [fit.glm for fit in near], design, optima)[:, :-1, :-1]
+    lender = [[fit.glm.target for fit in near].index(glm.target) for glm in glms]
+    for glm, search, own in zip(glms, searches, lender, strict=True):
+        vanished = np.where(search.coefficients == _vanishing(glm), _vanishing(glm), 0)
+        search.coefficients = optima[own] + vanished
+
+    def evaluate(trials: dict[int, np.ndarray]) -> list[np.ndarray]:
+        def summarise(batch: Batch) -> np.ndarray:
+            x = design.matrix(batch)
+            terms = [
+                loss_terms(eta, *glms[i].observations(batch), glms[i].power)
+                for i, eta in zip(trials, np.array(list(trials.values())) @ x.T, strict=True)
+            ]
+            losses, slopes, curvatures = map(np.array, zip(*terms, strict=True))
+            return np.column_stack([slopes @ x, curvatures @ x**2, losses])
+
+        size = len(design.terms)
+        totals = sum_batches(rows, summarise, (len(trials), 2 * size + 1))
+        return [
+            with_rescaled_hessian(hessians[lender[i]], *np.split(sums, [size, 2 * size]))
+            for i, sums in zip(trials, totals, strict=True)
+        ]
+
+    return evaluate
+
+
+def _result(glm: Glm, design: Design, search: Search, totals: np.ndarray) -> FittedGlm:
     """Express the optimum relative to the base level of each factor."""
+    weights, responses, left_out = totals
     terms, effects = design.terms, search.coefficients.tolist()
     numerics = [name for name in design.numerics if name not in glm.without]
     coefficients = {term: effects[terms.index(term)] for term in (INTERCEPT, *numerics)}
@@ -220,4 +284,5 @@ def _result(
         loss=search.loss,
         level_weights={terms[i]: float(weights[i]) for i in levels},
         unbounded=tuple(terms[i] for i in levels if responses[i] == 0),
+        rows_left_out=round(left_out[0]),
     )

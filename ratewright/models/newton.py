@@ -38,15 +38,32 @@ def derivatives(
     All three are linear in the weight and the weighted response, so they add up over batches, and
     rows with equal predictors may be merged beforehand.
     """
-    eta = x @ coefficients
+    loss, slopes, curvatures = loss_terms(x @ coefficients, weight, weighted_response, power)
+    with np.errstate(over="ignore", invalid="ignore"):
+        root, gradient = x * np.sqrt(curvatures)[:, None], slopes @ x
+        return np.block([[root.T @ root, gradient[:, None]], [gradient, loss]])
+
+
+def loss_terms(
+    eta: np.ndarray, weight: np.ndarray, weighted_response: np.ndarray, power: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at the linear predictors ``eta``, and its slope and curvature in each of them."""
     with np.errstate(over="ignore", invalid="ignore"):
         expected = weight * np.exp((2 - power) * eta)
         observed = np.where(weighted_response > 0, weighted_response * np.exp((1 - power) * eta), 0)
         cost = weight @ eta if power == 2 else expected.sum() / (2 - power)
         reward = weighted_response @ eta if power == 1 else observed.sum() / (1 - power)
-        root = x * np.sqrt((2 - power) * expected + (power - 1) * observed)[:, None]
-        gradient = (expected - observed) @ x
-        return np.block([[root.T @ root, gradient[:, None]], [gradient, cost - reward]])
+        return cost - reward, expected - observed, (2 - power) * expected + (power - 1) * observed
+
+
+def with_rescaled_hessian(
+    hessian: np.ndarray, gradient: np.ndarray, diagonal: np.ndarray, loss: np.ndarray
+) -> np.ndarray:
+    """``derivatives`` with the Hessian of a similar problem, scaled to the true ``diagonal``."""
+    borrowed = np.diag(hessian)
+    with np.errstate(over="ignore", invalid="ignore"):
+        scale = np.sqrt(diagonal / np.where(borrowed > 0, borrowed, 1))
+        return np.block([[hessian * np.outer(scale, scale), gradient[:, None]], [gradient, loss]])
 
 
 def invert(matrix: np.ndarray) -> np.ndarray:

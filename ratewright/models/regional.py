@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -15,10 +16,12 @@ from ratewright.models.batches import Batch, sum_batches, to_numpy
 from ratewright.models.newton import Search, derivatives, minimise
 from ratewright.operators.joins import join_groups
 from ratewright.operators.model_points import is_ratable
-from ratewright.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from ratewright.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from ratewright.sources.tables import small_table
 from ratewright.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_CLAIMING_POLICIES = 20
 
 # A region with up to this many distinct pairs of predictors (12 MB) is fitted inside one task.
@@ -31,6 +34,7 @@ REGIONAL_FITS = schema_of(
     intercept=DOUBLE,
     bonus_malus_slope=DOUBLE,
     density_slope=DOUBLE,
+    converged=BOOLEAN,
 )
 
 _TOTALS = ("policies", "claiming_policies", "exposure", "claim_nb")
@@ -63,7 +67,10 @@ def fit_by_region(points: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> Da
     small_cells = join_groups(cells, slots, ["region_code"], "left_anti")
     small_fits = small_cells.groupBy("region_code").applyInArrow(_fit_in_task, REGIONAL_FITS)
     large_cells = join_groups(cells, slots, ["region_code"]).drop("region_code")
-    return small_fits.unionByName(_fit_across_tasks(large_cells, large))
+    fits = materialize(small_fits.unionByName(_fit_across_tasks(large_cells, large)), "fits")
+    if unfinished := fits.where("NOT converged").count():
+        log.warning("the fits of %d regions did not converge", unfinished)
+    return fits.drop("converged")
 
 
 def _fit_in_task(cells: pa.Table) -> pa.Table:
@@ -106,4 +113,4 @@ def _derivatives(cells: Batch, coefficients: np.ndarray) -> np.ndarray:
 
 def _result(region: Row, search: Search) -> tuple:
     counts = (region.policies, region.claiming_policies)
-    return region.region_code, *counts, *search.coefficients.tolist()
+    return region.region_code, *counts, *search.coefficients.tolist(), search.converged

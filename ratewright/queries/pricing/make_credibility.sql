@@ -1,6 +1,6 @@
 -- uses: rated_policies
 WITH losses AS (
-    SELECT veh_brand, exposure, least(claim_amount, 10000) AS actual,
+    SELECT veh_brand, exposure, claim_amount AS actual,
            exposure * selected_pure_premium AS expected,
            sum(actual) OVER () / sum(expected) OVER () AS mean
     FROM rated_policies
