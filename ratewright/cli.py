@@ -9,12 +9,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.plans import calculator, ingestion, pricing_run, sql_run
+from ratewright.plans import calculator, dashboard, ingestion, pricing_run, sql_run
+from ratewright.plans.buildup import publish_premium_buildup
+from ratewright.plans.layout import Layout
 from ratewright.plans.results import read_summary
 from ratewright.queries.catalog import QUERIES
 from ratewright.session import cluster_session, local_session
 from ratewright.settings import SAMPLE_SIZE
 from ratewright.sources.delivered_files import read_delivered_lines
+from ratewright.sources.model_store import collect_models
 from ratewright.sources.schemas import QUOTE_REQUESTS
 from ratewright.sources.store import Store
 
@@ -56,7 +59,12 @@ def build_parser() -> ArgumentParser:
     pricing.add_argument("--sample-size", default=SAMPLE_SIZE, **size)
     pricing.add_argument("--resume", action="store_true", help="keep the complete stages")
     pricing.add_argument("--stop-after", choices=pricing_run.STAGES, default="results")
+    pricing.add_argument("--keep-extras", action="store_true", help="carry other policy columns")
+    command("dashboard", _dashboard, root=root)
+    command("buildup", _buildup, root=root)
     command("sql-run", _sql_run, root=root).add_argument("--database", default=sql_run.DATABASE)
+    command("sql", _sql, root=root, statement="a query on the seven relations")
+    command("sql-audit", _sql_audit, root=root)
     command("calculator", _calculator, root=root)
     command("quote", _quote, root=root, requests=requests)
     refresh = command("refresh", _refresh, root=root, requests=requests)
@@ -77,16 +85,41 @@ def build_parser() -> ArgumentParser:
 
 def _pricing_run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Fit the models, score the book and write every report."""
-    published = pricing_run.run_pricing(
-        spark, options.root, options.sample_size, options.resume, options.stop_after
-    )
+    choices = options.sample_size, options.resume, options.stop_after, options.keep_extras
+    published = pricing_run.run_pricing(spark, options.root, *choices)
     return read_summary(published) if options.stop_after == "results" else None
 
 
+def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the dashboard's feed from the outputs of the last pricing run."""
+    return dashboard.build_dashboard_feed(spark, options.root)
+
+
+def _buildup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build up the premium under each scenario, with the last pricing run's book and models."""
+    layout = Layout(spark, options.root)
+    models = collect_models(layout.store("models").read("glm_coefficients"))
+    points = layout.store("prepared").read("model_points")
+    return publish_premium_buildup(options.root, points, models)
+
+
 def _sql_run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish the prepared book as tables and views for SQL users."""
-    sql_run.run_sql_preparation(spark, options.root, options.database)
-    return sql_run.control_totals(spark, options.database)
+    exports = sql_run.run_sql_preparation(spark, options.root, options.database)
+    return exports.read(sql_run.CONTROL_TOTALS)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Query the tables and views of the last sql-run."""
+    sql_run.reopen_database(spark, options.root)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(sql_run.DATABASE)
+    return session.sql(options.statement)
+
+
+def _sql_audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Trace each area's loss in the last sql-run back to the raw rows."""
+    return sql_run.trace_area_losses(spark, options.root)
 
 
 def _calculator(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -6,15 +6,15 @@ grouped by file, so one huge file is parsed by as many tasks as many small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ratewright.functions import csv_text
-from ratewright.functions.literals import literal
-from ratewright.functions.numeric import sums
+from ratewright.functions.literals import literal, literal_list
+from ratewright.operators.extra_columns import EXTRAS
 from ratewright.operators.joins import look_up
-from ratewright.operators.reshaping import stack
+from ratewright.sources.workspace import materialize
 
 LINE_KEYS = ("file_id", "line_no")
 
@@ -22,23 +22,65 @@ _IS_DATA_LINE = "line_no <> 1 AND line_text <> ''"
 
 
 def read_headers(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each header's field count and column ``positions``; it is ``usable`` if none is missing."""
+    """Each header's ``names`` and column ``positions``; it is ``usable`` if none is missing.
+
+    The headers are stored. Spark would otherwise take them to be as large as all the lines, and
+    shuffle those by file to join the two.
+    """
     positions = ", ".join(f"int(array_position(names, {literal(n)})) - 1" for n in schema.names)
-    return (
+    headers = (
         lines.where("line_no = 1")
         .withColumn("fields", csv_text.split_record("line_text"))
         .withColumn("names", F.expr(f"transform(fields, field -> {csv_text.unquote('field')})"))
-        .selectExpr("file_id", "size(names) AS field_count", f"array({positions}) AS positions")
-        .withColumn("usable", F.expr("coalesce(array_min(positions) >= 0, false)"))
+        .selectExpr("file_id", "names", f"array({positions}) AS positions")
+        .withColumns(
+            {
+                "field_count": F.size("names"),
+                "extra_names": F.array_except("names", F.lit(schema.names)),
+                "usable": F.expr("coalesce(array_min(positions) >= 0, false)"),
+            }
+        )
     )
+    return materialize(headers, "headers")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, keep_extras: bool = False) -> DataFrame:
     """Every non-empty data line, with the columns of ``schema`` and the ``reason`` to reject it.
 
     The reason is null for a good line. Otherwise it is ``bad_header``, ``broken_quoting``,
     ``field_count`` or ``bad_number:<column>``. Values that are merely implausible are accepted.
+    ``keep_extras`` adds the text of the file's other columns, each at its first occurrence.
     """
+    parsed = _judge(lines, schema).where(_IS_DATA_LINE)
+    extras = [_extras().alias(EXTRAS)] if keep_extras else []
+    return parsed.select(*lines.columns, "reason", *schema.names, *extras)
+
+
+def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
+    """For each file, how many of its data lines are accepted and rejected, and its status."""
+    status = """CASE WHEN usable IS NOT TRUE THEN 'bad_header'
+                     WHEN data_lines = 0 THEN 'empty'
+                     WHEN accepted_lines < data_lines THEN 'has_rejects'
+                     ELSE 'ok' END"""
+    return (
+        _judge(lines, schema)
+        .groupBy("file_id", "usable")
+        .agg(
+            F.expr(f"count_if({_IS_DATA_LINE}) AS data_lines"),
+            F.expr(f"count_if({_IS_DATA_LINE} AND reason IS NULL) AS accepted_lines"),
+        )
+        .selectExpr(
+            "file_id",
+            "data_lines",
+            "accepted_lines",
+            "data_lines - accepted_lines AS rejected_lines",
+            f"{status} AS status",
+        )
+    )
+
+
+def _judge(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each line's header, its ``fields``, its typed values and the ``reason`` against it."""
     quoted = {
         f"raw_{name}": F.expr(f"get(fields, positions[{index}])")
         for index, name in enumerate(schema.names)
@@ -59,36 +101,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ]
     number_fault = F.concat(F.lit("bad_number:"), F.coalesce(*number_faults))
     return (
-        look_up(lines.where(_IS_DATA_LINE), read_headers(lines, schema), key="file_id")
+        look_up(lines, read_headers(lines, schema), key="file_id")
         .withColumn("fields", csv_text.split_record("line_text"))
         .withColumns(quoted)
         .withColumns({name: F.expr(csv_text.unquote(name)) for name in quoted})
         .withColumns(values)
         .withColumn("reason", F.coalesce(layout_fault, number_fault))
-        .select(*lines.columns, "reason", *schema.names)
     )
 
 
-def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """For each file, how many of its data lines are accepted and rejected, and its status."""
-    verdicts = parse_lines(lines, schema).selectExpr(
-        "file_id", "1 AS data_lines", "int(reason IS NULL) AS accepted_lines"
-    )
-    headers = read_headers(lines, schema).selectExpr("file_id", "int(usable) AS usable_headers")
-    other_lines = lines.where(f"NOT ({_IS_DATA_LINE})").select("file_id")
-    status = """CASE WHEN usable_headers = 0 THEN 'bad_header'
-                     WHEN data_lines = 0 THEN 'empty'
-                     WHEN accepted_lines < data_lines THEN 'has_rejects'
-                     ELSE 'ok' END"""
-    return (
-        stack(verdicts, headers, other_lines)
-        .groupBy("file_id")
-        .agg(*sums("data_lines", "accepted_lines", "usable_headers"))
-        .selectExpr(
-            "file_id",
-            "data_lines",
-            "accepted_lines",
-            "data_lines - accepted_lines AS rejected_lines",
-            f"{status} AS status",
-        )
-    )
+def _extras() -> Column:
+    text = csv_text.unquote("get(fields, int(array_position(names, name)) - 1)")
+    value = f"IF({text} IN ({literal_list(csv_text.MISSING_MARKS)}), NULL, {text})"
+    return F.expr(f"transform(extra_names, name -> named_struct('name', name, 'value', {value}))")

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.bands import listed_level
 from ratewright.functions.numeric import clip, ratio, sums, total
 from ratewright.models.tariff_models import ModelSet
 from ratewright.operators.amendments import distinct_notices, latest_amendments
 from ratewright.operators.claims import net_amount, totals_per_policy
 from ratewright.operators.joins import look_up
 from ratewright.operators.model_points import clean_policies
+from ratewright.operators.quotes import level_in_any_case
 from ratewright.operators.reshaping import LEVEL_KEYS, by_level, stack
 from ratewright.operators.scoring import score
 from ratewright.settings import CAPS, RATING_COLUMNS, RATING_VARIABLES, Caps
@@ -25,19 +25,20 @@ def mix_drift(points: DataFrame, quotes: DataFrame) -> DataFrame:
 
     ``drift`` is the level's part of the population stability index, and ``variable_drift`` the
     index itself; above about 0.25 the quotes come from a different population than the book.
-    Anything but an exactly spelled level counts as the null level.
+    A level that one side lacks counts there as half a row, so that it adds to the index. Quoted
+    levels match in any ASCII case, as in the calculator; other texts count as the null level.
     """
-    levels = {variable.name: listed_level(variable) for variable in RATING_VARIABLES}
+    levels = {variable.name: level_in_any_case(variable) for variable in RATING_VARIABLES}
     cells = stack(
         points.groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS policies")),
         quotes.withColumns(levels).groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS quotes")),
     )
     variable = Window.partitionBy("rating_variable")
     shares = {
-        "policy_share": F.try_divide("policies", F.sum("policies").over(variable)),
-        "quote_share": F.try_divide("quotes", F.sum("quotes").over(variable)),
+        share: F.try_divide(F.greatest(count, F.lit(0.5)), F.sum(count).over(variable))
+        for share, count in (("policy_share", "policies"), ("quote_share", "quotes"))
     }
-    drift = "(quote_share - policy_share) * ln(try_divide(quote_share, policy_share))"
+    drift = "(quote_share - policy_share) * ln(quote_share / policy_share)"
     return (
         by_level(cells, RATING_COLUMNS)
         .groupBy(*LEVEL_KEYS)

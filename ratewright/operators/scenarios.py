@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.literals import literal
-from ratewright.functions.numeric import ratio, sums, weighted_mean
+from ratewright.functions.numeric import ratio, sums, total, weighted_mean
 from ratewright.functions.premiums import loaded, trended
 from ratewright.operators.model_points import is_ratable
-from ratewright.operators.ranking import number_rows
 from ratewright.operators.reshaping import without_nan
 from ratewright.settings import BASE_SCENARIO, SEGMENT_KEYS
 
-# Up to this many scenarios become constants of a plan; more are joined.
-MAX_INLINE_SCENARIOS = 1_000
+# A scenario's place in its file, from 1. Reports pass it on where their input has it.
+POSITION = "scenario_position"
 
 
 def with_multipliers(scenarios: DataFrame) -> DataFrame:
@@ -36,14 +35,9 @@ def base_multiplier(scenarios: DataFrame) -> float:
 
 def under_each_scenario(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each row once for each usable scenario, with its ``scenario`` and ``multiplier``."""
-    usable = _usable(scenarios)
-    listed = usable.take(MAX_INLINE_SCENARIOS + 1)
-    if len(listed) <= MAX_INLINE_SCENARIOS:
-        constants = F.create_map(*(F.lit(value) for pair in listed for value in pair))
-        return rows.select("*", F.explode(constants).alias("scenario", "multiplier"))
-    numbered = number_rows(usable, ["scenario"], "_number")
-    copies = rows.withColumn("_number", F.expr(f"explode(sequence(1L, {numbered.count()}))"))
-    return copies.join(numbered, "_number").drop("_number")
+    multipliers = F.map_from_entries(F.collect_list(F.struct("scenario", "multiplier")))
+    listed = rows.withColumn("_scenarios", _usable(scenarios).agg(multipliers).scalar())
+    return listed.select(*rows.columns, F.explode("_scenarios").alias("scenario", "multiplier"))
 
 
 def portfolio_by_scenario(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -54,6 +48,7 @@ def portfolio_by_scenario(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
         .withColumn("portfolio_selected_pure_premium", book)
         .withColumn("trended_premium", trended("portfolio_selected_pure_premium"))
         .select(
+            *({POSITION} & set(scenarios.columns)),
             "scenario",
             "description",
             "expense_load",
@@ -66,6 +61,25 @@ def portfolio_by_scenario(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
+def build_up_premium(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The book's expected loss, and what each of a scenario's loadings makes of it in turn."""
+    book = scored.agg(total("exposure * selected_pure_premium")).scalar()
+    return (
+        with_multipliers(scenarios)
+        .withColumn("expected_loss", book)
+        .selectExpr(
+            *({POSITION} & set(scenarios.columns)),
+            "scenario",
+            "description",
+            "expected_loss",
+            "IF(multiplier IS NULL, NULL, expected_loss * (1 + loss_trend)) AS after_trend",
+            "after_trend * (1 + expense_load) AS after_expenses",
+            "try_divide(after_expenses, target_loss_ratio) AS after_loss_ratio",
+            "after_loss_ratio * (1 + profit_load) AS premium_total",
+        )
+    )
+
+
 def segments_by_scenario(
     scored: DataFrame, scenarios: DataFrame, keys: Sequence[str] = SEGMENT_KEYS
 ) -> DataFrame:

@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewright.models.tariff_models import ModelSet
 from ratewright.operators.deliveries import LINE_KEYS, parse_lines
+from ratewright.operators.extra_columns import EXTRAS, spread_extras
 from ratewright.operators.joins import look_up
-from ratewright.operators.model_points import build_database_points
+from ratewright.operators.model_points import build_database_points, build_model_points
 from ratewright.operators.quality import database_checks
+from ratewright.operators.scoring import score
 from ratewright.plans.concurrency import run_together
 from ratewright.plans.results import save_report
 from ratewright.sources.schemas import CLAIMS, POLICIES
 from ratewright.sources.store import Store
+from ratewright.sources.text_files import read_csv, write_csv
 from ratewright.sources.workspace import materialize
 
 LOADED_FILES = "claims_loaded_files"
@@ -61,17 +66,50 @@ def build_model_point_file(
             if rows.isEmpty():
                 raise ValueError(f"no line was accepted; see {draft.path(f'{name}_quarantine')}")
         points = draft.replace("model_points", build_database_points(*book.values()))
-        save_report(draft, "qa_report", database_checks(*book.values(), points))
+        save_report(draft, "qa_report", database_checks(*book.values()))
     return points
 
 
+def price_delivered_book(
+    store: Store,
+    policy_lines: DataFrame,
+    claim_lines: DataFrame,
+    models: ModelSet,
+    multiplier: float,
+) -> DataFrame:
+    """Score the accepted lines as one book, replace the CSV ``scored_policies``, and read it back.
+
+    Each policy keeps its file, its line and the broker's own columns; ``extra_columns`` counts
+    those of its file. Rejected lines go to the quarantine tables.
+    """
+    with store.commit() as draft:
+        run_together(
+            store.spark,
+            lambda: _load(policy_lines, POLICIES, "book_policies", draft.replace, keep_extras=True),
+            lambda: _load(claim_lines, CLAIMS, "book_claims", draft.replace),
+        )
+        policies = draft.read("book_policies")
+        distinct = policies.select(F.explode(policies[EXTRAS]["name"])).distinct().collect()
+        # Of names that differ only in case, the lower-case one comes first and stays unchanged.
+        names = sorted((name for (name,) in distinct), key=str.swapcase)
+        scored = score(build_model_points(policies, draft.read("book_claims")), models, multiplier)
+        export = spread_extras(scored.withColumn("extra_columns", F.size(EXTRAS)), names)
+        write_csv(export, draft.new_path("scored_policies"))
+    return read_csv(store.spark, draft.path("scored_policies"), export.schema)
+
+
 def _load(
-    lines: DataFrame, schema: StructType, table: str, write: Callable[[str, DataFrame], object]
+    lines: DataFrame,
+    schema: StructType,
+    table: str,
+    write: Callable[[str, DataFrame], object],
+    keep_extras: bool = False,
 ) -> None:
     """Parse ``lines`` once, and write the accepted rows and the rejected lines."""
-    parsed = materialize(parse_lines(lines, schema), "parsed")
-    accepted = parsed.where("reason IS NULL").select(*LINE_KEYS, *schema.names)
-    rejected = parsed.where("reason IS NOT NULL").drop(*schema.names)
+    parsed = materialize(parse_lines(lines, schema, keep_extras), "parsed")
+    values = parsed.drop(*lines.columns, "reason").columns
+    accepted = parsed.where("reason IS NULL").select(*LINE_KEYS, *values)
+    rejected = parsed.where("reason IS NOT NULL").drop(*values)
     run_together(
         lines.sparkSession,
         lambda: write(table, accepted),

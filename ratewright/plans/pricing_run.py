@@ -7,7 +7,8 @@ The run has three stages, each of which publishes its results in one commit:
 ``models``
     the coefficients, fit statistics and convergence of the three models;
 ``results``
-    model points and scored policies as CSV, every report, and the portfolio summary.
+    model points and scored policies as CSV, every report, and the portfolio summary, all of them
+    at fixed paths in ``<root>/outputs``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from ratewright.models.inference import (
 from ratewright.models.tariff_models import TARIFF_MODELS
 from ratewright.models.validation import holdout_errors
 from ratewright.operators import indications
+from ratewright.operators.extra_columns import EXTRAS, spread_extras
 from ratewright.operators.lift import lift
 from ratewright.operators.model_points import build_model_points
 from ratewright.operators.quality import modelling_checks
@@ -37,7 +39,7 @@ from ratewright.operators.scenarios import base_multiplier, portfolio_by_scenari
 from ratewright.operators.scoring import score
 from ratewright.plans.concurrency import run_together
 from ratewright.plans.layout import Layout
-from ratewright.plans.results import save_rating_factors, save_report, save_summary
+from ratewright.plans.results import publish_results, save_rating_factors, save_report, save_summary
 from ratewright.settings import SAMPLE_SIZE
 from ratewright.sources.filesystem import require_paths
 from ratewright.sources.model_store import collect_models
@@ -58,6 +60,7 @@ def run_pricing(
     sample_size: int | str = SAMPLE_SIZE,
     resume: bool = False,
     stop_after: str = "results",
+    keep_extras: bool = False,
 ) -> Version:
     """Run the stages up to ``stop_after`` and return what the last of them published.
 
@@ -66,6 +69,8 @@ def run_pricing(
 
     With ``resume``, a complete stage is kept if it was built from the same inputs. A stage that
     stopped halfway has published nothing, and is redone.
+
+    ``keep_extras`` carries the policy file's other columns into model points and scored policies.
     """
     size = parse_sample_size(sample_size)
     if stop_after not in STAGES:
@@ -85,14 +90,14 @@ def run_pricing(
         return store.latest()
 
     book = [layout.fingerprint(layout.policies), layout.fingerprint(layout.claims), size]
-    prepared = stage("prepared", book, partial(_prepare, layout, size))
+    prepared = stage("prepared", [*book, keep_extras], partial(_prepare, layout, size, keep_extras))
     if stop_after == "prepared":
         return prepared
     models = stage("models", [prepared.folders], partial(_fit, prepared))
     if stop_after == "models":
         return models
     assumptions = [models.folders, layout.fingerprint(layout.scenarios)]
-    return stage("results", assumptions, partial(_report, prepared, models, scenarios))
+    return stage("results", assumptions, partial(_report, root, prepared, models, scenarios))
 
 
 def parse_sample_size(size: int | str) -> int | None:
@@ -104,8 +109,10 @@ def parse_sample_size(size: int | str) -> int | None:
     return int(size)
 
 
-def _prepare(layout: Layout, size: int | None, draft: Draft) -> None:
-    policies, claims = layout.read_book()
+def _prepare(layout: Layout, size: int | None, keep_extras: bool, draft: Draft) -> None:
+    """The files are parsed once; sampling, joining and checking then read just their columns."""
+    parsing = (partial(materialize, rows, "extract") for rows in layout.read_book(keep_extras))
+    policies, claims = run_together(draft.spark, *parsing)
     rows = draw_sample(policies, claims, size) if size else build_model_points(policies, claims)
     points = draft.replace("model_points", rows)
     draft.replace("qa_report", modelling_checks(policies, claims, points))
@@ -121,19 +128,31 @@ def _fit(prepared: Version, draft: Draft) -> None:
     run_together(draft.spark, *(partial(draft.replace, *table) for table in tables.items()))
 
 
-def _report(prepared: Version, fitted: Version, scenarios: DataFrame, draft: Draft) -> None:
+def _report(
+    root: str, prepared: Version, fitted: Version, scenarios: DataFrame, draft: Draft
+) -> None:
     points = prepared.read("model_points")
     models = collect_models(fitted.read("glm_coefficients"))
     scored = score(points, models, base_multiplier(scenarios))
     run_together(
         draft.spark,
-        lambda: write_csv(points, draft.new_path("model_points")),
-        lambda: write_csv(scored, draft.new_path("scored_policies")),
+        lambda: write_csv(_exportable(points), draft.new_path("model_points")),
+        lambda: write_csv(_exportable(scored), draft.new_path("scored_policies")),
         lambda: save_report(draft, "qa_report", prepared.read("qa_report")),
         lambda: save_report(draft, "model_performance", holdout_errors(points, models)),
         lambda: save_report(draft, "lift_table", lift(scored)),
         lambda: _report_on_cells(draft, scored, scenarios),
+        *(partial(save_report, draft, name, fitted.read(name)) for name in fitted.folders),
     )
+    publish_results(draft, root)
+
+
+def _exportable(rows: DataFrame) -> DataFrame:
+    """Give the extras columns of their own. The files share one header, so any row names them."""
+    if EXTRAS not in rows.columns:
+        return rows
+    names = rows.select(rows[EXTRAS]["name"]).first()
+    return spread_extras(rows, names[0] if names else ())
 
 
 def _report_on_cells(draft: Draft, scored: DataFrame, scenarios: DataFrame) -> None:

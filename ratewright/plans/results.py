@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.operators.scenarios import POSITION
+from ratewright.sources.filesystem import FileSystem
+from ratewright.sources.outputs import publish_outputs
 from ratewright.sources.store import Draft, Version
 from ratewright.sources.text_files import read_csv, read_json_object, write_csv, write_json_object
+from ratewright.sources.workspace import work_folder
 
+OUTPUTS = "outputs"
 RATING_FACTORS = "rating_factors"
 PORTFOLIO_SUMMARY = "portfolio_summary"
 
+# The results with a row for each policy, which stay folders of CSV parts.
+POLICY_RESULTS = ("model_points", "scored_policies")
+
+_OUTPUT_FILES = {
+    PORTFOLIO_SUMMARY: "portfolio_summary.json",
+    "segment_indications": "segment_rate_indications.csv",
+    "lift_table": "lift_chart_data.csv",
+}
+
 _SEGMENT_MEASURES = """policies bigint, exposure double, claim_count double,
     observed_frequency double, observed_pure_premium double, predicted_frequency double,
     predicted_severity double, selected_pure_premium double, technical_premium double"""
@@ -40,9 +54,42 @@ SUMMARY_COLUMNS = """rows_modelled bigint, total_exposure double, total_claims_r
 
 
 def save_report(draft: Draft, name: str, report: DataFrame) -> None:
-    """Write a short report as one CSV file, by ``sort_position`` or else by its columns."""
-    order = ["sort_position"] if "sort_position" in report.columns else report.columns
-    write_csv(report.repartition(1).sortWithinPartitions(*order), draft.new_path(name))
+    """Write a short report as one CSV file, by ``sort_position`` or else by its columns.
+
+    A scenario's position orders the rows, and is left out of the file.
+    """
+    write_csv(_in_one_part(report).drop(POSITION), draft.new_path(name))
+
+
+def publish_report(report: DataFrame, root: str, folder: str, file: str) -> DataFrame:
+    """Replace the plain CSV file ``<root>/<folder>/<file>`` by a short report, and read it back."""
+    spark = report.sparkSession
+    written = f"{work_folder(spark, folder)}/rows"
+    write_csv(_in_one_part(report), written)
+    with publish_outputs(spark, root, folder) as outputs:
+        outputs.add_file(file, written)
+    return read_csv(spark, f"{root}/{folder}/{file}", report.schema)
+
+
+def output_file(name: str) -> str:
+    """What a short result is called in the folder of outputs."""
+    return _OUTPUT_FILES.get(name, f"{name}.csv")
+
+
+def publish_results(draft: Draft, root: str) -> None:
+    """Put all results at fixed paths in ``<root>/outputs``, beside the store of ``draft``."""
+    with publish_outputs(draft.spark, root, OUTPUTS) as outputs:
+        for name in list(draft.folders):
+            if name in POLICY_RESULTS:
+                outputs.add_folder(name, draft.path(name))
+                draft.folders[name] = [f"../{OUTPUTS}/{name}"]
+            elif name == RATING_FACTORS:
+                folder = draft.path(name)
+                for entry in FileSystem(draft.spark, folder).names_in(folder):
+                    if variable := entry.partition("=")[2]:
+                        outputs.add_file(f"{name}_{variable}.csv", f"{folder}/{entry}")
+            else:
+                outputs.add_file(output_file(name), draft.path(name))
 
 
 def save_rating_factors(draft: Draft, factors: DataFrame) -> None:
@@ -65,3 +112,8 @@ def read_report(version: Version, name: str) -> DataFrame:
 def read_summary(version: Version) -> DataFrame:
     """The saved portfolio summary, with its declared types."""
     return read_json_object(version.spark, version.path(PORTFOLIO_SUMMARY), SUMMARY_COLUMNS)
+
+
+def _in_one_part(report: DataFrame) -> DataFrame:
+    order = ["sort_position"] if "sort_position" in report.columns else report.columns
+    return report.repartition(1).sortWithinPartitions(*order)

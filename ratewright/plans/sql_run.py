@@ -1,12 +1,13 @@
 """The database run: publish the book, prepared by the database rules, for SQL users.
 
 The catalog gets four Parquet tables and three views over them. The tables are external and point
-at the folders of the last commit, so a new run only repoints them.
+at the folders of the last commit, so a new run only repoints them, and any later session can
+declare them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from importlib.resources import files
 
@@ -15,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.literals import literal
 from ratewright.operators.claims import roll_up_capped_claims
 from ratewright.operators.model_points import join_capped_claims
-from ratewright.operators.reshaping import without_nan
+from ratewright.operators.reshaping import stack, without_nan
 from ratewright.plans.concurrency import run_together
 from ratewright.plans.layout import Layout
-from ratewright.plans.results import save_report
 from ratewright.settings import CAPS, SEGMENT_KEYS
 from ratewright.sources.filesystem import require_paths
 from ratewright.sources.store import Version
 from ratewright.sources.text_files import write_csv
+from ratewright.sources.workspace import materialize
 
 DATABASE = "motor_pricing"
+CONTROL_TOTALS = "control_totals"
 
 # The published relations, each with the column whose sum is its control total.
 TABLES = {
@@ -41,33 +43,73 @@ VIEWS = {
 
 
 def run_sql_preparation(spark: SparkSession, root: str, database: str = DATABASE) -> Version:
-    """Publish the tables and views in ``database``, and return the four CSV exports."""
-    if not database.isidentifier():
-        raise ValueError(f"{database!r} is not a plain database name")
+    """Publish the tables and views in ``database``; return the four CSV exports.
+
+    Beside them lies the table ``control_totals``, for which no view is evaluated a second time.
+    """
+    _require_plain(database)
     layout = Layout(spark, root)
     require_paths(spark, [layout.policies, layout.claims])
-    _publish(_store_tables(layout), database)
+    tables = _store_tables(layout)
+    _publish(tables, database)
 
+    relations = {name: spark.table(f"{database}.{name}") for name in TABLES | VIEWS}
     exports = layout.store("exports")
-    points = spark.table(f"{database}.model_points_sql")
-    with exports.commit() as draft:
+    with exports.commit(tables_version=tables.number) as draft:
+
+        def export_view(name: str) -> None:
+            relations[name] = materialize(relations[name], name)
+            order = "sort_position" if "sort_position" in relations[name].columns else "check_name"
+            write_csv(relations[name].orderBy(order), draft.new_path(name))
+
         run_together(
             spark,
-            partial(write_csv, points, draft.new_path("model_points_sql")),
-            *(partial(save_report, draft, v, spark.table(f"{database}.{v}")) for v in VIEWS),
+            partial(write_csv, relations["model_points_sql"], draft.new_path("model_points_sql")),
+            *(partial(export_view, name) for name in VIEWS),
         )
+        draft.replace(CONTROL_TOTALS, _measure(relations))
     return exports.latest()
 
 
+def reopen_database(spark: SparkSession, root: str, database: str = DATABASE) -> None:
+    """Let this session query the seven relations of the last complete run under ``root``.
+
+    Only names are declared: no input is read and no stored table is touched.
+    """
+    _require_plain(database)
+    layout = Layout(spark, root)
+    number = layout.store("exports").latest().notes.get("tables_version")
+    if not number:
+        raise FileNotFoundError(f"{root} holds no complete database run")
+    _publish(layout.store("database").version(number), database)
+
+
 def control_totals(spark: SparkSession, database: str = DATABASE) -> DataFrame:
-    """The row count and control total of each published relation, as a SQL user sees it."""
-    measurements = [
-        f"""SELECT '{name}' AS relation_name, count(*) AS row_count,
-                   double(coalesce(sum({column}), 0)) AS control_total
-            FROM {database}.{name}"""
+    """The row count and control total of each published relation, as a SQL user sees it now."""
+    return _measure({name: spark.table(f"{database}.{name}") for name in TABLES | VIEWS})
+
+
+def trace_area_losses(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Reopen the last run, and trace each area's published loss back to the raw rows."""
+    reopen_database(spark, root, database)
+    return spark.sql(_template("audit_trail.sql", database))
+
+
+def _require_plain(database: str) -> None:
+    if not database.isidentifier():
+        raise ValueError(f"{database!r} is not a plain database name")
+
+
+def _measure(relations: Mapping[str, DataFrame]) -> DataFrame:
+    measurements = (
+        relations[name].selectExpr(
+            f"'{name}' AS relation_name",
+            "count(*) AS row_count",
+            f"double(coalesce(sum({column}), 0)) AS control_total",
+        )
         for name, column in (TABLES | VIEWS).items()
-    ]
-    return spark.sql(" UNION ALL ".join(measurements))
+    )
+    return stack(*measurements)
 
 
 def _store_tables(layout: Layout) -> Version:
@@ -99,16 +141,18 @@ def _publish(tables: Version, database: str) -> None:
 
 
 def _view_definitions(database: str) -> dict[str, str]:
-    def template(name: str, **values: str) -> str:
-        text = files("ratewright.plans").joinpath("views", name).read_text()
-        return text.format(database=database, **values)
-
     def experience(keys: Sequence[str], measure: str) -> str:
         ties = ", ".join(f"{key} NULLS LAST" for key in keys)
-        return template("experience.sql", keys=", ".join(keys), measure=measure, ties=ties)
+        names = {"keys": ", ".join(keys), "first_key": keys[0], "measure": measure, "ties": ties}
+        return _template("experience.sql", database, **names)
 
     return {
-        "qa_report_sql": template("quality_checks.sql", max_loss=literal(CAPS.max_loss)),
+        "qa_report_sql": _template("quality_checks.sql", database),
         "experience_by_segment": experience(SEGMENT_KEYS, "total_exposure"),
         "experience_by_area": experience(["area"], "observed_pure_premium"),
     }
+
+
+def _template(name: str, database: str, **values: str) -> str:
+    text = files("ratewright.plans").joinpath("views", name).read_text()
+    return text.format(database=database, max_loss=literal(CAPS.max_loss), **values)

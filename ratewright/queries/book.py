@@ -7,17 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.models.tariff_models import ModelSet
+from ratewright.operators.claims import roll_up_claims
 from ratewright.operators.model_points import (
     build_database_points,
     build_model_points,
     clean_policies,
+    join_net_claims,
 )
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.operators.scoring import score
 from ratewright.sources.model_store import CURRENT_VERSION, load_models
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_table
-from ratewright.sources.workspace import work_folder
+from ratewright.sources.workspace import materialize, work_folder
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class Book:
     def model_points(self) -> DataFrame:
         return build_model_points(self["policies"], self["claims"])
 
+    def reusable_points(self) -> DataFrame:
+        """``model_points`` for work that reads them twice; the claims are rolled up only once."""
+        rollup = materialize(roll_up_claims(self["claims"]), "rollup")
+        return join_net_claims(self["policies"], rollup)
+
     def database_points(self) -> DataFrame:
         return build_database_points(self["policies"], self["claims"])
 

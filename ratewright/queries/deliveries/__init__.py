@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.operators.deliveries import audit_files
+from ratewright.operators.scenarios import base_multiplier
 from ratewright.plans.ingestion import (
     build_model_point_file,
     load_new_claim_files,
     load_policy_files,
+    price_delivered_book,
 )
 from ratewright.queries.book import Book, result_store
 from ratewright.sources.schemas import CLAIMS, POLICIES
@@ -40,3 +42,23 @@ def model_point_file_build(spark: SparkSession, data_dir: str, out: str | None =
     book = Book(spark, data_dir)
     store = result_store(spark, out)
     return build_model_point_file(store, book["policy_file_lines"], book["claim_file_lines"])
+
+
+def delivered_book_pricing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Price the delivered policies, each with its source line and the broker's remark."""
+    book = Book(spark, data_dir)
+    tariff = book.models(), base_multiplier(book["scenarios"])
+    lines = book["policy_file_lines"], book["claim_file_lines"]
+    priced = price_delivered_book(result_store(spark, out), *lines, *tariff)
+    return priced.selectExpr(
+        "file_id",
+        "line_no",
+        "policy_id",
+        "exposure",
+        "claim_nb",
+        "claim_amount",
+        "selected_pure_premium",
+        "technical_premium",
+        "extra_columns",
+        "remark" if "remark" in priced.columns else "string(NULL) AS remark",
+    )

@@ -10,6 +10,7 @@ from ratewright.models.band_edges import search_band_edges
 from ratewright.models.bootstrap import factor_intervals
 from ratewright.models.challenger import challenge_tariff, train_challenger
 from ratewright.models.glm import Glm
+from ratewright.models.influence import row_influence
 from ratewright.models.regional import fit_by_region
 from ratewright.models.tariff_models import (
     FREQUENCY,
@@ -23,6 +24,7 @@ from ratewright.models.tweedie import profile_powers
 from ratewright.operators.sampling import split_train_test
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.operators.scoring import PREDICTIONS, score
+from ratewright.plans.rate_review import run_rate_review
 from ratewright.queries.book import Book, result_store
 from ratewright.sources.model_store import MODELS_TABLE, load_models, model_rows, save_models
 from ratewright.sources.store import Store
@@ -60,14 +62,14 @@ def glm_fit_statistics(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models' weighted errors on the held-out rows."""
-    points = Book(spark, data_dir).model_points()
+    points = Book(spark, data_dir).reusable_points()
     return validation.holdout_errors(points, model_set(fit_on_training_rows(points)))
 
 
 def fit_save_and_score(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add fresh fits to a working copy of the model store, and score the book from there."""
     book, store = Book(spark, data_dir), result_store(spark, out)
-    points, multiplier = book.model_points(), base_multiplier(book["scenarios"])
+    points, multiplier = book.reusable_points(), base_multiplier(book["scenarios"])
     if MODELS_TABLE not in store.latest():
         store.replace(MODELS_TABLE, book["stored_models"])
     save_models(store, REFIT_VERSION, model_set(fit_on_training_rows(points)))
@@ -79,7 +81,7 @@ def fit_save_and_score(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def cross_validated_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors on each of four folds, which show how stable they are."""
-    return validation.cross_validate(Book(spark, data_dir).model_points())
+    return validation.cross_validate(Book(spark, data_dir).reusable_points())
 
 
 def factor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def factor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out errors of other blends of the frequency-severity and Tweedie premiums."""
-    points = Book(spark, data_dir).model_points()
+    points = Book(spark, data_dir).reusable_points()
     return validation.blend_errors(points, model_set(fit_on_training_rows(points)))
 
 
@@ -115,12 +117,25 @@ def challenger_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_edge_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band edges learned from claims experience, with their gain on the held-out rows."""
-    return search_band_edges(Book(spark, data_dir).model_points())
+    return search_band_edges(Book(spark, data_dir).reusable_points())
 
 
 def rating_factor_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals for the rating factors of freshly fitted models."""
-    return factor_intervals(Book(spark, data_dir).model_points())
+    return factor_intervals(Book(spark, data_dir).reusable_points())
+
+
+def fit_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residual, leverage and Cook's distance of every row that a model was fitted on."""
+    training = Book(spark, data_dir).reusable_points().where(is_train())
+    return row_influence(training, inference.fit_with_summaries(training, TARIFF_MODELS))
+
+
+def rate_review_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Update the book, refit, and split each level's premium movement into mix and refit."""
+    book = Book(spark, data_dir)
+    inputs = (book[name] for name in ("policies", "claims", "policy_amendments", "late_claims"))
+    return run_rate_review(result_store(spark, out).root, *inputs)
 
 
 def _summaries(book: Book) -> list[inference.Summary]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.models.balancing import balance_relativities
 from ratewright.models.credibility import credible_relativities, group_territories
+from ratewright.models.total_loss import loss_distribution
 from ratewright.operators import indications, lift, model_review, monitoring, scenarios
 from ratewright.plans import results
 from ratewright.queries.book import Book, result_store
@@ -118,14 +121,21 @@ def balanced_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_relativities(Book(spark, data_dir).scored_risks())
 
 
-def territory_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_grouping(
+    spark: SparkSession, data_dir: str, loss_limit: float = math.inf
+) -> DataFrame:
     """The regions grouped into a few rating territories of similar residual loss cost."""
-    return group_territories(Book(spark, data_dir).scored())
+    return group_territories(Book(spark, data_dir).scored(), loss_limit=loss_limit)
 
 
-def make_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def make_credibility(spark: SparkSession, data_dir: str, loss_limit: float = math.inf) -> DataFrame:
     """A factor for each make, which trusts its losses only as far as their volume warrants."""
-    return credible_relativities(Book(spark, data_dir).scored(), "veh_brand")
+    return credible_relativities(Book(spark, data_dir).scored(), "veh_brand", loss_limit)
+
+
+def annual_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an ordinary and a bad year cost, in each region and for the whole book."""
+    return loss_distribution(Book(spark, data_dir).scored())
 
 
 def amendment_premium_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ from ratewright.queries.book import Book
 def qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine quality checks of the pricing run."""
     book = Book(spark, data_dir)
-    return quality.modelling_checks(book["policies"], book["claims"], book.model_points())
+    return quality.modelling_checks(book["policies"], book["claims"])
 
 
 def qa_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten quality checks of the database run."""
     book = Book(spark, data_dir)
-    return quality.database_checks(book["policies"], book["claims"], book.database_points())
+    return quality.database_checks(book["policies"], book["claims"])
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:

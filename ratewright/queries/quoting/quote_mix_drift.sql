@@ -14,7 +14,9 @@ tariff(rating_variable, levels) AS (
            ('density_band', ['0-100', '101-500', '501-1500', '1501-5000', '5001+'])
 ),
 counts AS (
-    SELECT rating_variable, if(text IN levels, text, NULL) AS rating_level,
+    SELECT rating_variable,
+           [l FOR l IN levels IF lower(l) = lower(text) AND strlen(l) = strlen(text)][1]
+               AS rating_level,
            count(*) FILTER (in_book) AS policies, count(*) FILTER (NOT in_book) AS quotes
     FROM records UNPIVOT INCLUDE NULLS (text FOR rating_variable IN (COLUMNS(* EXCLUDE (in_book))))
     JOIN tariff USING (rating_variable)
@@ -22,10 +24,10 @@ counts AS (
 ),
 shares AS (
     SELECT *,
-           policies / nullif(sum(policies) OVER (PARTITION BY rating_variable), 0) AS policy_share,
-           quotes / nullif(sum(quotes) OVER (PARTITION BY rating_variable), 0) AS quote_share,
-           (quote_share - policy_share) * ln(nullif(quote_share, 0) / nullif(policy_share, 0))
-               AS drift
+           if(policies = 0, 0.5, policies) / nullif(sum(policies) OVER own, 0) AS policy_share,
+           if(quotes = 0, 0.5, quotes) / nullif(sum(quotes) OVER own, 0) AS quote_share,
+           (quote_share - policy_share) * ln(quote_share / policy_share) AS drift
     FROM counts
+    WINDOW own AS (PARTITION BY rating_variable)
 )
 SELECT *, sum(drift) OVER (PARTITION BY rating_variable) AS variable_drift FROM shares

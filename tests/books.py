@@ -126,5 +126,5 @@ def write_inputs(book: Book, root: Path) -> Layout:
     write_csv(book["policies"], layout.policies)
     write_csv(book["claims"], layout.claims)
     scenarios = {row.pop("scenario"): row for row in book["scenarios"].toArrow().to_pylist()}
-    Path(layout.scenarios).write_text(yaml.safe_dump(scenarios))
+    Path(layout.scenarios).write_text(yaml.safe_dump(scenarios, sort_keys=False))
     return layout

@@ -9,11 +9,14 @@ from decimal import Decimal
 import pytest
 
 from ratewright.operators.deliveries import audit_files, parse_lines
-from ratewright.operators.model_points import build_database_points
+from ratewright.operators.model_points import build_database_points, build_model_points
+from ratewright.operators.scenarios import base_multiplier
+from ratewright.operators.scoring import score
 from ratewright.plans.ingestion import (
     build_model_point_file,
     load_new_claim_files,
     load_policy_files,
+    price_delivered_book,
 )
 from ratewright.queries import deliveries
 from ratewright.session import overridden
@@ -30,7 +33,8 @@ from ratewright.sources.schemas import (
 )
 from ratewright.sources.store import Store
 from ratewright.sources.tables import small_table
-from tests.support import assert_same_rows
+from tests.books import policy
+from tests.support import assert_same_rows, physical_plan
 
 CLAIM_HEADER = "policy_id,claim_amount"
 EVERY_TYPE = schema_of(id=BIGINT, age=INT, amount=DOUBLE, name=STRING)
@@ -221,3 +225,52 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert sorted((row.file_name, row.line_no, row.line_text) for row in rows) == expected
     assert len({row.file_id for row in rows}) == 2
+
+
+def test_files_of_one_name_in_two_folders_both_load(spark, tmp_path):
+    for number, broker in enumerate("ab", start=1):
+        (tmp_path / f"in/broker={broker}").mkdir(parents=True)
+        (tmp_path / f"in/broker={broker}/claims.csv").write_text(f"{CLAIM_HEADER}\n{number},5\n")
+    for name, folders in {"together": ["in"], "in turn": ["in/broker=a", "in/broker=b"]}.items():
+        for folder in folders:
+            lines = read_delivered_lines(spark, str(tmp_path / folder))
+            loaded = load_new_claim_files(Store(spark, str(tmp_path / name)), lines)
+        assert sorted(row[1:] for row in loaded.collect()) == [(2, 1, 5), (2, 2, 5)]
+
+
+def test_lines_are_not_shuffled_to_meet_their_headers(plain_book):
+    with overridden(plain_book.spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        parsed = parse_lines(plain_book["policy_file_lines"], POLICIES)
+        assert "Exchange hashpartitioning" not in physical_plan(parsed)
+
+
+def test_a_priced_delivery_keeps_every_extra_column(spark, tmp_path):
+    header, record = ",".join(POLICIES.names), ",".join(str(policy(7)[n]) for n in POLICIES.names)
+    lines = delivery(
+        spark,
+        f1=[f"remark,{header},Frequency,remark", f'" a, ""b"" ",{record},own,x', f"NA,{record},,y"],
+        f2=[f"{header},Remark,a.b,", f"{record},é,dot,blank", "cut short"],
+    )
+    store, claim_lines = Store(spark, str(tmp_path)), delivery(spark, f1=[CLAIM_HEADER, "7,9"])
+    models = {"frequency": {}, "severity": {}, "pure_premium": {}}
+    priced = price_delivered_book(store, lines, claim_lines, models, 2.0)
+    names = ["extra_columns", "extra_", "a.b", "remark", "extra_Frequency", "extra_Remark"]
+    assert priced.columns[-6:] == names
+    assert {(row.file_id, row.line_no): row[-6:] for row in priced.collect()} == {
+        (1, 2): (2, None, None, ' a, "b" ', "own", None),
+        (1, 3): (2, None, None, None, None, None),
+        (2, 2): (3, "blank", "dot", None, None, "é"),
+    }
+    assert priced.select("claim_amount", "technical_premium").distinct().collect() == [(9, 2)]
+    assert store.read("book_policies_quarantine").collect() == [(2, 3, "cut short", "field_count")]
+
+
+def test_the_delivered_book_is_priced_like_any_other(odd_book):
+    spark, data_dir = odd_book.spark, odd_book.data_dir
+    loaders = (deliveries.ingest_policy_files, deliveries.ingest_claim_files)
+    book = (load(spark, data_dir) for load in loaders)
+    multiplier = base_multiplier(odd_book["scenarios"])
+    priced = deliveries.delivered_book_pricing(spark, data_dir)
+    expected = score(build_model_points(*book), odd_book.models(), multiplier)
+    assert_same_rows(priced.drop("extra_columns", "remark"), expected.select(priced.columns[:-2]))
+    assert not priced.where("remark IS NOT NULL AND extra_columns = 1").isEmpty()

@@ -1,9 +1,13 @@
 """The pricing run, the calculator and the full refresh, from files to files."""
 
 import csv
+import json
+import os
+import shutil
 from pathlib import Path
 
 import pytest
+import yaml
 
 from ratewright.models.tariff_models import fit_on_training_rows, model_set
 from ratewright.models.validation import holdout_errors
@@ -15,11 +19,13 @@ from ratewright.operators.sampling import draw_sample
 from ratewright.operators.scenarios import base_multiplier, portfolio_by_scenario
 from ratewright.operators.scoring import score
 from ratewright.plans import calculator, pricing_run
+from ratewright.plans.buildup import publish_premium_buildup
+from ratewright.plans.dashboard import build_dashboard_feed
 from ratewright.plans.layout import Layout
 from ratewright.plans.pricing_run import parse_sample_size, run_pricing
 from ratewright.plans.results import read_report, read_summary
 from ratewright.sources.text_files import read_csv
-from tests.books import write_inputs
+from tests.books import policies, policy, write_inputs
 from tests.support import assert_same_rows, by_key
 
 
@@ -72,6 +78,79 @@ def test_each_rating_variable_has_one_file_with_the_largest_level_first(refreshe
         assert exposures == sorted(exposures, reverse=True)
 
 
+def read_plain(path):
+    with open(path, newline="") as file:
+        return list(csv.DictReader(file))
+
+
+def test_outside_tools_find_the_results_at_fixed_paths(refreshed, scored):
+    outputs = Path(refreshed.root, "outputs")
+    rows = sum(len(read_plain(part)) for part in outputs.glob("scored_policies/*.csv"))
+    summary = json.loads((outputs / "portfolio_summary.json").read_text())
+    assert rows == summary["rows_modelled"] == scored.count()
+    assert len(list(outputs.glob("rating_factors_*.csv"))) == 7
+    names = [row["scenario"] for row in read_plain(outputs / "scenario_results.csv")]
+    assert names == list(yaml.safe_load(Path(refreshed.scenarios).read_text())) != sorted(names)
+
+
+def test_the_dashboard_needs_nothing_but_six_plain_files(refreshed, tmp_path):
+    keys = {
+        "model_performance": ["model_label"],
+        "segment_rate_indications": ["driv_age_band", "area", "veh_power_band"],
+        "lift_chart_data": ["decile"],
+        "scenario_results": ["scenario"],
+        "qa_report": ["check_name"],
+    }
+    with pytest.raises(FileNotFoundError, match=r"portfolio_summary\.json.*qa_report\.csv"):
+        build_dashboard_feed(refreshed.spark, str(tmp_path))
+    (tmp_path / "outputs").mkdir()
+
+    def copied(name):
+        return Path(shutil.copy(Path(refreshed.root, "outputs", name), tmp_path / "outputs"))
+
+    summary = json.loads(copied("portfolio_summary.json").read_text())
+    expected = {("portfolio_summary", "book", m): summary[m] for m in summary.keys() - {"note"}}
+    for exhibit, key in keys.items():
+        for row in read_plain(copied(f"{exhibit}.csv")):
+            item = "|".join(row[name] for name in key)
+            for measure in row.keys() - {*key, "target", "description", "status", "sort_position"}:
+                expected[exhibit, item, measure] = float(row[measure]) if row[measure] else None
+    feed = build_dashboard_feed(refreshed.spark, str(tmp_path)).collect()
+    assert {row[:3]: row.value for row in feed} == expected
+    assert len(read_plain(tmp_path / "dashboard/feed.csv")) == len(expected)
+
+
+def test_a_premium_buildup_replaces_the_one_before_in_file_order(spark, tmp_path):
+    loadings = dict(loss_trend=0.1, expense_load=0.5, target_loss_ratio=0.5, profit_load=0.2)
+    entries = {"zero": {**loadings, "target_loss_ratio": 0}, "base": {**loadings, "owner": "me"}}
+    book = policies(spark, policy(1), policy(1), policy(2, area="?"))
+    models = {"frequency": {}, "severity": {}, "pure_premium": {}}
+    (tmp_path / "input").mkdir()
+    for listed in ({"stale": loadings, "base": loadings}, entries):
+        (tmp_path / "input/scenarios.yaml").write_text(yaml.safe_dump(listed, sort_keys=False))
+        zero, base = publish_premium_buildup(str(tmp_path), book, models).collect()
+    assert zero == (1, "zero", "", 1, None, None, None, None)
+    assert base == pytest.approx((2, "base", "", 1, 1.1, 1.65, 3.3, 3.96))
+    written = read_plain(tmp_path / "buildup/premium_buildup.csv")
+    assert [row["scenario"] for row in written] == list(entries)
+
+
+def test_resuming_sees_an_edit_of_equal_length_and_can_keep_extras(spark, refreshed, tmp_path):
+    layout = Layout(spark, str(tmp_path))
+    record = policy(1, claim_nb=1, broker="B", frequency="own")
+    (tmp_path / "input").mkdir()
+    shutil.copy(refreshed.scenarios, layout.scenarios)
+    Path(layout.policies).write_text(f"{','.join(record)}\n{','.join(map(str, record.values()))}")
+    for amount, last_stage in ((100, "prepared"), (900, "results")):
+        Path(layout.claims).mkdir(exist_ok=True)
+        Path(layout.claims, "only.csv").write_text(f"policy_id,claim_amount\n1,{amount}\n")
+        os.utime(layout.claims, (0, 0))
+        run_pricing(spark, layout.root, "full", True, last_stage, keep_extras=True)
+    parts = tmp_path.glob("outputs/scored_policies/*.csv")
+    (row,) = (row for part in parts for row in read_plain(part))
+    assert (row["claim_amount"], row["broker"], row["extra_frequency"]) == ("900.0", "B", "own")
+
+
 def test_quotes_are_priced_with_the_fresh_factors(odd_book, refreshed, scored):
     factors = indications.one_way_relativities(scored).select(calculator.FACTOR_TABLE.names)
     assert_same_rows(calculator.read_factor_table(refreshed.store("calculator").latest()), factors)

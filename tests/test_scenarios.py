@@ -1,8 +1,7 @@
 import pytest
 import yaml
 
-from ratewright.operators.scenarios import base_multiplier
-from ratewright.queries.catalog import QUERIES
+from ratewright.operators.scenarios import POSITION, base_multiplier, under_each_scenario
 from ratewright.queries.duckdb_sql import duckdb_sql
 from ratewright.sources.scenario_file import read_scenario_file
 from tests.support import assert_same_rows, by_key, run_duckdb
@@ -22,7 +21,10 @@ def read(spark, tmp_path):
 def test_a_file_gives_the_same_scenarios_as_the_table(read, plain_book):
     entries = {row.pop("scenario"): row for row in plain_book["scenarios"].toArrow().to_pylist()}
     expected = run_duckdb(duckdb_sql("scenario_multipliers"), plain_book.data_dir)
-    assert_same_rows(read(yaml.safe_dump(entries, allow_unicode=True)), expected)
+    owned = {name: {"owner": "someone", **entry} for name, entry in entries.items()}
+    scenarios = read(yaml.safe_dump(owned, allow_unicode=True, sort_keys=False))
+    assert_same_rows(scenarios.drop(POSITION), expected)
+    assert sorted(scenarios.select(POSITION, "scenario").collect()) == list(enumerate(entries, 1))
 
 
 def test_unusable_scenarios_stay_without_a_multiplier(read):
@@ -44,7 +46,8 @@ def test_unusable_scenarios_stay_without_a_multiplier(read):
     [
         (BASE.capitalize(), "no scenario 'base'"),
         (BASE.replace("0.65", "-1"), "no scenario 'base'"),
-        (BASE.replace("profit_load", "profit"), "must be a mapping with keys"),
+        (BASE.replace("profit_load", "profit"), "no scenario 'base'"),
+        (BASE + "other: 0.04", "must be a mapping with keys"),
         ("- base", "must map scenario names"),
     ],
 )
@@ -58,8 +61,11 @@ def test_scoring_needs_the_base_scenario(plain_book):
         base_multiplier(plain_book["scenarios"].where("scenario <> 'base'"))
 
 
-@pytest.mark.parametrize("name", ["scenario_segment_premiums", "quote_scenario_sensitivity"])
-def test_a_long_list_of_scenarios_is_joined_with_the_same_result(plain_book, monkeypatch, name):
-    monkeypatch.setattr("ratewright.operators.scenarios.MAX_INLINE_SCENARIOS", 3)
-    result = QUERIES[name](plain_book.spark, plain_book.data_dir)
-    assert_same_rows(result, run_duckdb(duckdb_sql(name), plain_book.data_dir))
+@pytest.mark.parametrize("count", [0, 1500])
+def test_every_usable_scenario_of_a_list_of_any_length_is_applied(spark, count):
+    loadings = ("0D AS expense_load", "1D AS target_loss_ratio", "0D AS profit_load")
+    scenarios = spark.range(count).selectExpr(
+        "string(id) AS scenario", "'' AS description", "double(id) AS loss_trend", *loadings
+    )
+    expected = {(row, str(n), n + 1) for row in range(2) for n in range(count)}
+    assert sorted(under_each_scenario(spark.range(2), scenarios).collect()) == sorted(expected)
