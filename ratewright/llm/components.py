@@ -13,7 +13,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """(node, parent) with the smallest node of its component, for every node but that one.
 
     ``links`` has two columns of nodes. The steps needed grow with the logarithm of the nodes; each
-    takes minima and joins, so that no node's neighbours meet in one task, and is stored by ``keep``.
+    takes minima and joins, so no node's neighbours meet in one task, and is stored by ``keep``.
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = keep(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())

@@ -43,9 +43,8 @@ def fingerprint_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     several rows or columns of a batch is parsed once.
     """
     others = rows.drop(*names, *names.values()).columns
-    texts = rows.select(
-        *(f"`{name}`" for name in others), *(whole_text(old).alias(new) for old, new in names.items())
-    )
+    renamed = (whole_text(old).alias(new) for old, new in names.items())
+    texts = rows.select(*(f"`{name}`" for name in others), *renamed)
     targets = list(names.values())
 
     def fingerprint_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,7 +128,9 @@ def _inverted_lists(members: DataFrame, similarity: Similarity) -> DataFrame:
         .where("place >= needed")
         .select("value", "member")
     )
-    heads = rarer.groupBy("value").agg(F.expr("min(member) AS leader"), F.expr("count(*) AS length"))
+    heads = rarer.groupBy("value").agg(
+        F.min("member").alias("leader"), F.count("*").alias("length")
+    )
     return look_up(rarer, heads.where("length > 1"), "inner", "value")
 
 

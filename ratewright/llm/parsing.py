@@ -89,7 +89,7 @@ def _into_phrases(level: Level) -> Level:
 
 
 def _toss(labels: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Twice the lowest bit position that differs from the left neighbour, plus the own bit there."""
+    """Twice the lowest bit position that differs from the left neighbour, plus the bit there."""
     difference = labels ^ np.roll(labels, 1)
     difference[firsts] = 1
     lowest = difference & -difference

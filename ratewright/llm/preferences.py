@@ -42,16 +42,16 @@ def format_preferences(
     The columns are conv_id, part, n_prompt_turns, prompt, chosen, chosen_mask, rejected,
     rejected_mask, has_markers and usable. A mask lists the (start, end) code points of the trained
     role's texts with their closing markers. ``has_markers`` says that a turn holds a marker of the
-    template itself. A row is ``usable`` if it has none and both completions have something to learn,
-    which equal conversations, or a pair with a side missing, do not.
+    template itself. A row is ``usable`` if it has none and both completions have something to
+    learn, which equal conversations, or a pair with a side missing, do not.
 
     Turns follow their numbers, null last, and ties go by role and text. Repeated rows count once.
     A null text is empty, a null role is the template's ``missing_role``, and rows without a
     ``conv_id`` belong to no pair. Other columns are ignored.
 
     A pair is one row with ``part`` 0. A pair with a side of more than ``turns_per_row`` turns is
-    never gathered in one task: it is compared and returned in parts of that many turn numbers, whose
-    prompts and completions join up in order of ``part``.
+    never gathered in one task: it is compared and returned in parts of that many turn numbers,
+    whose prompts and completions join up in order of ``part``.
     """
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
     ordered = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")

@@ -88,7 +88,7 @@ def token_count_report(
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of each document, by a lexicon learned without a held-out third of the labels."""
+    """The toxicity of each document, by a lexicon learned from two thirds of the labels."""
     documents = read_corpus_table(spark, data_dir)
     held_out = _in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)

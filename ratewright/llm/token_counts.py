@@ -173,8 +173,8 @@ class _PrefixCounter:
         spellings, kinds = zip(*map(self._reading, distinct.tolist()), strict=True)
         lengths = np.array([len(spelling) for spelling in spellings])
         places = ranges(offsets_of(lengths)[codes], lengths[codes])
-        data, kind = (np.frombuffer(b"".join(part), np.uint8)[places] for part in (spellings, kinds))
-        return data, kind, offsets_of(lengths[codes])
+        data, kind = (np.frombuffer(b"".join(part), np.uint8) for part in (spellings, kinds))
+        return data[places], kind[places], offsets_of(lengths[codes])
 
     def _reading(self, point: int) -> tuple[bytes, bytes]:
         if point not in self._readings:

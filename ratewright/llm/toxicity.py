@@ -62,10 +62,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn words and stems, with weights, from the documents that ``labels`` marks.
 
-    ``labels`` is (doc_id, toxic). The examples are the ``max_examples`` labelled ids of lowest hash.
-    Null ids and labels are ignored, and an id with both labels is toxic. Without toxic examples the
-    lexicon is empty. The terms that are most over-represented in toxic examples are weighed
-    together, so that a word which merely stands near insults ends without weight.
+    ``labels`` is (doc_id, toxic). The examples are the ``max_examples`` labelled ids of lowest
+    hash. Null ids and labels are ignored, and an id with both labels is toxic. Without toxic
+    examples the lexicon is empty. The terms that are most over-represented in toxic examples are
+    weighed together, so that a word which merely stands near insults ends with little weight.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -75,7 +75,8 @@ def learn_lexicon(
         .limit(max_examples)
     )
     with scratch_tables(documents.sparkSession, "lexicon") as keep:
-        examples = documents.select("doc_id", whole_text()).join(F.broadcast(keep(chosen)), "doc_id")
+        texts = documents.select("doc_id", whole_text())
+        examples = texts.join(F.broadcast(keep(chosen)), "doc_id")
         candidates = Lexicon(dict.fromkeys(_suspect_terms(examples, max_terms), 1.0), exceptions)
         rates = keep(
             examples.select("doc_id", "toxic", _matches(candidates))

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import physical_plan
+
 _SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ré", "ta", "vo", "ün", "pe", "da", "ri")
 
 # Null, empty and blank texts, other scripts, control characters and a letter beyond 16 bits.
@@ -29,7 +31,10 @@ def prose(seed: int, count: int) -> str:
 
 
 def documents(
-    spark: SparkSession, texts: Sequence[str | None], ids: Iterable[int | None] | None = None, **more
+    spark: SparkSession,
+    texts: Sequence[str | None],
+    ids: Iterable[int | None] | None = None,
+    **more: Sequence[str | None],
 ) -> DataFrame:
     """A table of the texts over three partitions, numbered from 0 unless ``ids`` are given."""
     columns = {
@@ -60,9 +65,5 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", physical_plan(rows)))

@@ -21,7 +21,8 @@ def all_pairs(texts, width):
     sets = {}
     for doc_id, text in sorted(texts.items()):
         own = plain_words(text)
-        sets[doc_id] = {tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, 1))} - {()}
+        starts = range(max(len(own) - width + 1, 1)) if own else ()
+        sets[doc_id] = {tuple(own[start : start + width]) for start in starts}
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -55,7 +56,8 @@ def test_groups_equal_those_of_all_pairs_at_any_tile_size(spark, tile_bytes):
 
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     long = prose(5, 200_000)
-    texts = ["a b c d", "a b c d e", "k l m", "k l m n", long, f"{long} end", long + prose(6, 10**5)]
+    texts = ["a b c d", "a b c d e", "k l m", "k l m n"]
+    texts += [long, f"{long} end", long + prose(6, 100_000)]
     ids = [2**62 + i for i in range(len(texts))]
     rows = in_id_order(group_near_duplicates(documents(spark, texts[:4], ids[:4]), Similarity(1)))
     rows += in_id_order(group_near_duplicates(documents(spark, texts[4:], ids[4:])))

@@ -6,7 +6,8 @@ import re
 
 from ratewright.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data
 from ratewright.llm.queries import personal_data_report
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, physical_plan, runs_python
+from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, runs_python
+from tests.support import physical_plan
 
 
 def digits_of(value):

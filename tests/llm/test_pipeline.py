@@ -41,12 +41,15 @@ def test_each_stage_acts_on_its_cases_and_no_others(spark, folder):
     dropped = [TOXIC, {COPY, NEAR_COPY}, {QUOTING}, set()]
     for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], dropped, strict=True):
         docs, left = materialize(stage(spark, docs, f"{folder}/full"), name), left - gone
-        assert (docs.dtypes, sorted(row.doc_id for row in docs.collect())) == (columns, sorted(left))
-    assert bag(docs.where(docs.doc_id == PRIVATE).select("text", "n_chars")) == {("ask <EMAIL>", 11): 1}
+        assert docs.dtypes == columns
+        assert sorted(row.doc_id for row in docs.collect()) == sorted(left)
+    private = docs.where(docs.doc_id == PRIVATE).first()
+    assert (private.text, private.n_chars) == ("ask <EMAIL>", 11)
 
     mixed = corpus_pipeline.run(spark, f"{folder}/full")
     assert bag(mixed) == bag(corpus_pipeline.mix(spark, docs, f"{folder}/full"))
-    assert sum(len((row.text or "").split()) for row in mixed.collect()) == pytest.approx(4002, abs=100)
+    words = sum(len((row.text or "").split()) for row in mixed.collect())
+    assert words == pytest.approx(4002, abs=100)
 
 
 def test_empty_tables_give_an_empty_mix(spark, folder):

@@ -49,8 +49,8 @@ def test_prompt_and_completion_join_up_to_each_conversation(spark, turns_per_row
     openings = [chat(draw.randrange(1, 12)) for _ in range(80)]
     pairs = [[opening + chat(draw.randrange(9)) for _ in SIDES] for opening in openings]
     tables = [
-        [(i, n + 7 * side, *turn) for i, pair in enumerate(pairs) for n, turn in enumerate(pair[side])]
-        for side in (0, 1)
+        [(i, n, *turn) for i, turns in enumerate(side) for n, turn in enumerate(turns, first)]
+        for side, first in zip(zip(*pairs), (0, 7))
     ]
     rows = formatted(spark, *tables, turns_per_row=turns_per_row)
     assert (len(rows) > len(pairs)) == (turns_per_row == 4)

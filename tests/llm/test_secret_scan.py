@@ -22,7 +22,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_id_order
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
-RULES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+RULES = {
+    "assign": (ASSIGNMENT, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 HARMLESS = [
     "Donaudampfschifffahrtsgesellschaft",
@@ -59,7 +63,8 @@ def spans_of(spark, texts):
 
 
 def test_known_shapes_equal_those_of_the_plain_patterns(spark):
-    parts = [*"= :'\"é😀\n", "Token=", "API_KEY", "passwd: ", "ſecret=", "AKIA", "ABCDEFG7", "0badf00d"]
+    parts = [*"= :'\"é😀\n", "Token=", "API_KEY", "passwd: ", "ſecret="]
+    parts += ["AKIA", "ABCDEFG7", "0badf00d"]
     draw = random.Random(2)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=60)) for _ in range(600))]
     found = [

@@ -39,7 +39,8 @@ def test_the_score_falls_with_length(spark):
     rows = in_id_order(score_toxicity(documents(spark, [*texts, *ODD_TEXTS]), LEXICON))
     expected = [1 - math.exp(-density) for density in (3, 0.3, 0.001)] + [0] * len(ODD_TEXTS)
     assert [row.score for row in rows] == pytest.approx(expected)
-    assert [row.doc_id for row in in_id_order(remove_toxic(documents(spark, texts), LEXICON))] == [1, 2]
+    kept = remove_toxic(documents(spark, texts), LEXICON)
+    assert [row.doc_id for row in in_id_order(kept)] == [1, 2]
 
 
 def test_learning_finds_the_insults_and_not_their_neighbours(spark):
@@ -56,7 +57,7 @@ def test_learning_finds_the_insults_and_not_their_neighbours(spark):
     assert {term for term, weight in lexicon.weights.items() if weight > 0.5} == set(INSULTS)
 
     unseen = documents(spark, [f"{text(1000 + i, i % 2)} bystander" for i in range(100)])
-    assert sorted(row.doc_id for row in remove_toxic(unseen, lexicon).collect()) == [*range(0, 100, 2)]
+    assert [row.doc_id for row in in_id_order(remove_toxic(unseen, lexicon))] == [*range(0, 100, 2)]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
