@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of shared five-word shingles, and only once."""
+    """Keep one row, of the lowest id, from each group linked by 80% of five-word shingles."""
     return remove_near_duplicates(docs)
 
 
