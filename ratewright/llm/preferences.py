@@ -2,6 +2,7 @@
 
 The turns that a chosen and a rejected conversation begin with are rendered once, as the prompt.
 What follows on each side is its completion, with a mask of the characters that the loss covers.
+The few very long pairs are listed first, so that the texts of all others are shuffled only once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.columns import bind, running_totals, whole_text
 from ratewright.operators.joins import look_up
+from ratewright.sources.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_ROW = 1000
@@ -70,7 +72,7 @@ def format_preferences(
         .groupBy("conv_id")
         .agg(F.min("part").alias("fork"))
     )
-    pairs = look_up(compare(parts), forks, key="conv_id")
+    pairs = look_up(compare(parts), materialize(forks, "forks"), key="conv_id")
     return _render(pairs.withColumn("shared", F.expr("if(part > fork, 0, shared)")), template)
 
 
@@ -101,7 +103,7 @@ def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
         .where(F.col("n_turns") > turns_per_row)
     )
     part = F.expr(f"coalesce(turn - firsts[side], extent, 0) div {turns_per_row}")
-    return look_up(turns, long_pairs, key="conv_id").withColumns(
+    return look_up(turns, materialize(long_pairs, "long-pairs"), key="conv_id").withColumns(
         {"is_split": F.isnotnull("firsts"), "part": part}
     )
 
