@@ -91,11 +91,13 @@ def score_ppm(
     The score is the log10 probability of the text's bytes and its end; a null or empty text has
     only the end. A model that was trained on no rows gives 8 bits to every symbol.
     """
+    longest = model.symbols.where(F.col("key") >= _leading_one(model.order + 1))
 
     def with_probability(rows: DataFrame) -> DataFrame:
-        return look_up(rows, _escape_until_seen(rows.select("key").distinct(), model), key="key")
+        unseen = rows.select("key").distinct().join(longest, "key", "anti")
+        grams = longest.drop("count").union(_escape_until_seen(unseen, model))
+        return look_up(rows, grams, key="key")
 
-    longest = model.symbols.where(F.col("key") >= _leading_one(model.order + 1))
     keys = _byte_grams(model.order, model.words_only)
     return total_values(documents, keys, longest, with_probability, broadcast_keys).selectExpr(
         "doc_id",
