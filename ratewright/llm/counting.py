@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratewright.llm.batches import as_lists, id_field, in_pieces, map_pieces
 from ratewright.llm.columns import whole_text
 from ratewright.operators.joins import look_up
+from ratewright.session import overridden
 from ratewright.sources.workspace import materialize
 
 # The most keys that are broadcast, and the longest of them: together under 50 MB.
@@ -31,7 +32,7 @@ class Keys:
 
 
 def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
-    """(key, count) over all documents. Each task adds up its own before the shuffle."""
+    """The stored (key, count) of all documents. Each task adds up its own before the shuffle."""
 
     def count_piece(piece: pa.RecordBatch) -> dict:
         counted = keys.split(piece["text"]).flatten().value_counts()
@@ -39,7 +40,7 @@ def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
 
     texts = documents.select(whole_text())
     partial = map_pieces(texts, count_piece, f"key {keys.sql_type}, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    return _store(partial.groupBy("key").agg(F.sum("count").alias("count")), "counts")
 
 
 def total_values(
@@ -81,7 +82,7 @@ def total_values(
     fields = [id_field(documents), "n_keys long", f"rare array<{keys.sql_type}>"]
     schema = ", ".join([*fields, *(f"{name} double" for name in names)])
     scanned = documents.select("doc_id", whole_text()).mapInArrow(total_frequent, schema)
-    rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "totals")
+    rows = _store(scanned.withColumn("row", F.monotonically_increasing_id()), "totals")
     shared.unpersist()
 
     rare = with_values(rows.select("row", F.explode("rare").alias("key")))
@@ -91,6 +92,12 @@ def total_values(
     )
 
 
+def _store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Run a pass in small Arrow batches, since its aggregates and keys need the memory."""
+    with overridden(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}):
+        return materialize(rows, purpose)
+
+
 def _most_frequent(known: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short keys: those of the highest bands of counts that fit."""
     short = known.where(F.octet_length(F.col("key").cast("string")) <= _LONGEST_BROADCAST_KEY)

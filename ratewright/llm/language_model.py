@@ -109,7 +109,7 @@ def score_ppm(
 
 def count_words(documents: DataFrame) -> DataFrame:
     """(key, count) of the words, A to Z in lower case. The empty key is the end of a text."""
-    return materialize(count_keys(documents, _WORDS), "words")
+    return count_keys(documents, _WORDS)
 
 
 def score_unigrams(
