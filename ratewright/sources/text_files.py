@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from ratewright.functions.csv_text import unless_missing
 from ratewright.operators.extra_columns import EXTRAS
-from ratewright.sources.csv_records import field_text, read_records
+from ratewright.sources.csv_records import read_records
 
 # Other spellings of the input columns, as used by the public motor liability data sets.
 HEADER_ALIASES = {
@@ -63,7 +63,7 @@ def read_extract(
     names = [HEADER_ALIASES.get(name, name) for name in header]
     if missing := [name for name in schema.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    texts = {name: field_text(names.index(name)) for name in names}
+    texts = {name: records.fields[names.index(name)] for name in names}
     columns = [_typed(column.name, column.dataType).alias(column.name) for column in schema]
     pairs = [
         F.struct(F.lit(name).alias("name"), text.alias("value"))
@@ -89,4 +89,7 @@ def _typed(name: str, data_type: DataType) -> Column:
         return F.col(name)
     if isinstance(data_type, DoubleType):
         return unless_missing(name).cast(data_type)
-    return unless_missing(name).cast("decimal(38, 18)").cast(data_type)
+    text = unless_missing(name)
+    is_plain = ~(F.col(name).contains(".") | F.col(name).contains("e") | F.col(name).contains("E"))
+    through_decimal = text.cast("decimal(38, 18)").cast(data_type)
+    return F.when(is_plain, text.cast(data_type)).otherwise(through_decimal)
