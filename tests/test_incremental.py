@@ -78,7 +78,8 @@ def test_batches_of_amendments_in_any_order(odd_book, store):
     for batch in (2, 0, 1, 2):
         table.merge(feed.where(F.pmod(F.hash("amendment_id"), 3) == batch))
     assert_same_rows(table.read(), run_duckdb(duckdb_sql("amended_policies"), odd_book.data_dir))
-    assert store.spark.read.parquet(store.latest().paths("policy_records_changes")[-1]).isEmpty()
+    replayed = store.latest().paths("policy_records_changes")[-1]
+    assert store.spark.read.schema(feed.schema).parquet(replayed).isEmpty()
 
 
 def test_premium_movement_by_hand(spark):
