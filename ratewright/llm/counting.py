@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.batches import as_lists, id_field, in_pieces, map_pieces
 from ratewright.llm.columns import whole_text
-from ratewright.operators.joins import look_up
 from ratewright.session import overridden
 from ratewright.sources.workspace import materialize
 
