@@ -147,7 +147,7 @@ def test_quality_checks(book):
         "claim_amount_clipped_at_200k": (2, "warn"),
         "nonpositive_exposure_after_cleaning": (0, "pass"),
     }
-    report = database_checks(*book, build_database_points(*book)).collect()
+    report = database_checks(*book).collect()
     assert {row[0]: row[1:] for row in report} == shared | {
         "model_rows_after_sql_cleaning": (14, "info"),
         "nonpositive_or_missing_exposure_raw": (2, "fail"),
