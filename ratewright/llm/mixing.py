@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.numeric import sums
 from ratewright.llm.columns import WORD, packed, unused_name, whole_text
 from ratewright.operators.joins import join_groups
 from ratewright.operators.ranking import ascending, number_rows
@@ -22,8 +23,8 @@ from ratewright.sources.workspace import materialize
 MAX_EPOCHS = 3.0
 SEED = 42
 
-# A source's 64-bit draws are first totalled in 2^16 ranges, and only one range is sorted.
-_RANGE_SHIFT = 48
+# A source's 64-bit draws are narrowed twice to one of 256 ranges, and only that one is sorted.
+_RANGE_SHIFTS = (56, 48, 0)
 
 
 def repeating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -122,23 +123,20 @@ def _quotas(
 
 def _last_draws(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The draw up to which each source's documents add up most nearly to its ``wanted`` words."""
-
-    def crossing(rows: DataFrame, step: str, goals: DataFrame) -> DataFrame:
-        """The step at which the running size reaches the goal, and what it is to add."""
-        steps = rows.groupBy("source", step).agg(F.sum("size").alias("size"))
-        earlier = F.sum("size").over(Window.partitionBy("source").orderBy(step)) - F.col("size")
-        return (
-            join_groups(steps.withColumn("earlier", earlier), goals, ["source"])
-            .withColumn("wanted", F.expr("wanted - earlier"))
+    goals = wanted.withColumns({"low": F.lit(-(2**63)), "high": F.lit(2**63 - 1)})
+    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("low")) - F.col("size")
+    for shift in _RANGE_SHIFTS:
+        reaching_the_goal = (
+            join_groups(sizes, goals.drop("size"), ["source"])
+            .where("draw BETWEEN low AND high")
+            .groupBy("source", "wanted", F.shiftright("draw", shift))
+            .agg(F.min("draw").alias("low"), F.max("draw").alias("high"), *sums("size"))
+            .select("source", "low", "high", "size", (F.col("wanted") - earlier).alias("wanted"))
             .where("wanted > 0 AND wanted <= size")
         )
-
-    ranged = sizes.withColumn("range", F.shiftright("draw", _RANGE_SHIFT))
-    last_range = materialize(crossing(ranged, "range", wanted), "ranges")
-    inside = join_groups(ranged, last_range.select("source", "range"), ["source", "range"], "semi")
-    last = crossing(inside, "draw", last_range.select("source", "wanted"))
-    return last.selectExpr(
-        "source", "if(2 * wanted >= size, draw, try_subtract(draw, 1)) AS last_draw"
+        goals = materialize(reaching_the_goal, "ranges")
+    return goals.selectExpr(
+        "source", "if(2 * wanted >= size, low, try_subtract(low, 1)) AS last_draw"
     )
 
 
