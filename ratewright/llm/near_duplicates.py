@@ -3,6 +3,7 @@
 1. Documents with equal shingle sets shrink to one member, however many copies there are.
 2. The members' retained values form inverted lists. Sketches that overlap enough must share one of
    their rarer values, so each member leaves the lists of its most common ones, such as boilerplate.
+   It leaves all lists if too many of its shingles are its own, as with a filled template.
 3. Members that share lists are packed into tiles of bounded size, and tiles that share a list meet
    in a task. There the union sketch filters the pairs and exact Jaccard verifies them. Only one
    link for each member leaves the task, never the pairs.
@@ -57,8 +58,8 @@ def remove_near_duplicates(
 
     Of rows that are equal in id and text, one stays. Rows without an id all stay.
     """
-    verdicts = _grouped(documents, similarity, tile_bytes).groupBy(*_ROW, "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1").drop("count"), "duplicates")
+    outcomes = _grouped(documents, similarity, tile_bytes).groupBy(*_ROW, "kept").count()
+    exceptions = materialize(outcomes.where("NOT kept OR count > 1").drop("count"), "duplicates")
     rows = packed(documents, "doc_id", _text_hash())
     unique = rows.join(exceptions, _ROW, "anti").select("row")
     repeated = exceptions.where("kept")
@@ -76,6 +77,7 @@ def _grouped(documents: DataFrame, similarity: Similarity, tile_bytes: int) -> D
         members = keep(_one_of_each_set(sketches))
         lists = keep(_inverted_lists(members, similarity))
         suspects = keep(_with_texts(members.join(lists, "member", "semi"), texts))
+        lists = keep(_as_lists(lists.join(_loners(suspects, similarity), "member", "anti")))
         components = _Linker(suspects, similarity, tile_bytes, keep).components(lists)
         named = _with_components(members, components).select("digest", "component_id")
         grouped = (
@@ -126,12 +128,16 @@ def _inverted_lists(members: DataFrame, similarity: Similarity) -> DataFrame:
         look_up(postings, shared, "inner", "value")
         .withColumn("place", F.row_number().over(most_common_first))
         .where("place >= needed")
-        .select("value", "member")
     )
-    heads = rarer.groupBy("value").agg(
+    return _as_lists(rarer)
+
+
+def _as_lists(postings: DataFrame) -> DataFrame:
+    entries = postings.select("value", "member")
+    heads = entries.groupBy("value").agg(
         F.min("member").alias("leader"), F.count("*").alias("length")
     )
-    return look_up(rarer, heads.where("length > 1"), "inner", "value")
+    return look_up(entries, heads.where("length > 1"), "inner", "value")
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,6 +146,30 @@ def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("member", "doc_id", "text", weight.alias("weight"))
 
 
+def _loners(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share too few shingles with all other suspects together to match one."""
+
+    def list_piece(piece: pa.RecordBatch) -> dict:
+        sets = shingle_sets(piece["text"], similarity.shingle_words)
+        sizes = np.array([len(shingles) for shingles in sets])
+        return {
+            "member": np.repeat(piece["member"].to_numpy(), sizes),
+            "size": np.repeat(sizes, sizes),
+            "shingle": np.concatenate(sets),
+        }
+
+    texts = suspects.select("member", "text")
+    return (
+        map_pieces(texts, list_piece, "member long, size long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("member", "size")))
+        .where("holders = 1")
+        .groupBy("member", "size")
+        .count()
+        .where(f"100 * (size - count) < {similarity.percent} * size")
+    )
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = look_up(rows, components.toDF("doc_id", "component_id"), key="doc_id")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))

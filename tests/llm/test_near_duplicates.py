@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from ratewright.llm import near_duplicates
 from ratewright.llm.components import connected_components
 from ratewright.llm.near_duplicates import (
     TILE_BYTES,
@@ -54,6 +55,17 @@ def test_groups_equal_those_of_all_pairs_at_any_tile_size(spark, tile_bytes):
     assert rows == all_pairs(dict(enumerate(texts)), 5)
 
 
+def test_filled_templates_are_told_apart_without_comparing_them(spark, monkeypatch):
+    def small_meeting_only(meeting, similarity, link=near_duplicates._link_meeting):
+        assert meeting.num_rows < 50
+        return link(meeting, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_link_meeting", small_meeting_only)
+    texts = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 2000)]
+    rows = group_near_duplicates(documents(spark, [*texts, f"{texts[7]} more"])).where("NOT kept")
+    assert [(row.doc_id, row.component_id) for row in rows.collect()] == [(len(texts), 7)]
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     long = prose(5, 200_000)
     texts = ["a b c d", "a b c d e", "k l m", "k l m n"]
