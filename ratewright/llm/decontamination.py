@@ -10,22 +10,27 @@ The benchmark is joined like any table, so it may have any size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import ascii_lower, bind, indices, packed, whole_text
 from ratewright.operators.joins import join_groups, look_up
+from ratewright.sources.workspace import materialize
 
 WINDOW = 13
 GRAM = 7
 MIN_HIT_PERCENT = 5
 
-# Runs of anything but ASCII controls, space and punctuation, once A to Z are in lower case.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java matches a listed class three times faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 # Rows may share an id or lack one, so the text takes part in telling them apart.
 _DOCUMENT = ["doc_id", "text_hash"]
 
+_POSITION_BITS = 2**31 - 1
+
 
 def find_contamination(
     documents: DataFrame,
@@ -43,7 +48,8 @@ def find_contamination(
     Null and empty texts have no words and match nothing, on either side. Rows with repeated or
     null ids are judged one by one. An item without an id hits words but is not listed.
     """
-    rows = documents.select("doc_id", _text_hash(), _word_count().alias("n_words"))
+    n_words = F.size(_split(whole_text())).cast("long")
+    rows = documents.select("doc_id", _text_hash(), n_words.alias("n_words"))
     hits = _hits(documents, benchmark, window).drop("n_words")
     n_hit = F.coalesce(F.array_size("hit_words"), F.lit(0)).cast("long")
     return join_groups(rows, hits, _DOCUMENT, "left").select(
@@ -74,17 +80,18 @@ def winnow(words: Column, gram: int, guarantee: int) -> Column:
 
     Of equal hashes the first is taken, and each position is listed once.
     """
-    width = guarantee - gram + 1
 
     def select(hashes: Column) -> Column:
-        starts = indices(F.size(hashes) - width + 1)
-        chosen = F.transform(starts, lambda i: i + _smallest_at(F.slice(hashes, i + 1, width)))
+        # With its position in place of its low bits, the smallest hash also says where it is.
+        placed = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_BITS) + at)
+        chosen = F.array_distinct(_sliding(placed, guarantee - gram + 1, F.least))
         return F.transform(
-            F.array_distinct(chosen),
+            F.transform(chosen, lambda value: value.bitwiseAND(_POSITION_BITS).cast("int")),
             lambda at: F.struct(at.alias("at"), hashes[at].alias("fingerprint")),
         )
 
-    return bind(_gram_hashes(words, F.lit(gram)), select)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return bind(_sliding(word_hashes, gram, F.xxhash64), select)
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -97,7 +104,8 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
     texts = documents.select("doc_id", _text_hash(), "text")
     selected = bind(
-        _words(), lambda words: F.concat(*(winnow(words, *scheme) for scheme in guarantees.items()))
+        _loose_words(whole_text()),
+        lambda words: F.concat(*(winnow(words, *scheme) for scheme in guarantees.items())),
     )
     stretches = F.transform(
         "placements",
@@ -116,8 +124,9 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     covered = F.transform(
         F.collect_set("stretch"), lambda s: F.sequence(s.start, s.start + s.length - 1)
     )
-    return (
-        join_groups(texts, candidates, _DOCUMENT)
+    # Stored tables have a known size, so the texts are shuffled only if very many of them are hit.
+    hits = (
+        join_groups(texts, materialize(candidates, "candidates"), _DOCUMENT)
         .select(*_DOCUMENT, F.inline(bind(_words(), _spell_stretches)))
         .join(windows.select("phrase", "item_id").distinct(), "phrase")
         .groupBy(*_DOCUMENT)
@@ -127,6 +136,7 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
+    return materialize(hits, "hits")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -144,14 +154,14 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _anchors(windows: DataFrame, guarantees: dict[int, int]) -> DataFrame:
     """Each benchmark fingerprint with the few (offset, length) that it has inside windows."""
-    guarantee = F.create_map(*(F.lit(n) for scheme in guarantees.items() for n in scheme))
-    opening = F.slice("words", 1, guarantee[F.col("gram")])
-    hashes = F.col("hashes")
-    placement = F.struct(_smallest_at(hashes).alias("offset"), "length")
+    words = _loose_words(F.col("phrase"))
+    first = F.coalesce(
+        *(F.when(windows.gram == k, winnow(words, k, span)[0]) for k, span in guarantees.items())
+    )
     return (
-        windows.select("length", _gram_hashes(opening, F.col("gram")).alias("hashes"))
-        .groupBy(F.array_min(hashes).alias("fingerprint"))
-        .agg(F.collect_set(placement).alias("placements"))
+        windows.select("length", F.inline(F.array(first)))
+        .groupBy("fingerprint")
+        .agg(F.collect_set(F.struct(F.col("at").alias("offset"), "length")).alias("placements"))
     )
 
 
@@ -167,17 +177,17 @@ def _spell_stretches(words: Column) -> Column:
     )
 
 
-def _gram_hashes(words: Column, gram: Column) -> Column:
-    return bind(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: F.transform(
-            indices(F.size(hashed) - gram + 1), lambda i: F.xxhash64(F.slice(hashed, i + 1, gram))
-        ),
-    )
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every ``width`` consecutive values, from two halves that may overlap by one."""
+    if width == 1:
+        return values
 
+    def from_halves(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        first, second = F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count)
+        return F.zip_with(first, second, lambda a, b: combine(a, b))
 
-def _smallest_at(hashes: Column) -> Column:
-    return F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    return bind(_sliding(values, width - width // 2, combine), from_halves)
 
 
 def _passages(hit_words: Column) -> Column:
@@ -195,14 +205,20 @@ def _is_contaminated(n_hit: Column, min_hit_percent: float) -> Column:
     return (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
+    return _split(ascii_lower(whole_text()))
 
 
-def _word_count() -> Column:
-    """The number of ``_words``, which needs no change of case."""
-    in_either_case = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    return F.regexp_count(whole_text(), F.lit(in_either_case)).cast("long")
+def _loose_words(text: Column) -> Column:
+    """The words with all letters in lower case, which is far cheaper and can only add candidates.
+
+    A capital sigma is folded first, since its lower case would depend on the next word.
+    """
+    return _split(F.lower(F.replace(text, F.lit("Σ"), F.lit("σ"))))
 
 
 def _text_hash() -> Column:

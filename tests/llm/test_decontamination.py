@@ -64,6 +64,13 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert [row.text for row in kept.collect()] == [texts[1]] * 2
 
 
+def test_only_a_to_z_match_in_either_case(spark):
+    items = benchmark(spark, ["ΟΔΟΣ", "Élan vital"])
+    texts = ["ΟΔΟΣ.x", "οδος", "οδοσ", "ÉLAN VITAL", "élan vital"]
+    rows = in_id_order(find_contamination(documents(spark, texts), items))
+    assert [row.item_ids for row in rows] == [[0], [], [], [1], []]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     [row] = find_contamination(documents(spark, ["two words"]), benchmark(spark, [])).collect()
     assert tuple(row) == (0, 2, 0, [], [], False)
