@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import ascii_lower, bind, indices, packed, whole_text
+from ratewright.llm.sieve import drop_listed, join_listed
 from ratewright.operators.joins import join_groups, look_up
 from ratewright.sources.workspace import materialize
 
@@ -72,7 +73,7 @@ def remove_contaminated(
     hits = _hits(documents, benchmark, window)
     contaminated = hits.where(_is_contaminated(F.size("hit_words").cast("long"), min_hit_percent))
     rows = packed(documents, "doc_id", _text_hash())
-    return join_groups(rows, contaminated.select(*_DOCUMENT), _DOCUMENT, "anti").select("row.*")
+    return drop_listed(rows, contaminated, _DOCUMENT).select("row.*")
 
 
 def winnow(words: Column, gram: int, guarantee: int) -> Column:
@@ -124,9 +125,8 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     covered = F.transform(
         F.collect_set("stretch"), lambda s: F.sequence(s.start, s.start + s.length - 1)
     )
-    # Stored tables have a known size, so the texts are shuffled only if very many of them are hit.
     hits = (
-        join_groups(texts, materialize(candidates, "candidates"), _DOCUMENT)
+        join_listed(texts, materialize(candidates, "candidates"), _DOCUMENT)
         .select(*_DOCUMENT, F.inline(bind(_words(), _spell_stretches)))
         .join(windows.select("phrase", "item_id").distinct(), "phrase")
         .groupBy(*_DOCUMENT)

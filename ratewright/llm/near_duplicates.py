@@ -25,6 +25,7 @@ from ratewright.llm.batches import as_lists, id_field, map_pieces, offsets_of
 from ratewright.llm.columns import packed, whole_text
 from ratewright.llm.components import connected_components
 from ratewright.llm.shingles import Comparison, Similarity, shingle_sets
+from ratewright.llm.sieve import drop_listed, join_listed
 from ratewright.operators.joins import look_up
 from ratewright.sources.workspace import Keep, materialize, scratch_tables
 
@@ -59,13 +60,14 @@ def remove_near_duplicates(
     Of rows that are equal in id and text, one stays. Rows without an id all stay.
     """
     outcomes = _grouped(documents, similarity, tile_bytes).groupBy(*_ROW, "kept").count()
-    exceptions = materialize(outcomes.where("NOT kept OR count > 1").drop("count"), "duplicates")
+    surplus = outcomes.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)")
+    exceptions = materialize(surplus.drop("count"), "duplicates")
     rows = packed(documents, "doc_id", _text_hash())
-    unique = rows.join(exceptions, _ROW, "anti").select("row")
+    unique = drop_listed(rows, exceptions, _ROW).select("row")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
         least = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        once = rows.join(repeated, _ROW, "semi").groupBy(F.struct(*_ROW)).agg(least)
+        once = join_listed(rows, repeated, _ROW).groupBy(F.struct(*_ROW)).agg(least)
         unique = unique.union(once.select("row"))
     return unique.select("row.*")
 
@@ -76,7 +78,8 @@ def _grouped(documents: DataFrame, similarity: Similarity, tile_bytes: int) -> D
         sketches = keep(_sketch(texts, similarity))
         members = keep(_one_of_each_set(sketches))
         lists = keep(_inverted_lists(members, similarity))
-        suspects = keep(_with_texts(members.join(lists, "member", "semi"), texts))
+        listed = keep(members.select("member", *_ROW).join(lists, "member", "semi"))
+        suspects = keep(_with_texts(listed, texts))
         lists = keep(_as_lists(lists.join(_loners(suspects, similarity), "member", "anti")))
         components = _Linker(suspects, similarity, tile_bytes, keep).components(lists)
         named = _with_components(members, components).select("digest", "component_id")
@@ -141,7 +144,7 @@ def _as_lists(postings: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    joined = texts.join(members.select("member", *_ROW), _ROW).dropDuplicates(["member"])
+    joined = join_listed(texts, members, _ROW).dropDuplicates(["member"])
     weight = F.octet_length("text") + _MEMBER_BYTES
     return joined.select("member", "doc_id", "text", weight.alias("weight"))
 
