@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import ratewright
+from ratewright.session import overridden
 
 # Send task functions along with their code, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(ratewright)
@@ -19,6 +21,11 @@ cloudpickle.register_pickle_by_value(ratewright)
 PIECE_BYTES = 1 << 21
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Let the jobs of a block send small Arrow batches, where their shuffles need the memory."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"})
+
+
 def in_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:

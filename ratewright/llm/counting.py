@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.batches import as_lists, id_field, in_pieces, map_pieces
+from ratewright.llm.batches import as_lists, id_field, in_pieces, map_pieces, small_batches
 from ratewright.llm.columns import whole_text
-from ratewright.session import overridden
 from ratewright.sources.workspace import materialize
 
 # The most keys that are broadcast, and the longest of them: together under 50 MB.
@@ -92,8 +91,7 @@ def total_values(
 
 
 def _store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Run a pass in small Arrow batches, since its aggregates and keys need the memory."""
-    with overridden(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}):
+    with small_batches(rows.sparkSession):
         return materialize(rows, purpose)
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.llm.batches import as_lists, id_field, map_pieces, offsets_of
+from ratewright.llm.batches import as_lists, id_field, map_pieces, offsets_of, small_batches
 from ratewright.llm.columns import packed, whole_text
 from ratewright.llm.components import connected_components
 from ratewright.llm.shingles import Comparison, Similarity, shingle_sets
@@ -74,7 +74,8 @@ def remove_near_duplicates(
 
 def _grouped(documents: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     texts = documents.select("doc_id", _text_hash(), whole_text())
-    with scratch_tables(documents.sparkSession, "near-duplicates") as keep:
+    spark = documents.sparkSession
+    with scratch_tables(spark, "near-duplicates") as keep, small_batches(spark):
         sketches = keep(_sketch(texts, similarity))
         members = keep(_one_of_each_set(sketches))
         lists = keep(_inverted_lists(members, similarity))
