@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.columns import bind, running_totals, whole_text
 from ratewright.operators.joins import look_up
+from ratewright.operators.ranking import ascending, rank_within
 from ratewright.sources.workspace import materialize
 
 SIDES = ("chosen", "rejected")
@@ -44,7 +45,7 @@ def format_preferences(
     The columns are conv_id, part, n_prompt_turns, prompt, chosen, chosen_mask, rejected,
     rejected_mask, has_markers and usable. A mask lists the (start, end) code points of the trained
     role's texts with their closing markers. ``has_markers`` says that a turn holds a marker of the
-    template itself. A row is ``usable`` if it has none and both completions have something to
+    template itself. A pair is ``usable`` if it has none and both completions have something to
     learn, which equal conversations, or a pair with a side missing, do not.
 
     Turns follow their numbers, null last, and ties go by role and text. Repeated rows count once.
@@ -52,28 +53,25 @@ def format_preferences(
     ``conv_id`` belong to no pair. Other columns are ignored.
 
     A pair is one row with ``part`` 0. A pair with a side of more than ``turns_per_row`` turns is
-    never gathered in one task: it is compared and returned in parts of that many turn numbers,
-    whose prompts and completions join up in order of ``part``.
+    compared and returned in parts of that many turns, whose prompts and completions join up in
+    order of ``part``. ``has_markers`` and ``usable`` hold for the whole pair in each of its parts.
     """
+    if turns_per_row < 1:
+        raise ValueError("a row needs at least one turn")
     turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    ordered = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-    gathered = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, ordered))).alias(side)
-        for side in SIDES
-    ]
-
-    def compare(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id", "part").agg(*gathered).withColumn("shared", _common_turns())
+    sides = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_row)
+    long_pairs = materialize(sides.groupBy("conv_id").agg(F.max("count").alias("n_turns")), "long")
+    short = look_up(turns, long_pairs, "anti", "conv_id").withColumn("part", F.expr("0L"))
+    pairs = _render(_compared(short), template)
+    longest = long_pairs.agg(F.max("n_turns")).first()[0]
+    if longest is None:
+        return pairs
 
-    parts = _in_parts(turns, turns_per_row)
-    forks = (
-        compare(parts.where("is_split"))
-        .where("shared < greatest(size(chosen), size(rejected))")
-        .groupBy("conv_id")
-        .agg(F.min("part").alias("fork"))
-    )
-    pairs = look_up(compare(parts), materialize(forks, "forks"), key="conv_id")
-    return _render(pairs.withColumn("shared", F.expr("if(part > fork, 0, shared)")), template)
+    long = look_up(turns, long_pairs, "semi", "conv_id").distinct()
+    order = ascending("turn", "role", "text")
+    ranked = rank_within(long, ["conv_id", "side"], order, "place", longest)
+    parts = _compared(ranked.withColumn("part", F.expr(f"(place - 1) div {turns_per_row}")))
+    return pairs.unionByName(_render_parts(materialize(parts, "parts"), template))
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
@@ -86,26 +84,29 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     )
 
 
-def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Add ``is_split`` and ``part``. Each side of a split pair counts from its own first turn."""
-    sides = turns.groupBy("conv_id", "side").agg(
-        F.expr("count(*) AS n_turns"),
-        F.expr("min(turn) AS first"),
-        F.expr("max(turn) - min(turn) AS extent"),
-    )
-    long_pairs = (
-        sides.groupBy("conv_id")
-        .agg(
-            F.max("n_turns").alias("n_turns"),
-            F.max("extent").alias("extent"),
-            F.map_from_entries(F.collect_list(F.struct("side", "first"))).alias("firsts"),
-        )
-        .where(F.col("n_turns") > turns_per_row)
-    )
-    part = F.expr(f"coalesce(turn - firsts[side], extent, 0) div {turns_per_row}")
-    return look_up(turns, materialize(long_pairs, "long-pairs"), key="conv_id").withColumns(
-        {"is_split": F.isnotnull("firsts"), "part": part}
+def _compared(turns: DataFrame) -> DataFrame:
+    """For each part: the ordered turns of both sides, and how many they begin with alike."""
+    ordered = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    gathered = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, ordered))).alias(side)
+        for side in SIDES
+    ]
+    return turns.groupBy("conv_id", "part").agg(*gathered).withColumn("shared", _common_turns())
+
+
+def _render_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Render long pairs. The prompt ends in the first part whose sides differ."""
+    differing = parts.where("shared < greatest(size(chosen), size(rejected))")
+    forks = materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")), "forks")
+    forked = look_up(parts, forks, key="conv_id")
+    rendered = _render(forked.withColumn("shared", F.expr("if(part > fork, 0, shared)")), template)
+    teaches = " AND ".join(f"max(size({side}_mask)) > 0" for side in SIDES)
+    verdicts = rendered.groupBy("conv_id").agg(
+        F.expr("any(has_markers) AS has_markers"),
+        F.expr(f"{teaches} AND NOT any(has_markers) AS usable"),
     )
+    texts = rendered.drop("has_markers", "usable")
+    return look_up(texts, materialize(verdicts, "verdicts"), key="conv_id")
 
 
 def _common_turns() -> Column:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ratewright.llm.preferences import SIDES, ChatTemplate, format_preferences
+from ratewright.operators import ranking
 from tests.llm.corpus import runs_python
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -64,6 +65,28 @@ def test_prompt_and_completion_join_up_to_each_conversation(spark, turns_per_row
             assert [text for row in parts for text in masked(row, side)] == answers
 
 
+@pytest.mark.parametrize("rows_per_task", [ranking.ROWS_PER_TASK, 5])
+def test_long_pairs_are_cut_by_position_and_judged_whole(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", rows_per_task)
+    opening = [("user", f"question {n}") for n in range(9)]
+
+    def side(step, answer):
+        turns = [*opening, ("assistant", answer)]
+        numbered = [(1, step * n, *turn) for n, turn in enumerate(turns)]
+        unnumbered = [(2, None, *turn) for turn in [*turns, ("user", "sly ]")]]
+        return [*numbered, *numbered[:3], *unnumbered]
+
+    tables = side(1, "good"), side(10, "bad")
+    rows, pairs = formatted(spark, *tables, turns_per_row=4), formatted(spark, *tables)
+    assert [(pair.n_prompt_turns, pair.usable) for pair in pairs] == [(9, True), (0, False)]
+    for pair in pairs:
+        parts = [row for row in rows if row.conv_id == pair.conv_id]
+        assert [row.part for row in parts] == [0, 1, 2]
+        assert {(row.has_markers, row.usable) for row in parts} == {(pair.has_markers, pair.usable)}
+        for column in ("prompt", *SIDES):
+            assert "".join(row[column] for row in parts) == pair[column]
+
+
 def test_odd_turns_and_pairs(spark):
     long = "x" * 10**6
     odd = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
