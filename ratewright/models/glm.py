@@ -24,7 +24,7 @@ from ratewright.models.newton import (
     MAX_ITERATIONS,
     Search,
     derivatives,
-    loss_terms,
+    exponential_sums,
     minimise,
     with_rescaled_hessian,
 )
@@ -72,6 +72,24 @@ class Glm:
         return share * batch[f"{name}_weight"], share * batch[f"{name}_response"]
 
 
+@dataclass(frozen=True)
+class _Family:
+    """Models of one target and power, which are evaluated together by matrix products."""
+
+    target: Target
+    power: float
+    members: list[int]
+    group_weights: np.ndarray
+
+    def observations(self, batch: Batch, x: np.ndarray, part: str) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``x`` that have a weight, or a response, and each member's share of it."""
+        values = batch[f"{self.target.name}_{part}"]
+        used = slice(None) if values.all() else np.flatnonzero(values)
+        shares = self.group_weights.take(batch["group"][used], axis=1)
+        shares *= values[used]
+        return x[used], shares
+
+
 @dataclass(frozen=True)
 class FittedGlm:
     """The result of a fit.
@@ -165,14 +183,30 @@ def fit_compressed(
     return fits
 
 
+def _families(glms: Sequence[Glm]) -> list[_Family]:
+    alike: dict[tuple[Target, float], list[int]] = {}
+    for index, glm in enumerate(glms):
+        alike.setdefault((glm.target, glm.power), []).append(index)
+    return [
+        _Family(*kind, members, np.array([glms[i].group_weights for i in members], float))
+        for kind, members in alike.items()
+    ]
+
+
 def _term_totals(rows: DataFrame, glms: Sequence[Glm], design: Design) -> np.ndarray:
     """For each model, the weight, weighted response and rows left out, of the book and by level."""
+    families, shape = _families(glms), (len(glms), 3, len(design.terms))
 
     def summarise(batch: Batch) -> np.ndarray:
-        x = design.matrix(batch)
-        return np.array([[*glm.observations(batch), batch["left_out"]] for glm in glms]) @ x
+        x, totals = design.matrix(batch), np.empty(shape)
+        for family in families:
+            for place, part in enumerate(("weight", "response")):
+                used, shares = family.observations(batch, x, part)
+                totals[family.members, place] = shares @ used
+        totals[:, 2] = batch["left_out"] @ x
+        return totals
 
-    return sum_batches(rows, summarise, (len(glms), 3, len(design.terms)))
+    return sum_batches(rows, summarise, shape)
 
 
 def _occupied_levels(glm: Glm, design: Design, weights: np.ndarray) -> list[list[int]]:
@@ -245,17 +279,20 @@ def _borrow(
         search.coefficients = optima[own] + vanished
 
     def evaluate(trials: dict[int, np.ndarray]) -> list[np.ndarray]:
-        def summarise(batch: Batch) -> np.ndarray:
-            x = design.matrix(batch)
-            terms = [
-                loss_terms(eta, *glms[i].observations(batch), glms[i].power)
-                for i, eta in zip(trials, np.array(list(trials.values())) @ x.T, strict=True)
-            ]
-            losses, slopes, curvatures = map(np.array, zip(*terms, strict=True))
-            return np.column_stack([slopes @ x, curvatures @ x**2, losses])
-
+        families, points = _families([glms[i] for i in trials]), np.array(list(trials.values()))
         size = len(design.terms)
-        totals = sum_batches(rows, summarise, (len(trials), 2 * size + 1))
+        shape = (len(trials), 2 * size + 1)
+
+        def summarise(batch: Batch) -> np.ndarray:
+            x, sums = design.matrix(batch), np.empty(shape)
+            for family in families:
+                own, power = points[family.members], family.power
+                cost = exponential_sums(*family.observations(batch, x, "weight"), own, 2 - power)
+                gain = exponential_sums(*family.observations(batch, x, "response"), own, 1 - power)
+                sums[family.members] = cost - gain
+            return sums
+
+        totals = sum_batches(rows, summarise, shape)
         return [
             with_rescaled_hessian(hessians[lender[i]], *np.split(sums, [size, 2 * size]))
             for i, sums in zip(trials, totals, strict=True)

@@ -24,6 +24,8 @@ _LONGEST_STEP = 5.0
 _ROUNDING_NOISE = 1e-12
 # A direction with less than this share of the greatest curvature counts as confounded.
 _RANK_TOLERANCE = 1e-11
+# exp(700) is still finite, so a row with a share of 0 adds 0.
+_LARGEST_EXPONENT = 700.0
 
 
 def derivatives(
@@ -38,22 +40,35 @@ def derivatives(
     All three are linear in the weight and the weighted response, so they add up over batches, and
     rows with equal predictors may be merged beforehand.
     """
-    loss, slopes, curvatures = loss_terms(x @ coefficients, weight, weighted_response, power)
-    with np.errstate(over="ignore", invalid="ignore"):
-        root, gradient = x * np.sqrt(curvatures)[:, None], slopes @ x
-        return np.block([[root.T @ root, gradient[:, None]], [gradient, loss]])
-
-
-def loss_terms(
-    eta: np.ndarray, weight: np.ndarray, weighted_response: np.ndarray, power: float
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss at the linear predictors ``eta``, and its slope and curvature in each of them."""
+    eta = x @ coefficients
     with np.errstate(over="ignore", invalid="ignore"):
         expected = weight * np.exp((2 - power) * eta)
         observed = np.where(weighted_response > 0, weighted_response * np.exp((1 - power) * eta), 0)
         cost = weight @ eta if power == 2 else expected.sum() / (2 - power)
         reward = weighted_response @ eta if power == 1 else observed.sum() / (1 - power)
-        return cost - reward, expected - observed, (2 - power) * expected + (power - 1) * observed
+        root = x * np.sqrt((2 - power) * expected + (power - 1) * observed)[:, None]
+        gradient = (expected - observed) @ x
+        return np.block([[root.T @ root, gradient[:, None]], [gradient, cost - reward]])
+
+
+def exponential_sums(
+    x: np.ndarray, measures: np.ndarray, coefficients: np.ndarray, rate: float
+) -> np.ndarray:
+    """[gradient, Hessian diagonal, value] of the sum of measure × exp(rate × eta) / rate.
+
+    ``measures``, ``coefficients`` and the result have one row for each model. A model's loss is
+    this sum for its weights at the rate 2 - power, less that for its weighted responses at
+    1 - power. At a rate of 0, the sum is that of measure × eta.
+    """
+    if rate == 0:
+        gradients = measures @ x
+        values = (gradients * coefficients).sum(axis=1)
+        return np.column_stack([gradients, np.zeros_like(gradients), values])
+    with np.errstate(over="ignore", invalid="ignore"):
+        terms = (rate * coefficients) @ x.T
+        np.exp(np.minimum(terms, _LARGEST_EXPONENT, out=terms), out=terms)
+        terms *= measures
+        return np.column_stack([terms @ x, rate * (terms @ x**2), terms.sum(axis=1) / rate])
 
 
 def with_rescaled_hessian(

@@ -1,10 +1,11 @@
 """The search itself, on small, sparse and heavy-tailed problems."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratewright.models.newton import Search, derivatives, minimise
+from ratewright.models.newton import Search, derivatives, exponential_sums, minimise
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -27,3 +28,15 @@ def test_the_search_ends_where_the_gradient_vanishes(seed, rows, power):
     (final,) = evaluate([search.coefficients])
     assert search.converged
     assert np.abs(final[-1, :-1]).max() < 1e-7 * max(final[0, 0], 1)
+
+
+@pytest.mark.parametrize("power", [1, 1.5, 2])
+def test_the_sums_for_many_models_agree_with_the_derivatives_of_each(power):
+    rng = np.random.default_rng(0)
+    x, coefficients = rng.normal(size=(50, 4)), rng.normal(size=(3, 4))
+    weights, responses = rng.poisson(1, (2, 3, 50)).astype(float)
+    together = exponential_sums(x, weights, coefficients, 2 - power)
+    together -= exponential_sums(x, responses, coefficients, 1 - power)
+    for sums, *model in zip(together, weights, responses, coefficients, strict=True):
+        alone = derivatives(x, *model, power)
+        assert sums == pytest.approx([*alone[-1, :-1], *np.diag(alone)])
