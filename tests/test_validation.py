@@ -1,12 +1,14 @@
 """Hold-out errors and model comparisons against brute-force versions."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from ratewright.functions.numeric import weighted_mae, weighted_rmse
+from ratewright.models import regional
 from ratewright.models.regional import fit_by_region
 from ratewright.models.tariff_models import MODEL_NAMES
 from ratewright.models.tweedie import claim_count_series
@@ -130,6 +132,12 @@ def test_regional_fits_inside_and_across_tasks(odd_book, rows, cells_per_task):
         assert figures == pytest.approx((len(own), claiming, *beta), abs=1e-9)
 
 
+def test_regional_fits_that_are_cut_short_are_reported(odd_book, monkeypatch, caplog):
+    monkeypatch.setattr(regional, "minimise", partial(regional.minimise, max_iterations=1))
+    fitted = fit_by_region(odd_book.risks(), 150).where("intercept IS NOT NULL").count()
+    assert fitted and f"the fits of {fitted} regions did not converge" in caplog.text
+
+
 @pytest.mark.parametrize("power", [1.1, 1.3, 1.7, 1.9])
 def test_the_tweedie_series_from_one_claim_to_thousands(power):
     y, scale = (grid.ravel() for grid in np.meshgrid([0.01, 1, 30, 900], [0.1, 0.5, 4, 1e8]))
