@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from ratewright.operators import joins
 from ratewright.queries.book import Book
-from ratewright.session import local_session
+from ratewright.session import local_session, overridden
+from ratewright.sources import sizing
 from tests.books import write_empty_book, write_odd_book
 
 
@@ -51,3 +53,12 @@ def odd_book(spark, data_root, tmp_path_factory) -> Book:
 @pytest.fixture(scope="session")
 def empty_book(spark, data_root, tmp_path_factory) -> Book:
     return Book(spark, write_empty_book(data_root / "sf0.001", tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Let every stored table take the paths that are meant for a large book."""
+    monkeypatch.setattr(sizing, "LARGE_BYTES", 1)
+    monkeypatch.setattr(joins, "MIN_SIFTED_BYTES", 0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
