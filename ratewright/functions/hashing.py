@@ -27,4 +27,6 @@ def fold(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 def is_train(folds: int = FOLDS, seed: int = SEED) -> Column:
     """Whether the policy is used for training, as all but those of the last fold are."""
-    return fold(folds, seed) < folds
+    # Digests sort as their numbers do, and comparing the text is much cheaper than converting it.
+    last_fold_starts = (1 << 32) - (1 << 32) // folds
+    return policy_digest("split", seed) < f"{last_fold_starts:08x}"

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ratewright.models.batches import to_numpy
 from ratewright.models.design import TARIFF_DESIGN, Design
@@ -24,55 +25,67 @@ def row_influence(
 
     The Poisson model is shown as a model of claim counts, the others in their own response.
     """
-    fitted = training.where(design.covers() & design.is_finite()).withColumn("cell", design.cell())
-    spreads = _prediction_spreads(summaries, design)
-    models = F.array(*(_figures(s, design, F.col("spreads")[i]) for i, s in enumerate(summaries)))
+    # A generator shares no subexpressions, so it is only given columns that are computed already.
+    inputs = [
+        column.alias(f"{name}_{index}")
+        for index, summary in enumerate(summaries)
+        for name, column in _inputs(summary, design).items()
+    ]
+    fitted = training.where(design.covers() & design.is_finite()).select(
+        "policy_id", "exposure", design.cell().alias("cell"), *design.numerics, *inputs
+    )
+    models = F.array(*(_entry(summary, index) for index, summary in enumerate(summaries)))
+    precision = "weight / CASE power WHEN 1 THEN mean ELSE pow(mean, power) END"
     cook = "pow(pearson_residual, 2) * leverage / (scale * pow(1 - leverage, 2))"
     return (
-        fitted.withColumn("spreads", spreads)
+        _with_spreads(fitted, summaries, design)
         .select("policy_id", "exposure", F.inline(models))
         .where("weight > 0")
+        .withColumn("precision", F.expr(precision))
         .selectExpr(
             "model_name",
             "policy_id",
             "exposure",
-            "observed",
-            "fitted_mean",
-            "pearson_residual",
-            "leverage",
+            "IF(power = 1 AND response <> 0, round(response * weight, 12), response) AS observed",
+            "IF(power = 1, mean * weight, mean) AS fitted_mean",
+            "(response - mean) * sqrt(precision) AS pearson_residual",
+            "least(abs(precision * mean * mean * spread), 1D) AS leverage",
             f"IF(leverage <= {MAX_LEVERAGE} AND scale > 0, {cook}, NULL) AS cooks_distance",
         )
     )
 
 
-def _prediction_spreads(summaries: Sequence[Summary], design: Design) -> Column:
-    """x'Vx of each row in each model, where V is the inverse of the model's information."""
-    covariances = [
-        ([design.terms.index(term) for term in summary.fit.coefficients], summary.covariance)
-        for summary in summaries
-    ]
+def _with_spreads(rows: DataFrame, summaries: Sequence[Summary], design: Design) -> DataFrame:
+    """Add x'Vx of each row in each model, where V is the inverse of the model's information."""
+    covariances = {}
+    for index, summary in enumerate(summaries):
+        own = [design.terms.index(term) for term in summary.fit.coefficients]
+        matrix = covariances[f"spread_{index}"] = np.zeros((len(design.terms),) * 2)
+        matrix[np.ix_(own, own)] = summary.covariance
+
+    def add_spreads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = design.matrix(to_numpy(batch.select(["cell", *design.numerics])))
+            spreads = [np.einsum("ij,ij->i", x @ matrix, x) for matrix in covariances.values()]
+            yield pa.record_batch([*batch.columns, *spreads], [*batch.schema.names, *covariances])
+
+    added = (StructField(name, DoubleType()) for name in covariances)
+    return rows.mapInArrow(add_spreads, StructType([*rows.schema, *added]))
 
-    @F.arrow_udf("array<double>")
-    def spreads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for predictors in batches:
-            x = design.matrix(to_numpy(pa.RecordBatch.from_struct_array(predictors)))
-            values = [(x[:, own] @ matrix * x[:, own]).sum(axis=1) for own, matrix in covariances]
-            offsets = np.arange(len(x) + 1, dtype=np.int32) * len(values)
-            yield pa.ListArray.from_arrays(offsets, np.column_stack(values).ravel())
 
-    return spreads(F.struct("cell", *design.numerics))
+def _inputs(summary: Summary, design: Design) -> dict[str, Column]:
+    target = summary.fit.glm.target
+    return {
+        "response": F.expr(target.response),
+        "weight": F.expr(target.weight).cast("double"),
+        "mean": design.predict(summary.fit.coefficients),
+    }
 
 
-def _figures(summary: Summary, design: Design, spread: Column) -> Column:
-    glm, mean = summary.fit.glm, design.predict(summary.fit.coefficients)
-    response, weight = F.expr(glm.target.response), F.expr(glm.target.weight).cast("double")
-    is_count = glm.power == 1
+def _entry(summary: Summary, index: int) -> Column:
     return F.struct(
         F.lit(summary.model_name).alias("model_name"),
-        weight.alias("weight"),
-        (F.round(response * weight, 12) if is_count else response).alias("observed"),
-        (mean * weight if is_count else mean).alias("fitted_mean"),
-        ((response - mean) * F.sqrt(weight * mean**-glm.power)).alias("pearson_residual"),
-        F.least(F.abs(weight * mean ** (2 - glm.power) * spread), F.lit(1.0)).alias("leverage"),
+        F.lit(float(summary.fit.glm.power)).alias("power"),
         F.lit(len(summary.fit.coefficients) * (summary.dispersion or 0.0)).alias("scale"),
+        *(F.col(f"{n}_{index}").alias(n) for n in ("response", "weight", "mean", "spread")),
     )
