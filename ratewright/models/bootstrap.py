@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.hashing import is_train
 from ratewright.models.batches import Batch, sum_batches
 from ratewright.models.design import TARIFF_DESIGN, Design, level_terms
-from ratewright.models.glm import FittedGlm, compress, fit_compressed
+from ratewright.models.glm import FittedGlm, fit_compressed, store_unmerged
 from ratewright.models.inference import NORMAL_95
-from ratewright.models.tariff_models import TARIFF_MODELS
+from ratewright.models.tariff_models import TARIFF_MODELS, fit_on_training_rows
 from ratewright.settings import (
     DENSITY,
     FREQ_SEV_WEIGHT,
@@ -64,9 +64,11 @@ def factor_intervals(
     books = np.vstack([np.ones(RANDOM_GROUPS), draws])
     glms = [replace(glm, group_weights=tuple(b)) for b in draws.tolist() for glm in TARIFF_MODELS]
     group = F.expr(f"pmod(xxhash64('bootstrap', {seed}, policy_id), {RANDOM_GROUPS})")
-    training = compress(points.where(is_train()), glms, group=group)
-    whole = [replace(glm, group_weights=tuple(books[0])) for glm in TARIFF_MODELS]
-    fits = fit_compressed(training, whole)
+    training = store_unmerged(points.where(is_train()), glms, group)
+    fits = [
+        replace(fit, glm=replace(fit.glm, group_weights=tuple(books[0])))
+        for fit in fit_on_training_rows(points)
+    ]
     fits += fit_compressed(training, glms, final_step=_FINAL_STEP, near=fits)
     relativities = _relativities(points.withColumn("group", group), fits, books)
     by_term = dict(zip(_REPORT_DESIGN.terms, relativities))

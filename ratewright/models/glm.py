@@ -150,6 +150,27 @@ def compress(
     return materialize(rows.withColumns(zeroed), "fit")
 
 
+def store_unmerged(
+    points: DataFrame, glms: Sequence[Glm], group: Column, design: Design = TARIFF_DESIGN
+) -> DataFrame:
+    """The columns of ``compress`` for every single row, which takes no shuffle.
+
+    With hundreds of groups few rows are alike, and merging them costs more than it saves.
+    """
+    numbers = {name: name for name in design.numerics}
+    for target in dict.fromkeys(glm.target for glm in glms):
+        numbers[f"{target.name}_weight"] = target.weight
+        numbers[f"{target.name}_response"] = f"({target.weight}) * ({target.response})"
+    finite = design.is_finite()
+    rows = points.where(design.covers()).select(
+        design.cell().alias("cell"),
+        group.alias("group"),
+        *(F.when(finite, F.expr(sql)).otherwise(0.0).alias(name) for name, sql in numbers.items()),
+        (~finite).cast("bigint").alias("left_out"),
+    )
+    return materialize(rows, "fit")
+
+
 def fit_compressed(
     rows: DataFrame,
     glms: Sequence[Glm],
