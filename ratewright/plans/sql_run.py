@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.literals import literal
 from ratewright.operators.claims import roll_up_capped_claims
-from ratewright.operators.model_points import join_capped_claims
+from ratewright.operators.joins import likely_matches
+from ratewright.operators.model_points import alike_together, join_capped_claims
 from ratewright.operators.reshaping import stack, without_nan
 from ratewright.plans.concurrency import run_together
 from ratewright.plans.layout import Layout
 from ratewright.settings import CAPS, SEGMENT_KEYS
 from ratewright.sources.filesystem import require_paths
+from ratewright.sources.sizing import sized_for
 from ratewright.sources.store import Version
-from ratewright.sources.text_files import write_csv
+from ratewright.sources.text_files import write_book_csv, write_csv
 from ratewright.sources.workspace import materialize
 
 DATABASE = "motor_pricing"
@@ -55,7 +57,8 @@ def run_sql_preparation(spark: SparkSession, root: str, database: str = DATABASE
 
     relations = {name: spark.table(f"{database}.{name}") for name in TABLES | VIEWS}
     exports = layout.store("exports")
-    with exports.commit(tables_version=tables.number) as draft:
+    points = relations["model_points_sql"]
+    with sized_for(points), exports.commit(tables_version=tables.number) as draft:
 
         def export_view(name: str) -> None:
             relations[name] = materialize(relations[name], name)
@@ -64,7 +67,7 @@ def run_sql_preparation(spark: SparkSession, root: str, database: str = DATABASE
 
         run_together(
             spark,
-            partial(write_csv, relations["model_points_sql"], draft.new_path("model_points_sql")),
+            partial(write_book_csv, points, draft.new_path("model_points_sql")),
             *(partial(export_view, name) for name in VIEWS),
         )
         draft.replace(CONTROL_TOTALS, _measure(relations))
@@ -92,7 +95,9 @@ def control_totals(spark: SparkSession, database: str = DATABASE) -> DataFrame:
 def trace_area_losses(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
     """Reopen the last run, and trace each area's published loss back to the raw rows."""
     reopen_database(spark, root, database)
-    return spark.sql(_template("audit_trail.sql", database))
+    points = spark.table(f"{database}.model_points_sql")
+    candidates = likely_matches(points, spark.table(f"{database}.raw_claims"))
+    return spark.sql(_template("audit_trail.sql", database), candidates=candidates)
 
 
 def _require_plain(database: str) -> None:
@@ -122,7 +127,9 @@ def _store_tables(layout: Layout) -> Version:
             partial(draft.replace, "raw_policies", without_nan(policies)),
         )
         rollup = draft.replace("claim_rollup_sql", roll_up_capped_claims(draft.read("raw_claims")))
-        draft.replace("model_points_sql", join_capped_claims(draft.read("raw_policies"), rollup))
+        points = join_capped_claims(draft.read("raw_policies"), rollup)
+        with sized_for(points):
+            draft.replace("model_points_sql", alike_together(points))
     return store.latest()
 
 

@@ -1,5 +1,6 @@
 -- Each area's published loss beside the raw rows behind it. Claims are totalled by policy first,
--- which stands for pairing them with every model point of that policy.
+-- which stands for pairing them with every model point of that policy. The candidates are the model
+-- points whose id may occur among the raw claims.
 WITH payments AS (
     SELECT policy_id, count(*) AS payments, sum(claim_amount) AS paid,
            sum(least(greatest(claim_amount, 0), {max_loss})) AS traced
@@ -9,9 +10,11 @@ WITH payments AS (
 entries (area, raw_rows, model_rows, segments, payments, paid, traced, published) AS (
     SELECT area, 1, 0, 0, 0, 0, 0, 0 FROM {database}.raw_policies
     UNION ALL
-    SELECT area, 0, 1, 0, payments, paid, traced, 0
-    FROM {database}.model_points_sql AS points
-    LEFT JOIN payments ON points.policy_id = greatest(payments.policy_id, payments.policy_id)
+    SELECT area, 0, 1, 0, 0, 0, 0, 0 FROM {database}.model_points_sql
+    UNION ALL
+    SELECT area, 0, 0, 0, payments, paid, traced, 0
+    FROM {{candidates}} AS points
+    JOIN payments ON points.policy_id = greatest(payments.policy_id, payments.policy_id)
     UNION ALL
     SELECT area, 0, 0, 1, 0, 0, 0, 0 FROM {database}.experience_by_segment
     UNION ALL
