@@ -21,12 +21,14 @@ from ratewright.models.tariff_models import (
     model_set,
 )
 from ratewright.models.tweedie import profile_powers
+from ratewright.operators.model_points import alike_together
 from ratewright.operators.sampling import split_train_test
 from ratewright.operators.scenarios import base_multiplier
 from ratewright.operators.scoring import PREDICTIONS, score
 from ratewright.plans.rate_review import run_rate_review
 from ratewright.queries.book import Book, result_store
 from ratewright.sources.model_store import MODELS_TABLE, load_models, model_rows, save_models
+from ratewright.sources.sizing import sized_for
 from ratewright.sources.store import Store
 
 REFIT_VERSION = "refit"
@@ -74,9 +76,10 @@ def fit_save_and_score(spark: SparkSession, data_dir: str, out: str | None = Non
         store.replace(MODELS_TABLE, book["stored_models"])
     save_models(store, REFIT_VERSION, model_set(fit_on_training_rows(points)))
     reloaded = load_models(store.read(MODELS_TABLE), REFIT_VERSION)
-    scored = score(split_train_test(points), reloaded, multiplier)
+    scored = score(split_train_test(alike_together(points)), reloaded, multiplier)
     columns = ("policy_id", "exposure", "is_train", *PREDICTIONS)
-    return store.replace("scored_policies", scored.select(*columns))
+    with sized_for(points):
+        return store.replace("scored_policies", scored.select(*columns))
 
 
 def cross_validated_performance(spark: SparkSession, data_dir: str) -> DataFrame:

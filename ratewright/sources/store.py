@@ -115,7 +115,7 @@ class Draft(Version):
         if name in self.buckets:
             Buckets(*self.buckets[name]).write(rows, self.new_path(name))
         else:
-            rows.write.parquet(self.new_path(name))
+            rows.write.parquet(self.new_path(name), compression="zstd")
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
