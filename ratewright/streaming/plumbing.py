@@ -40,7 +40,7 @@ class Destination:
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append ``rows`` to Parquet files. Spark's file log hides those of a failed batch."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.root}/rows")
-        return self._start(rows.sparkSession, writer)
+        return self._start(rows.sparkSession, writer.option("compression", "zstd"))
 
     def appended(self, spark: SparkSession) -> DataFrame:
         """All that ``append`` has committed."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,10 +13,29 @@ from ratewright.operators.model_points import clean_policies
 from ratewright.operators.scoring import PREDICTIONS, score
 from ratewright.streaming.plumbing import Destination
 
+# The rows that a task sorts at a time, which take about 64 MB.
+SORTED_ROWS = 1_000_000
+
 
 def start_policy_scoring(
     policies: DataFrame, models: ModelSet, multiplier: float, to: Destination
 ) -> StreamingQuery:
     """Append the predictions for each record with exposure. The job has no state or shuffle."""
     scored = score(clean_policies(policies), models, multiplier)
-    return to.append(scored.select("policy_id", "exposure", *PREDICTIONS))
+    return to.append(_in_sorted_runs(scored.select("policy_id", "exposure", *PREDICTIONS)))
+
+
+def _in_sorted_runs(scored: DataFrame) -> DataFrame:
+    """Bring equal predictions together, so that they compress. Spark does not sort a stream."""
+
+    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        for first in batches:
+            run, size = [first], len(first)
+            while size < SORTED_ROWS and (batch := next(batches, None)) is not None:
+                run.append(batch)
+                size += len(batch)
+            ordered = pa.Table.from_batches(run).sort_by("selected_pure_premium")
+            yield from ordered.to_batches(10_000)
+
+    return scored.mapInArrow(sort_runs, scored.schema)
