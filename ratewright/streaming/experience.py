@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.functions.numeric import clip, is_positive, sums
 from ratewright.operators.experience import EXPERIENCE_TOTALS, with_experience_rates
-from ratewright.operators.joins import look_up
+from ratewright.operators.joins import likely_matches, look_up
 from ratewright.operators.model_points import database_rules, exposed
 from ratewright.operators.reshaping import stack
 from ratewright.settings import CAPS, Caps
+from ratewright.sources.sizing import sized_for
 from ratewright.sources.store import Draft
 from ratewright.sources.workspace import materialize
 from ratewright.streaming.plumbing import Destination
@@ -51,12 +52,27 @@ def read_area_experience(spark: SparkSession, destination: Destination) -> DataF
 
 
 def _add_batch(draft: Draft, batch: DataFrame) -> None:
-    """Only the stored sums of the batch's policies leave their buckets."""
-    new = draft.append(_ARRIVALS, _condense(batch), _condense, key="policy_id")
-    so_far = materialize(draft.joined(_ARRIVALS, new.select("policy_id"), "left_semi"), "arrivals")
-    taken_back = new.selectExpr("policy_id", "area", "-policy_count AS policy_count")
-    earlier = _condense(stack(so_far, taken_back))
-    parts = [new.where("policy_count > 0"), _losses_of(new, so_far), _losses_of(earlier, new)]
+    batch = draft.replace("last_batch", batch)
+    with sized_for(batch):
+        _add_arrivals(draft, draft.append(_ARRIVALS, _condense(batch), _condense, key="policy_id"))
+
+
+def _add_arrivals(draft: Draft, new: DataFrame) -> None:
+    """Only the losses of new records, and the records of new losses, leave their buckets."""
+    records, losses = new.where("policy_count > 0"), new.where("loss > 0")
+    claiming = materialize(losses.select("policy_id", "loss"), "arrivals")
+    of_records = draft.joined(_ARRIVALS, records.select("policy_id"), "left_semi")
+    so_far = materialize(of_records.where("loss > 0"), "arrivals")
+    of_losses = draft.joined(_ARRIVALS, claiming.select("policy_id"), "left_semi")
+    taken_back = likely_matches(records, claiming).selectExpr(
+        "policy_id", "area", "-policy_count AS policy_count"
+    )
+    earlier = _condense(stack(of_losses, taken_back))
+    parts = [
+        records,
+        _losses_of(likely_matches(records, so_far), so_far),
+        _losses_of(earlier, claiming),
+    ]
     if _AREAS in draft:
         parts.append(draft.read(_AREAS))
     draft.replace(_AREAS, stack(*parts).groupBy("area").agg(*sums(*EXPERIENCE_TOTALS)))
