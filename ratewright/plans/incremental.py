@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from ratewright.functions.numeric import sums
 from ratewright.operators.amendments import apply_amendments, distinct_notices, latest_amendments
 from ratewright.operators.claims import roll_up_claims
-from ratewright.operators.model_points import join_net_claims
+from ratewright.operators.model_points import apply_modelling_rules, join_net_claims, with_losses
 from ratewright.operators.reshaping import without_nan
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.schemas import POLICIES
+from ratewright.sources.sizing import sized_for
 from ratewright.sources.store import Store
 from ratewright.sources.workspace import materialize
 
@@ -114,9 +115,9 @@ class ModelPointTable(MaintainedTable):
 
     def open(self, policies: DataFrame, claims: DataFrame) -> None:
         """Start from extracts of the book, which no refresh reads again."""
-        with self.store.commit() as draft:
+        with sized_for(policies), self.store.commit() as draft:
             totals = draft.replace(self._EXTRACT_CLAIMS, roll_up_claims(claims), key="policy_id")
-            self.table.create(draft, join_net_claims(policies, totals))
+            self.table.create(draft, with_losses(policies, totals), apply_modelling_rules)
 
     def refresh(self, amendments: DataFrame, notices: DataFrame) -> None:
         """Rebuild the policies named in the feeds, which hold all changes since the extracts."""
@@ -132,5 +133,6 @@ class ModelPointTable(MaintainedTable):
                 .groupBy("policy_id")
                 .agg(*sums("claim_rows", "claim_amount"))
             )
-            points = join_net_claims(apply_amendments(records, amendments), totals)
+            amended = materialize(apply_amendments(records, amendments), "amended")
+            points = join_net_claims(amended, materialize(totals, "totals"))
             self.table.update(draft, points, clear=affected)

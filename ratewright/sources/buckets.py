@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from ratewright.functions.literals import literal
 from ratewright.operators.joins import look_up
 
+# Adds the columns that follow from the others in a row.
+Widen = Callable[[DataFrame], DataFrame]
+
 
 class Buckets(NamedTuple):
     """The key column and the number of buckets that all folders of a table share."""
@@ -26,9 +29,10 @@ class Buckets(NamedTuple):
         """One bucket for each shuffle partition, which the session sizes for the whole book."""
         return cls(key, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, widen: Widen = lambda rows: rows) -> None:
         """Write a new folder. A bucket with a hot key is written by several tasks."""
-        writer = rows.hint("rebalance", self.number, self.key).write.bucketBy(self.number, self.key)
+        dealt = widen(rows.hint("rebalance", self.number, self.key))
+        writer = dealt.write.bucketBy(self.number, self.key)
         with _passing_table(rows.sparkSession) as table:
             writer.sortBy(self.key).saveAsTable(table, format="parquet", path=path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import look_up
+from ratewright.sources.buckets import Widen
 from ratewright.sources.store import Draft, Version
 from ratewright.sources.workspace import materialize
 
@@ -27,9 +28,9 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def create(self, draft: Draft, rows: DataFrame) -> None:
-        """Start the table afresh from ``rows``."""
-        draft.replace(self.name, rows, key="policy_id")
+    def create(self, draft: Draft, rows: DataFrame, widen: Widen = lambda rows: rows) -> None:
+        """Start the table afresh from ``rows``, with the columns that ``widen`` derives."""
+        draft.replace(self.name, rows, key="policy_id", widen=widen)
         draft.forget(self._changes)
 
     def update(self, draft: Draft, rows: DataFrame, clear: DataFrame | None = None) -> None:

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratewright.sources.buckets import Buckets
+from ratewright.sources.buckets import Buckets, Widen
 from ratewright.sources.filesystem import FileSystem
 
 # A table that has grown to this many folders is rewritten as one by the next append.
@@ -76,13 +76,18 @@ class Draft(Version):
         self.folders[name] = [f"{name}/v{self.number:06d}-{uuid.uuid4().hex[:8]}"]
         return self.path(name)
 
-    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, key: str | None = None, widen: Widen = lambda rows: rows
+    ) -> DataFrame:
         """Write ``rows`` as the Parquet table ``name`` and return them as written.
 
-        With a ``key``, the rows are bucketed by that column for ``joined``.
+        With a ``key``, the rows are bucketed by that column for ``joined``. The columns that
+        ``widen`` derives are added after that shuffle, and so stay out of it.
         """
         self.forget(name)
-        return self.append(name, rows, key=key)
+        if key:
+            self.buckets[name] = Buckets.for_session(self.spark, key)
+        return self._write(name, rows, widen)
 
     def append(
         self,
@@ -111,12 +116,12 @@ class Draft(Version):
         self.schemas.pop(name, None)
         self.buckets.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, widen: Widen = lambda rows: rows) -> DataFrame:
         if name in self.buckets:
-            Buckets(*self.buckets[name]).write(rows, self.new_path(name))
+            Buckets(*self.buckets[name]).write(rows, self.new_path(name), widen)
         else:
-            rows.write.parquet(self.new_path(name), compression="zstd")
-        self.schemas[name] = rows.schema.jsonValue()
+            widen(rows).write.parquet(self.new_path(name), compression="zstd")
+        self.schemas[name] = widen(rows).schema.jsonValue()
         return self.read(name)
 
 
