@@ -10,15 +10,19 @@ from ratewright.models.balancing import balance_relativities
 from ratewright.models.credibility import credible_relativities, group_territories
 from ratewright.models.total_loss import loss_distribution
 from ratewright.operators import indications, lift, model_review, monitoring, scenarios
+from ratewright.operators.model_points import alike_together
 from ratewright.plans import results
 from ratewright.queries.book import Book, result_store
 from ratewright.settings import BONUS_MALUS, DRIV_AGE, SEGMENT_KEYS
 from ratewright.sources.model_store import PROPOSED_VERSION
+from ratewright.sources.sizing import sized_for
 
 
 def scored_policies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save every model point with its predictions, pure premium and technical premium."""
-    return result_store(spark, out).replace("scored_policies", Book(spark, data_dir).priced())
+    priced = Book(spark, data_dir).priced()
+    with sized_for(priced):
+        return result_store(spark, out).replace("scored_policies", alike_together(priced))
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from ratewright.queries.catalog import QUERIES
 
 
-@pytest.mark.parametrize("name", ["fit_save_and_score"])
+@pytest.mark.parametrize("name", ["fit_save_and_score", "scored_policies"])
 def test_each_premium_forms_one_run_in_a_file(plain_book, as_if_large, name):
     scored = QUERIES[name](plain_book.spark, plain_book.data_dir)
     assert scored.count() == plain_book.risks().count()
