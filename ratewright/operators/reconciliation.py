@@ -12,10 +12,11 @@ from ratewright.functions.bands import UNKNOWN_LEVEL, has_level
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import total
 from ratewright.operators.claims import capped_amounts, net_amount, totals_per_policy
-from ratewright.operators.joins import look_up
+from ratewright.operators.joins import likely_matches, look_up
 from ratewright.operators.model_points import database_rules, exposed, modelling_rules
 from ratewright.operators.quality import IS_ORPHAN, policy_ledger
 from ratewright.settings import BANDINGS, CAPS, LISTED_VARIABLES, Caps
+from ratewright.sources.sizing import in_sized_tasks
 
 AMOUNT_TOLERANCE = 0.005
 FREQUENCY_TOLERANCE = 1e-6
@@ -54,8 +55,8 @@ def reconcile_losses(policies: DataFrame, claims: DataFrame, caps: Caps = CAPS)
         "capped_amount": f"points * greatest(claim_amount - {cap}, 0)",
         "modelled_total": f"points * least(greatest(claim_amount, 0), {cap})",
     }
-    return (
-        policy_ledger(policies, claims, caps)
+    return in_sized_tasks(
+        policy_ledger(likely_matches(policies, claims), claims, caps)
         .withColumn("points", F.expr("IF(policy_id IS NULL, 0, exposed_rows)"))
         .agg(*(total(amount).alias(name) for name, amount in steps.items()))
     )
