@@ -47,7 +47,7 @@ from ratewright.sources.scenario_file import read_scenario_file
 from ratewright.sources.sizing import sized_for, stored_in_groups
 from ratewright.sources.store import Draft, Version
 from ratewright.sources.text_files import write_book_csv
-from ratewright.sources.workspace import materialize, work_folder
+from ratewright.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -116,8 +116,8 @@ def _prepare(layout: Layout, size: int | None, keep_extras: bool, draft: Draft)
     A full book is grouped by risk, so that the exports repeat predictions in runs that compress.
     """
     records, payments = layout.read_book(keep_extras)
-    folder = work_folder(draft.spark, "extract")
     with (
+        scratch_folder(draft.spark, "extract") as folder,
         stored_in_groups(payments, f"{folder}/claims") as claims,
         stored_in_groups(records, f"{folder}/policies", None if size else risk_code()) as policies,
         sized_for(policies),

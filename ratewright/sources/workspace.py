@@ -51,19 +51,26 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
-    """Give a function like ``materialize`` whose tables last only until the block ends.
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Give a work folder that lasts only until the block ends.
 
-    They lie in a new folder that is made here, and that folder alone is removed.
+    It is a new folder that is made here, and that folder alone is removed.
     """
     folder = work_folder(spark, purpose)
     try:
         with overridden(spark, _FREE_SHUFFLE_FILES):
-            yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+            yield folder
     finally:
         FileSystem(spark, folder).remove_temporary_folder(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a function like ``materialize`` whose tables lie in a ``scratch_folder``."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
