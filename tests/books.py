@@ -21,6 +21,9 @@ from ratewright.sources.schemas import CLAIMS, POLICIES, TABLES
 from ratewright.sources.tables import small_table
 from ratewright.sources.text_files import write_csv
 
+# Made-up ids around the ends of a 64-bit word and of the range of whole numbers.
+EDGE_IDS = [-(2**63), 1 - 2**63, -65, -64, -63, -1, 0, 1, 31, 32, 63, 64, 65, 2**63 - 2, 2**63 - 1]
+
 PLAIN_POLICY = {
     "claim_nb": 0.0,
     "exposure": 0.5,
@@ -62,6 +65,12 @@ def policies(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return frame(spark, POLICIES, rows)
 
 
+def numbered_policies(spark: SparkSession, count: int) -> DataFrame:
+    """Plain policies with the ids from 0 on."""
+    ids = f"explode(sequence(0L, {count - 1}L)) AS policy_id"
+    return policies(spark, policy(0)).selectExpr(ids, *POLICIES.names[1:])
+
+
 def claims(spark: SparkSession, *rows: tuple[int | None, float | None]) -> DataFrame:
     return small_table(spark, rows, CLAIMS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import duckdb
 import numpy as np
@@ -54,6 +55,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(rows: DataFrame, scan: str) -> list[str]:
+    """For each file scan that matches the pattern ``scan``, the key of the next shuffle."""
+    keys, above = [], {}
+    for line in physical_plan(rows).splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        above = {at: key for at, key in above.items() if at < depth}
+        if exchange := re.match(r"Exchange hashpartitioning\((\w+)", node):
+            above[depth] = exchange[1]
+        elif node.startswith("FileScan") and re.search(scan, node) and above:
+            keys.append(above[max(above)])
+    return keys
+
+
 def by_key(rows: DataFrame, key: str) -> dict:
     return {row[key]: row for row in rows.collect()}
 
