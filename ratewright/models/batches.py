@@ -22,7 +22,7 @@ MAX_COLLECTED_VALUES = 4_000_000
 
 # Measuring a batch after every row takes three quarters of a pass. These rows hold a few numbers
 # each, so the limit on their count is enough.
-_NO_BYTE_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+NO_BYTE_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 Batch = dict[str, np.ndarray]
 
@@ -36,19 +36,31 @@ def sum_batches(
     rows: DataFrame, summarise: Callable[[Batch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up ``summarise(batch)``, an array of ``shape``, over the batches of numeric ``rows``."""
+
+    def add_up(batches: Iterator[Batch]) -> np.ndarray:
+        partial = np.zeros(math.prod(shape))
+        for batch in batches:
+            partial += summarise(batch).ravel()
+        return partial
+
+    return sum_partitions(rows, add_up, shape)
+
+
+def sum_partitions(
+    rows: DataFrame, summarise: Callable[[Iterator[Batch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The same for a ``summarise`` that takes all batches of one task."""
     size = math.prod(shape)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros(size)
-        for batch in batches:
-            partial += summarise(to_numpy(batch)).ravel()
+        partial = summarise(map(to_numpy, batches)).ravel()
         slots = np.flatnonzero(partial).astype(np.int32)
         yield pa.record_batch({"slot": slots, "value": partial[slots]})
 
     partials = rows.mapInArrow(sum_partition, "slot int, value double")
     if size * rows.rdd.getNumPartitions() > MAX_COLLECTED_VALUES:
         partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    with overridden(rows.sparkSession, _NO_BYTE_LIMIT):
+    with overridden(rows.sparkSession, NO_BYTE_LIMIT):
         collected = to_numpy(partials.toArrow())
     result = np.zeros(size)
     np.add.at(result, collected["slot"], collected["value"])

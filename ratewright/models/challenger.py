@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.hashing import is_train
 from ratewright.functions.literals import literal
 from ratewright.functions.numeric import ratio, sums
-from ratewright.models.crosstabs import Crosstabs
+from ratewright.models.crosstabs import Crosstabs, pack
 from ratewright.models.design import TARIFF_DESIGN
 from ratewright.models.glm import FittedGlm, fit_glms
 from ratewright.models.tariff_models import FREQUENCY
@@ -180,10 +180,12 @@ def train_challenger(training: DataFrame, max_passes: int = MAX_PASSES) -> Chall
     (tariff,) = fit_glms(training, [FREQUENCY])
     binned = Challenger(tariff, training).predict(training)
     measures = ("claim_nb AS actual", "exposure * challenger_frequency AS expected")
-    stored = materialize(binned.selectExpr(*(axis.column for axis in _AXES), *measures), "bins")
-    rows = stored.withColumns(_bins())
-    named = _few_bins(stored)
+    columns = [axis.column for axis in _AXES]
+    observed = binned.selectExpr(*columns, *measures)
+    packed = pack(observed, columns)
+    named = _few_bins(packed)
     if not named:
+        rows = materialize(observed, "bins").withColumns(_bins())
         learned = _boost(lambda so_far: _propose(_corrected(rows, "expected", so_far)), max_passes)
         return Challenger(tariff, training, *learned)
     crosstabs = Crosstabs(
@@ -192,7 +194,6 @@ def train_challenger(training: DataFrame, max_passes: int = MAX_PASSES) -> Chall
         tables=[tuple(map(_AXES.index, table)) for table in _TABLES],
         carriers=[tuple(map(_AXES.index, carrier)) for carrier in _CARRIERS],
     )
-    packed = crosstabs.pack(rows)
     learned = _boost(lambda so_far: _propose_dense(crosstabs, packed, so_far), max_passes)
     levels = {axis: list(own.values()) for axis, own in named.items()}
     return DenseChallenger(tariff, training, *learned, crosstabs=crosstabs, levels=levels)
@@ -221,10 +222,10 @@ def _boost(
     return tuple(corrections), not chosen
 
 
-def _few_bins(rows: DataFrame) -> dict[Axis, dict[int, str]]:
+def _few_bins(packed: DataFrame) -> dict[Axis, dict[int, str]]:
     """The level of each bin of each axis, or nothing if there are too many for arrays."""
     described = (
-        rows.select(axis.column)
+        packed.select(F.explode(axis.column).alias(axis.column))
         .distinct()
         .select(F.lit(number).alias("axis"), F.xxhash64(axis.column).alias("bin"), _levels((axis,)))
         for number, axis in enumerate(_AXES)

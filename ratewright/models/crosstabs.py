@@ -1,6 +1,6 @@
 """Repeated tabulation of actual and expected claims by many small tables over the same rows.
 
-The rows are stored once, as the positions of their bins, several to a record. A pass looks up and
+The rows are stored once, as the positions of their bins, thousands to a record. A pass looks up and
 adds up a few wide tables, the carriers, from whose margins all the small tables follow.
 """
 
@@ -16,19 +16,54 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.models.batches import Batch, sum_batches
+from ratewright.models.batches import NO_BYTE_LIMIT, Batch, sum_partitions
+from ratewright.session import overridden
 from ratewright.sources.workspace import materialize
 
-_ROWS_PER_RECORD = 32
+_PACKING = {
+    **NO_BYTE_LIMIT,
+    # A batch becomes one record, whose positions have to fit in 16 bits.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+# A record takes almost half a megabyte, so few are read at a time.
+_UNPACKING = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+}
 
 # A table, as the numbers of its axes.
 Axes = tuple[int, ...]
 
 
+def pack(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Store the ``axes``, ``actual`` and ``expected`` of ``rows`` for ``Crosstabs.tally``.
+
+    A record lists the distinct values of its rows under the name of each axis, and ``codes`` has
+    their positions in those lists. So the bins need not be known yet, and can be read from there.
+    """
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = [batch[name].dictionary_encode(null_encoding="encode") for name in axes]
+            seen = [pa.ListArray.from_arrays([0, len(e.dictionary)], e.dictionary) for e in encoded]
+            codes = b"".join(e.indices.to_numpy().astype("<i2").tobytes() for e in encoded)
+            claims = np.array([batch["actual"], batch["expected"]], "<f8").tobytes()
+            yield pa.record_batch([*seen, [codes], [claims]], [*axes, "codes", "claims"])
+
+    narrow = rows.select(*axes, "actual", "expected")
+    listed = ", ".join(f"{name} array<{kind}>" for name, kind in narrow.dtypes[:-2])
+    packed = narrow.mapInArrow(records, f"{listed}, codes binary, claims binary")
+    with overridden(rows.sparkSession, _PACKING):
+        return materialize(packed, "packed")
+
+
 @dataclass(frozen=True)
 class Crosstabs:
     """The ``bins`` of each of ``columns``, and ``tables`` that each lie within some carrier.
 
+    A bin is the ``xxhash64`` of a value, and those of a column are in rising order.
     A vector with a value for every cell holds the tables one after another.
     """
 
@@ -47,42 +82,28 @@ class Crosstabs:
         parts = np.split(cells, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def pack(self, rows: DataFrame) -> DataFrame:
-        """Store the bins, ``actual`` and ``expected`` of ``rows`` for ``tally``."""
-
-        def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = {
-                    "codes": np.column_stack(self._codes(batch)).astype("<i2"),
-                    "claims": np.column_stack([batch["actual"], batch["expected"]]).astype("<f8"),
-                }
-                starts = range(0, len(batch), _ROWS_PER_RECORD)
-                yield pa.record_batch(
-                    {
-                        name: [part[start : start + _ROWS_PER_RECORD].tobytes() for start in starts]
-                        for name, part in parts.items()
-                    }
-                )
-
-        narrow = rows.select(*self.columns, "actual", "expected")
-        return materialize(narrow.mapInArrow(records, "codes binary, claims binary"), "packed")
-
     def tally(self, packed: DataFrame, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Each cell's actual and expected claims under ``effects``, and the rows' squared error."""
-
-        def summarise(batch: Batch) -> np.ndarray:
-            codes = np.frombuffer(b"".join(batch["codes"]), "<i2").reshape(-1, len(self.bins))
-            actual, expected = np.frombuffer(b"".join(batch["claims"]), "<f8").reshape(-1, 2).T
-            codes, expected, claiming = codes.T.copy(), expected.copy(), np.flatnonzero(actual)
-            places = {carrier: self._places(codes, carrier) for carrier in self.carriers}
-            for carrier, place in places.items():
-                expected *= self._carried(effects, carrier).take(place)
-            totals = np.empty((2, self.size))
-            self._add_up({c: at[claiming] for c, at in places.items()}, actual[claiming], totals[0])
-            self._add_up(places, expected, totals[1])
-            return np.append(totals, np.square(actual - expected).sum())
-
-        sums = sum_batches(packed, summarise, (2 * self.size + 1,))
+        axes = packed.columns[:-2]
+
+        def summarise(batches: Iterator[Batch]) -> np.ndarray:
+            carried = {carrier: self._carried(effects, carrier) for carrier in self.carriers}
+            actuals, expecteds = ({c: np.zeros(len(carried[c])) for c in carried} for _ in range(2))
+            squared_error = 0.0
+            for codes, actual, expected in self._unpack(batches, axes):
+                places = {carrier: self._places(codes, carrier) for carrier in self.carriers}
+                for carrier, place in places.items():
+                    expected *= carried[carrier].take(place)
+                claiming = np.flatnonzero(actual)
+                for carrier, place in places.items():
+                    np.add.at(actuals[carrier], place[claiming], actual[claiming])
+                    np.add.at(expecteds[carrier], place, expected)
+                squared_error += np.square(actual - expected).sum()
+            return np.hstack([*self._margins(actuals), *self._margins(expecteds), squared_error])
+
+        named = {name: F.expr(f"transform({name}, value -> xxhash64(value))") for name in axes}
+        with overridden(packed.sparkSession, _UNPACKING):
+            sums = sum_partitions(packed.withColumns(named), summarise, (2 * self.size + 1,))
         return sums[: self.size], sums[self.size : -1], float(sums[-1])
 
     def product(self, effects: np.ndarray) -> Column:
@@ -114,7 +135,21 @@ class Crosstabs:
             for name, bins in zip(self.columns, self.bins)
         ]
 
-    def _places(self, codes: np.ndarray, carrier: Axes) -> np.ndarray:
+    def _unpack(
+        self, batches: Iterator[Batch], axes: Sequence[str]
+    ) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each record, its rows' positions in ``bins``, and actual and expected claims."""
+        known = [np.array(bins, np.int64) for bins in self.bins]
+        for batch in batches:
+            for codes, claims, *seen in zip(*(batch[name] for name in ("codes", "claims", *axes))):
+                in_record = np.frombuffer(codes, "<i2").reshape(len(axes), -1)
+                positions = [
+                    bins.searchsorted(own).astype(np.int32).take(at)
+                    for bins, own, at in zip(known, seen, in_record)
+                ]
+                yield positions, *np.frombuffer(claims, "<f8").reshape(2, -1).astype(float)
+
+    def _places(self, codes: Sequence[np.ndarray], carrier: Axes) -> np.ndarray:
         places = codes[carrier[0]].astype(np.int32)
         for axis in carrier[1:]:
             places *= len(self.bins[axis])
@@ -130,11 +165,7 @@ class Crosstabs:
                 combined = combined * np.expand_dims(ordered, absent)
         return np.broadcast_to(combined, self._shape(carrier)).ravel()
 
-    def _add_up(self, places: dict[Axes, np.ndarray], values: np.ndarray, out: np.ndarray) -> None:
-        wide = {}
-        for carrier, place in places.items():
-            shape = self._shape(carrier)
-            wide[carrier] = np.bincount(place, values, math.prod(shape)).reshape(shape)
-        for table, own in zip(self.tables, self.split(out)):
+    def _margins(self, totals: dict[Axes, np.ndarray]) -> Iterator[np.ndarray]:
+        for table in self.tables:
             carrier = self._carrier_of(table)
-            own[...] = np.einsum(wide[carrier], carrier, table)
+            yield np.einsum(totals[carrier].reshape(self._shape(carrier)), carrier, table).ravel()
