@@ -95,10 +95,13 @@ def build_database_points(policies: DataFrame, claims: DataFrame, caps: Caps = C
     return join_capped_claims(policies, roll_up_capped_claims(claims, caps), caps)
 
 
-def join_capped_claims(policies: DataFrame, rollup: DataFrame, caps: Caps = CAPS) -> DataFrame:
+def join_capped_claims(
+    policies: DataFrame, rollup: DataFrame, caps: Caps = CAPS, by_risk: bool = False
+) -> DataFrame:
     """Model points by the database rules, from claims that are rolled up already."""
     joined = with_losses(policies, rollup)
-    return joined.withColumns(database_rules(caps)).select(*DATABASE_POINT_COLUMNS)
+    arranged = alike_together(joined) if by_risk else joined
+    return arranged.withColumns(database_rules(caps)).select(*DATABASE_POINT_COLUMNS)
 
 
 def clean_policies(policies: DataFrame, caps: Caps = CAPS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.literals import literal
 from ratewright.operators.claims import roll_up_capped_claims
 from ratewright.operators.joins import likely_matches
-from ratewright.operators.model_points import alike_together, join_capped_claims
+from ratewright.operators.model_points import join_capped_claims
 from ratewright.operators.reshaping import stack, without_nan
 from ratewright.plans.concurrency import run_together
 from ratewright.plans.layout import Layout
@@ -127,9 +127,9 @@ def _store_tables(layout: Layout) -> Version:
             partial(draft.replace, "raw_policies", without_nan(policies)),
         )
         rollup = draft.replace("claim_rollup_sql", roll_up_capped_claims(draft.read("raw_claims")))
-        points = join_capped_claims(draft.read("raw_policies"), rollup)
+        points = join_capped_claims(draft.read("raw_policies"), rollup, by_risk=True)
         with sized_for(points):
-            draft.replace("model_points_sql", alike_together(points))
+            draft.replace("model_points_sql", points)
     return store.latest()
 
 
