@@ -38,7 +38,7 @@ _MEASURES = ("policies", "exposure", "claim_nb", "claim_amount", "expected")
 _PRIOR_CLAIMS = 0.5
 
 
-def search_band_edges(points: DataFrame) -> DataFrame:
+def search_band_edges(points: DataFrame, risks: DataFrame | None = None) -> DataFrame:
     """For each banded feature, the edges that best explain claim frequency in the training rows.
 
     A feature gets at most as many bands as it has now; each covers (lower edge, upper edge]. Claims
@@ -47,8 +47,9 @@ def search_band_edges(points: DataFrame) -> DataFrame:
     edges lower the Poisson deviance of its current ones; adopt them if the test gain is positive.
 
     Spark reduces the book to a histogram of a few hundred values per feature, whatever its size.
+    ``risks`` may hold the same rows without their losses, which spares the fit the claims join.
     """
-    (fit,) = fit_on_training_rows(points, [FREQUENCY])
+    (fit,) = fit_on_training_rows(points if risks is None else risks, [FREQUENCY])
     effects = {**fit.coefficients, INTERCEPT: 0.0}
     entries = [
         F.struct(

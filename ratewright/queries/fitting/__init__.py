@@ -120,7 +120,8 @@ def challenger_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_edge_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band edges learned from claims experience, with their gain on the held-out rows."""
-    return search_band_edges(Book(spark, data_dir).reusable_points())
+    book = Book(spark, data_dir)
+    return search_band_edges(book.model_points(), book.risks())
 
 
 def rating_factor_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
