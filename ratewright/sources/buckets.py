@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.functions.literals import literal
 from ratewright.operators.joins import look_up
+from ratewright.sources.workspace import COMPACT_PARQUET
 
 # Adds the columns that follow from the others in a row.
 Widen = Callable[[DataFrame], DataFrame]
@@ -32,7 +33,7 @@ class Buckets(NamedTuple):
     def write(self, rows: DataFrame, path: str, widen: Widen = lambda rows: rows) -> None:
         """Write a new folder. A bucket with a hot key is written by several tasks."""
         dealt = widen(rows.hint("rebalance", self.number, self.key))
-        writer = dealt.write.bucketBy(self.number, self.key)
+        writer = dealt.write.options(**COMPACT_PARQUET).bucketBy(self.number, self.key)
         with _passing_table(rows.sparkSession) as table:
             writer.sortBy(self.key).saveAsTable(table, format="parquet", path=path)
 

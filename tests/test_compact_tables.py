@@ -12,3 +12,11 @@ def test_ids_in_order_take_next_to_no_room_in_a_store(spark, tmp_path):
     stored = Store(spark, str(tmp_path)).replace("quotes", quotes)
     assert stored_bytes(stored) < 20_000
     assert_same_rows(pq.read_table(next(tmp_path.glob("quotes/v*"))), quotes)
+
+
+def test_a_bucketed_table_is_compact_too(spark, tmp_path):
+    ids = spark.range(200_000).selectExpr("nullif(3 * id, 0) AS policy_id")
+    with Store(spark, str(tmp_path)).commit() as draft:
+        stored = draft.replace("ids", ids, key="policy_id")
+    assert stored_bytes(stored) < 200_000
+    assert_same_rows(stored, ids)
