@@ -12,6 +12,7 @@ from ratewright.functions.literals import literal
 from ratewright.functions.numeric import clip, sums
 from ratewright.operators.amendments import distinct_notices
 from ratewright.operators.claims import roll_up_claims
+from ratewright.operators.id_sets import ID_BLOCK, id_block, is_member, pack_ids
 from ratewright.operators.joins import look_up
 from ratewright.operators.reshaping import without_nan
 from ratewright.settings import CAPS, Caps
@@ -56,7 +57,7 @@ def start_claim_checks(
     """Count, by reporting day, the distinct notices and those that fail each check.
 
     A stream-static join would shuffle the whole book for every batch. Instead the first batch after
-    a start stores the book's ids in buckets, and every batch is looked up in those.
+    a start stores the book's packed ids in buckets, and every batch is looked up in those.
     """
     this_start = uuid.uuid4().hex
     findings = without_nan(distinct_notices(notices)).selectExpr(
@@ -72,11 +73,14 @@ def start_claim_checks(
         batch = draft.replace("last_batch", batch)
         if draft.notes.get(_BOOK_IDS) != this_start:
             with sized_for(policies):
-                draft.replace(_BOOK_IDS, policies.select("policy_id").distinct(), key="policy_id")
+                draft.replace(_BOOK_IDS, pack_ids(policies), key=ID_BLOCK)
             draft.notes[_BOOK_IDS] = this_start
-        matches = draft.joined(_BOOK_IDS, batch.select("policy_id").distinct(), "left_semi")
-        known = matches.selectExpr("policy_id", "0L AS without_policy")
-        counts = look_up(batch, known).fillna(1, ["without_policy"]).drop("policy_id")
+        blocks = draft.joined(_BOOK_IDS, batch.select(id_block()).distinct(), "left_semi")
+        counts = (
+            look_up(batch.select("*", id_block()), blocks, key=ID_BLOCK)
+            .withColumn("without_policy", F.expr(f"bigint(NOT {is_member('policy_id')})"))
+            .select("report_day", *_CHECKS)
+        )
         if _DAILY_CHECKS in draft:
             counts = counts.unionByName(draft.read(_DAILY_CHECKS))
         draft.replace(_DAILY_CHECKS, counts.groupBy("report_day").agg(*sums(*_CHECKS)))
